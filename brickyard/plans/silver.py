@@ -82,20 +82,24 @@ def build_products(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _conform(out, "crm_prd_info")
 
 
-def build_sales(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Every order line: integer dates parsed, amount and unit price repaired from the original values."""
-    out = raw.select(
-        "sls_ord_num",
-        "sls_prd_key",
-        "sls_cust_id",
+def sales_rules() -> list:
+    """The order-line cleansing rules as output columns; both repairs read the original values."""
+    return [
+        F.col("sls_ord_num"),
+        F.col("sls_prd_key"),
+        F.col("sls_cust_id"),
         parse_int_date("sls_order_dt").alias("sls_order_dt"),
         parse_int_date("sls_ship_dt").alias("sls_ship_dt"),
         parse_int_date("sls_due_dt").alias("sls_due_dt"),
         repair_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
-        "sls_quantity",
+        F.col("sls_quantity"),
         repair_unit_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
-        load_time(as_of).alias(LOAD_TIME_COLUMN),
-    )
+    ]
+
+
+def build_sales(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every order line: integer dates parsed, amount and unit price repaired from the original values."""
+    out = raw.select(*sales_rules(), load_time(as_of).alias(LOAD_TIME_COLUMN))
     return _conform(out, "crm_sales_details")
 
 

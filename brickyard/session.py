@@ -85,3 +85,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}") if "://" not in root \
         else f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would), once per application.
+
+    Needed only by the few operators that run Python code inside tasks (pandas
+    grouped-state functions and model helpers). The archive is built on the driver
+    and distributed by Spark itself.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="brickyard-pyfiles-")
+    archive = os.path.join(folder, "brickyard.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("brickyard", os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
