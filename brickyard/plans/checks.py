@@ -55,6 +55,11 @@ def product_id_keys_check(layers: Layers) -> DataFrame:
     return check_primary_key(layers.bronze("crm_prd_info"), ["prd_id"]).select("prd_id", "row_count")
 
 
+def duplicate_sales_lines_check(layers: Layers) -> DataFrame:
+    raw = layers.bronze("crm_sales_details")
+    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+
+
 def padded_text_check(layers: Layers) -> DataFrame:
     parts = [padded_values(layers.bronze(t), t, cols) for t, cols in PADDED_TEXT_COLUMNS.items()]
     out = parts[0]
@@ -185,6 +190,11 @@ def dq_product_id_keys(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF
     return product_id_keys_check(Layers(spark, source_dir, as_of))
 
 
+def dq_duplicate_sales_lines(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Raw order lines delivered more than once, identical in every column (NULLs equal), with copies."""
+    return duplicate_sales_lines_check(Layers(spark, source_dir, as_of))
+
+
 def dq_padded_text(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Raw text values with leading or trailing spaces, per column, with row counts."""
     return padded_text_check(Layers(spark, source_dir, as_of))

@@ -12,6 +12,12 @@ DQ_PRODUCT_ID_KEYS_SQL = """
 SELECT prd_id, count(*) AS row_count FROM crm_prd_info GROUP BY prd_id HAVING count(*) > 1 OR prd_id IS NULL
 """
 
+DQ_DUPLICATE_SALES_LINES_SQL = """
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity,
+       sls_price, count(*) AS copies
+FROM crm_sales_details GROUP BY ALL HAVING count(*) > 1
+"""
+
 DQ_PADDED_TEXT_SQL = """
 SELECT table_name, column_name, value, count(*) AS row_count
 FROM (

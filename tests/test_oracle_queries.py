@@ -21,6 +21,7 @@ CASES = {
     "fact_sales": (gold.fact_sales, gold_sql.FACT_SALES_SQL),
     "dq_customer_id_keys": (checks.dq_customer_id_keys, checks_sql.DQ_CUSTOMER_ID_KEYS_SQL),
     "dq_product_id_keys": (checks.dq_product_id_keys, checks_sql.DQ_PRODUCT_ID_KEYS_SQL),
+    "dq_duplicate_sales_lines": (checks.dq_duplicate_sales_lines, checks_sql.DQ_DUPLICATE_SALES_LINES_SQL),
     "dq_padded_text": (checks.dq_padded_text, checks_sql.DQ_PADDED_TEXT_SQL),
     "dq_bad_costs": (checks.dq_bad_costs, checks_sql.DQ_BAD_COSTS_SQL),
     "dq_product_date_order": (checks.dq_product_date_order, checks_sql.DQ_PRODUCT_DATE_ORDER_SQL),
