@@ -163,6 +163,22 @@ def preview_measure_repair(df: DataFrame, amount: str, qty: str, price: str) ->
     ).distinct()
 
 
+def preview_validity(df: DataFrame, keys, start: str, end: str, only=None, tie_break=(),
+                     derived_name: str = "derived_end_date") -> DataFrame:
+    """Source end dates beside the ones rebuilt from each next version's start, optionally for chosen keys.
+
+    ``keys`` are the version-grouping key expressions; ``only`` restricts the
+    output to rows whose first key is in the given list (compared folded).
+    """
+    from brickyard.operators.dimensional import derive_validity
+
+    derived = derive_validity(df, keys, start, derived_name, tie_break=list(tie_break))
+    if only is not None:
+        first = keys[0]
+        derived = derived.filter(fold_key(first).isin([str(v).rstrip(" ").upper() for v in only]))
+    return derived.withColumns({start: F.col(start).cast("date"), end: F.col(end).cast("date")})
+
+
 def long_text(df: DataFrame, table_name: str, max_length: int) -> DataFrame:
     """One row per row and text column whose value is longer than ``max_length`` characters."""
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]

@@ -142,3 +142,26 @@ def sort_rows(df: DataFrame, cols: Sequence[ColumnOrName | int]) -> DataFrame:
         else:
             order.append(_col(c).asc_nulls_first())
     return df.orderBy(*order)
+
+
+def conform_schema(df: DataFrame, schema, max_text_length: int | None = None) -> DataFrame:
+    """Apply a target table's column list: order the columns and cast them to the declared types.
+
+    With ``max_text_length`` a text value longer than the limit fails the job
+    (``raise_error``), as a typed insert would; use a quarantine split before this
+    to keep such rows out instead.
+    """
+    cols = []
+    for field in schema.fields:
+        c = F.col(field.name).cast(field.dataType)
+        if max_text_length is not None and field.dataType.simpleString() == "string":
+            c = F.when(F.char_length(c) > max_text_length,
+                       F.raise_error(F.lit(f"{field.name} longer than {max_text_length} characters"))
+                       .cast("string")).otherwise(c)
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
+
+
+def stamp_load_time(df: DataFrame, at, col: str = "dwh_create_date") -> DataFrame:
+    """Add the load timestamp (local time, no zone) to every row."""
+    return df.withColumn(col, F.lit(at).cast("timestamp_ntz"))

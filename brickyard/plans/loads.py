@@ -133,6 +133,43 @@ def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse, run_
     return _run_tables(warehouse, "bronze", run_id, jobs)
 
 
+# Rejected rows tolerated per delimited extract before its load fails.
+MAX_REJECTED_ROWS = 10
+
+
+def load_bronze_from_csv(spark: SparkSession, csv_paths: dict[str, str], warehouse: Warehouse, run_id: str,
+                         max_errors: int = MAX_REJECTED_ROWS) -> dict[str, Written]:
+    """Load delimited extracts into bronze, binding columns by position to the declared schemas.
+
+    Rows that are too short, too long or hold a value that does not convert are
+    kept with their raw text in the ``bronze_rejects`` layer; more than
+    ``max_errors`` of them fail that table's load.
+    """
+    from brickyard.sources.extracts import CORRUPT_COLUMN, drop_corrupt, read_delimited
+
+    def job(name: str) -> DataFrame:
+        # Staged once, so the reject count and the loaded rows come from the same parse.
+        staged = read_delimited(spark, csv_paths[name], BRONZE[name], keep_corrupt=True).checkpoint(eager=True)
+        rejects = staged.filter(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("raw_line"))
+        written = warehouse.write(rejects, "bronze_rejects", name, run_id)
+        warehouse.commit([written], run_id)
+        if written.rows > max_errors:
+            raise ValueError(f"{name}: {written.rows} rejected rows, more than the {max_errors} allowed")
+        return drop_corrupt(staged)
+
+    jobs = {name: (lambda n=name: job(n)) for name in csv_paths}
+    return _run_tables(warehouse, "bronze", run_id, jobs)
+
+
+def bronze_load_from_csv(spark: SparkSession, csv_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF,
+                         run_id: str | None = None, max_errors: int = MAX_REJECTED_ROWS) -> DataFrame:
+    """Load ``<csv_dir>/<table>.csv`` extracts into bronze tables; rows written per table."""
+    warehouse = Warehouse(spark, _fresh_root(spark, root))
+    paths = {name: f"{csv_dir.rstrip('/')}/{name}.csv" for name in SOURCE_TABLES}
+    return _rows_frame(spark, load_bronze_from_csv(spark, paths, warehouse, run_id or default_run_id(as_of),
+                                                   max_errors))
+
+
 def bronze_load(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF,
                 run_id: str | None = None) -> DataFrame:
     """Load the six raw extracts into bronze tables by full refresh; rows written per table."""

@@ -32,14 +32,14 @@ from brickyard.functions.cleanse import (
     truncate_to_date,
 )
 from brickyard.operators.dimensional import derive_validity, keep_latest
-from brickyard.operators.relational import drop_null_keys
+from brickyard.operators.relational import conform_schema, drop_null_keys
 from brickyard.plans.common import DEFAULT_AS_OF, bronze, load_time
 from brickyard.schemas import LOAD_TIME_COLUMN, SILVER
 
 
 def _conform(df: DataFrame, name: str) -> DataFrame:
     """Order and cast columns to the declared silver schema."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER[name].fields])
+    return conform_schema(df, SILVER[name])
 
 
 def build_customers(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

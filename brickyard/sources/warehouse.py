@@ -153,3 +153,18 @@ def full_refresh(df: DataFrame, warehouse: Warehouse, layer: str, name: str, ver
     written = warehouse.write(df, layer, name, version)
     warehouse.commit([written], run_id)
     return written
+
+
+def define_table(warehouse: Warehouse, layer: str, name: str, schema: T.StructType,
+                 version: str = "definition") -> Written:
+    """Replace a table with an empty one of the declared schema and expose it in the catalog."""
+    empty = warehouse.spark.createDataFrame([], schema)
+    written = warehouse.write(empty, layer, name, version)
+    warehouse.commit([written], version)
+    warehouse.register(layer, name)
+    return written
+
+
+def publish_view(df: DataFrame, name: str) -> None:
+    """Publish a DataFrame under a name that always reflects its inputs (views may build on views)."""
+    df.createOrReplaceTempView(name)
