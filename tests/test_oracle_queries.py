@@ -5,8 +5,8 @@ import os
 
 import pytest
 
-from brickyard.plans import analytics, checks, feed, gold, reviews, silver
-from brickyard.plans import analytics_sql, checks_sql, feed_sql, gold_sql, reviews_sql, silver_sql
+from brickyard.plans import analytics, checks, feed, gold, reviews, scalars, silver
+from brickyard.plans import analytics_sql, checks_sql, feed_sql, gold_sql, reviews_sql, scalars_sql, silver_sql
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -61,6 +61,10 @@ CASES = {
     "preview_measure_repair": (reviews.preview_measure_repair, reviews_sql.PREVIEW_MEASURE_REPAIR_SQL),
     "preview_product_validity": (reviews.preview_product_validity, reviews_sql.PREVIEW_PRODUCT_VALIDITY_SQL),
     "find_customers_by_key": (reviews.find_customers_by_key, reviews_sql.FIND_CUSTOMERS_BY_KEY_SQL),
+    "scalar_string": (scalars.scalar_string, scalars_sql.SCALAR_STRING_SQL),
+    "scalar_conditional": (scalars.scalar_conditional, scalars_sql.SCALAR_CONDITIONAL_SQL),
+    "scalar_math": (scalars.scalar_math, scalars_sql.SCALAR_MATH_SQL),
+    "scalar_date": (scalars.scalar_date, scalars_sql.SCALAR_DATE_SQL),
     "bronze_sales_from_feed": (feed.bronze_sales_from_feed, feed_sql.BRONZE_SALES_FROM_FEED_SQL),
     "reject_sales_feed_lines": (feed.reject_sales_feed_lines, feed_sql.REJECT_SALES_FEED_LINES_SQL),
     "dq_feed_file_summary": (feed.dq_feed_file_summary, feed_sql.DQ_FEED_FILE_SUMMARY_SQL),
