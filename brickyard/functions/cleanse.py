@@ -98,12 +98,22 @@ def parse_int_date(c: ColumnOrName, strict: bool = False) -> Column:
 
     NULL, 0, or a value whose decimal text is not eight characters long gives NULL.
     An eight-character value that is not a calendar date (``20230230``, ``-1234567``)
-    gives NULL, or raises when ``strict``.
+    gives NULL, or raises when ``strict``. The date is assembled arithmetically
+    (year, month and day digits, checked against the month's length), which avoids
+    formatting and parsing text for every row.
     """
     v = _col(c)
-    text = v.cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when(v.isNull() | (v == 0) | (F.length(text) != 8), F.lit(None).cast("date")).otherwise(parsed)
+    if strict:
+        text = v.cast("string")
+        return F.when(v.isNull() | (v == 0) | (F.length(text) != 8), F.lit(None).cast("date")) \
+            .otherwise(F.to_date(text, "yyyyMMdd"))
+    year = F.call_function("div", v, F.lit(10000)).cast("int")
+    month = (F.call_function("div", v, F.lit(100)) % 100).cast("int")
+    day = (v % 100).cast("int")
+    month_ok = (month >= 1) & (month <= 12)
+    days_in_month = F.dayofmonth(F.last_day(F.when(month_ok, F.make_date(year, month, F.lit(1)))))
+    valid = (v >= 10_000_000) & (v <= 99_999_999) & month_ok & (day >= 1) & (day <= days_in_month)
+    return F.when(valid, F.make_date(year, month, day))
 
 
 def _expected_amount(qty: Column, price: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from brickyard.functions.cleanse import fold_key
 from brickyard.operators.ordering import dense_row_numbers, neighbor_value
+from brickyard.operators.relational import broadcast_if_small
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
@@ -68,13 +69,15 @@ def lookup_surrogate_keys(fact: DataFrame,
 
     Each dimension is ``(dim, fact_key, dim_natural_key, surrogate_key)``. Unmatched
     facts keep a NULL surrogate key (no unknown member is added); repeated natural
-    keys in a dimension multiply facts.
+    keys in a dimension multiply facts. The two-column key lookup of a dimension is
+    broadcast when its counted size allows, so the fact is never shuffled for it;
+    a larger dimension is joined by a shuffle with skewed keys split.
     """
     folds = [fold_keys] * len(dims) if isinstance(fold_keys, bool) else list(fold_keys)
     out = fact
     for i, ((dim, fact_key, natural, surrogate), fold) in enumerate(zip(dims, folds)):
         nk = f"_nk{i}"
-        right = dim.select(F.col(natural).alias(nk), F.col(surrogate))
+        right = broadcast_if_small(dim.select(F.col(natural).alias(nk), F.col(surrogate)))
         cond = (fold_key(out[fact_key]) == fold_key(right[nk])) if fold else (out[fact_key] == right[nk])
         out = out.join(right, cond, "left").drop(nk)
     return out

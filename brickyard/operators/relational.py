@@ -165,3 +165,16 @@ def conform_schema(df: DataFrame, schema, max_text_length: int | None = None) ->
 def stamp_load_time(df: DataFrame, at, col: str = "dwh_create_date") -> DataFrame:
     """Add the load timestamp (local time, no zone) to every row."""
     return df.withColumn(col, F.lit(at).cast("timestamp_ntz"))
+
+
+# Largest lookup (in rows) that is broadcast to every task; beyond it joins shuffle both sides.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it: a lookup of at most ``max_rows`` rows.
+
+    Beyond the bound the DataFrame is returned unchanged, and the join is planned
+    as a shuffle join (with adaptive skew splitting) instead.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -15,6 +15,7 @@ from brickyard.functions.cleanse import fold_key
 from brickyard.operators.ordering import count_beyond, key_sequence
 from brickyard.plans.common import DEFAULT_AS_OF, as_of_date
 from brickyard.plans.layers import Layers
+from brickyard.session import checkpointed
 
 
 def order_key(c: str = "sls_ord_num") -> Column:
@@ -95,7 +96,7 @@ def _customer_totals(sales: DataFrame) -> DataFrame:
 def top_customers_by_revenue(spark: SparkSession, source_dir: str, top: int = 100,
                              as_of=DEFAULT_AS_OF) -> DataFrame:
     """Customers ranked by lifetime revenue, the top ``top`` ranks with all ties."""
-    totals = _customer_totals(_sales(spark, source_dir, as_of))
+    totals = checkpointed(_customer_totals(_sales(spark, source_dir, as_of)))
     # Distributed top-k: the smallest revenue among the top rows bounds the candidates.
     threshold = totals.orderBy(F.col("revenue").desc()).limit(top).agg(F.min("revenue")).scalar()
     candidates = totals.filter(F.col("revenue") >= threshold)
@@ -136,8 +137,8 @@ def rfm_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> Dat
         F.count_distinct(order_key()).alias("frequency"),
         revenue().alias("monetary"),
     ).filter(F.col("_last").isNotNull())
-    per_customer = per_customer.withColumn(
-        "recency_days", F.date_diff(F.lit(as_of_date(as_of)), F.col("_last")).cast("int")).drop("_last")
+    per_customer = checkpointed(per_customer.withColumn(
+        "recency_days", F.date_diff(F.lit(as_of_date(as_of)), F.col("_last")).cast("int")).drop("_last"))
     n = per_customer.select(F.count(F.lit(1))).scalar()
     scored = count_beyond(per_customer, "recency_days", "_r", larger=True)
     scored = count_beyond(scored, "frequency", "_f")
@@ -152,30 +153,37 @@ def _dated_customer_lines(spark: SparkSession, source_dir: str, as_of) -> DataFr
         F.col("sls_cust_id").isNotNull() & F.col("sls_order_dt").isNotNull())
 
 
-def _first_months(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("sls_cust_id").agg(F.trunc(F.min("sls_order_dt"), "month").alias("first_month"))
+def _customer_months(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
+    """One row per customer and active order month, with the customer's first month, in one pass.
+
+    Each customer's set of active months is bounded by the calendar span of the
+    data (not by its number of lines) and is merged map-side, so a customer with a
+    large share of all lines costs no more than any other.
+    """
+    lines = _dated_customer_lines(spark, source_dir, as_of)
+    per_customer = lines.groupBy("sls_cust_id").agg(
+        F.min(month_start("sls_order_dt")).alias("first_month"),
+        F.collect_set(month_start("sls_order_dt")).alias("_months"))
+    return per_customer.select("sls_cust_id", "first_month", F.explode("_months").alias("month"))
 
 
 def cohort_retention(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per monthly acquisition cohort and month offset, how many members ordered."""
-    lines = _dated_customer_lines(spark, source_dir, as_of)
-    first = _first_months(lines)
-    active = lines.select("sls_cust_id", month_start("sls_order_dt").alias("month")).distinct()
-    sizes = first.groupBy(F.col("first_month").alias("cohort_month")).agg(F.count(F.lit(1)).alias("cohort_size"))
-    activity = active.join(first, "sls_cust_id").groupBy(
+    activity = _customer_months(spark, source_dir, as_of)
+    counts = activity.groupBy(
         F.col("first_month").alias("cohort_month"),
         F.months_between("month", "first_month").cast("int").alias("month_offset"),
     ).agg(F.count(F.lit(1)).alias("active_customers"))
-    return activity.join(sizes, "cohort_month").select(
-        "cohort_month", "month_offset", "cohort_size", "active_customers")
+    # Offset 0 holds every member; the table has at most one row per cohort and later month.
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "month_offset", size.alias("cohort_size"), "active_customers")
 
 
 def new_vs_returning_customers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per month, buying customers that ordered for the first time and those that had ordered before."""
-    lines = _dated_customer_lines(spark, source_dir, as_of)
-    first = _first_months(lines)
-    active = lines.select("sls_cust_id", month_start("sls_order_dt").alias("month")).distinct()
-    return active.join(first, "sls_cust_id").groupBy("month").agg(
+    activity = _customer_months(spark, source_dir, as_of)
+    return activity.groupBy("month").agg(
         F.count_if(F.col("first_month") == F.col("month")).alias("new_customers"),
         F.count_if(F.col("first_month") < F.col("month")).alias("returning_customers"),
     )
@@ -190,8 +198,10 @@ def basket_product_pairs(spark: SparkSession, source_dir: str, min_orders: int =
     pairs are formed (the a-priori rule), so only frequent products are paired.
     """
     sales = _sales(spark, source_dir, as_of).filter(F.col("sls_prd_key").isNotNull())
-    baskets = sales.select(order_key().alias("order_key"), product_number().alias("product")).distinct()
-    baskets = baskets.filter(F.col("order_key").isNotNull())
+    baskets = sales.select(order_key().alias("order_key"), product_number().alias("product")) \
+        .filter(F.col("order_key").isNotNull()).distinct()
+    # Two narrow columns, staged once: every later step reads them instead of the order lines.
+    baskets = checkpointed(baskets)
     n_orders = baskets.select(F.count_distinct("order_key")).scalar()
     item_orders = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("product_orders"))
     frequent = item_orders.filter(F.col("product_orders") >= min_orders)

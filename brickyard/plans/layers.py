@@ -22,12 +22,13 @@ class Layers:
     """Bronze, silver and gold DataFrames of one load, from raw extracts in ``source_dir``."""
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
-                 bronze_tables: dict[str, DataFrame] | None = None):
+                 bronze_tables: dict[str, DataFrame] | None = None,
+                 silver_tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
         self._bronze = dict(bronze_tables or {})
-        self._silver: dict[str, DataFrame] = {}
+        self._silver: dict[str, DataFrame] = dict(silver_tables or {})
 
     def bronze(self, name: str) -> DataFrame:
         if name not in self._bronze:

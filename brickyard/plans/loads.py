@@ -192,12 +192,18 @@ def split_over_long(df: DataFrame, name: str, max_length: int = MAX_TEXT_LENGTH)
     return df.filter(~too_long), df.filter(too_long).withColumn("reason", reason)
 
 
-def load_silver(spark: SparkSession, warehouse: Warehouse, run_id: str, as_of) -> dict[str, Written]:
-    """Cleanse each bronze table into silver; rows with over-long text go to the quarantine layer."""
+def load_silver(spark: SparkSession, warehouse: Warehouse, run_id: str, as_of,
+                staged: dict[str, DataFrame] | None = None) -> dict[str, Written]:
+    """Cleanse each bronze table into silver; rows with over-long text go to the quarantine layer.
+
+    The complete cleansed tables are checkpointed once; when ``staged`` is given it
+    receives them, so later steps of the run (the quality report) reuse them.
+    """
     def job(name: str) -> DataFrame:
-        built = BUILDERS[name](warehouse.read("bronze", name), as_of)
-        staged = built.checkpoint(eager=True)
-        accepted, refused = split_over_long(staged, name)
+        built = BUILDERS[name](warehouse.read("bronze", name), as_of).checkpoint(eager=True)
+        if staged is not None:
+            staged[name] = built
+        accepted, refused = split_over_long(built, name)
         q = warehouse.write(refused, "quarantine", name, run_id)
         warehouse.commit([q], run_id)
         return accepted
@@ -270,11 +276,14 @@ def refresh(spark: SparkSession, source_dir: str, root: str, as_of=DEFAULT_AS_OF
     run_id = run_id or default_run_id(as_of)
     warehouse = Warehouse(spark, root)
     bronze = load_bronze(spark, source_dir, warehouse, run_id)
-    silver = load_silver(spark, warehouse, run_id, as_of)
+    cleansed: dict[str, DataFrame] = {}
+    silver = load_silver(spark, warehouse, run_id, as_of, staged=cleansed)
     gold = publish_gold(spark, warehouse, run_id)
     if warehouse.committed("quality", "quality_report", run_id) is None:
+        # Checks read the complete cleansed tables of this run (quarantined rows included).
         stored = Layers(spark, source_dir, as_of,
-                        bronze_tables={n: warehouse.read("bronze", n) for n in SOURCE_TABLES})
+                        bronze_tables={n: warehouse.read("bronze", n) for n in SOURCE_TABLES},
+                        silver_tables=cleansed)
         written = warehouse.write(report(stored), "quality", "quality_report", run_id)
         warehouse.commit([written], run_id)
     rows = [("bronze", n, w.rows) for n, w in bronze.items()]

@@ -113,3 +113,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("brickyard", os.path.relpath(full, package_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def checkpointed(df):
+    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
+
+    Used where several branches of a job read the same intermediate result: they
+    read it back instead of recomputing it from the source tables, and a lost
+    executor does not force the upstream scans and shuffles to run again.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -5,8 +5,9 @@ import os
 
 import pytest
 
-from brickyard.plans import analytics, checks, feed, gold, reviews, scalars, silver
-from brickyard.plans import analytics_sql, checks_sql, feed_sql, gold_sql, reviews_sql, scalars_sql, silver_sql
+from brickyard.plans import analytics, checks, feed, gold, loads, reviews, scalars, silver
+from brickyard.plans import (analytics_sql, checks_sql, feed_sql, gold_sql, loads_sql, reviews_sql, scalars_sql,
+                             silver_sql)
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -19,6 +20,10 @@ CASES = {
     "dim_customers": (gold.dim_customers, gold_sql.DIM_CUSTOMERS_SQL),
     "dim_products": (gold.dim_products, gold_sql.DIM_PRODUCTS_SQL),
     "fact_sales": (gold.fact_sales, gold_sql.FACT_SALES_SQL),
+    "bronze_load": (loads.bronze_load, loads_sql.BRONZE_LOAD_SQL),
+    "silver_load": (loads.silver_load, loads_sql.SILVER_LOAD_SQL),
+    "gold_publish": (loads.gold_publish, loads_sql.GOLD_PUBLISH_SQL),
+    "warehouse_refresh": (loads.warehouse_refresh, loads_sql.WAREHOUSE_REFRESH_SQL),
     "dq_customer_id_keys": (checks.dq_customer_id_keys, checks_sql.DQ_CUSTOMER_ID_KEYS_SQL),
     "dq_product_id_keys": (checks.dq_product_id_keys, checks_sql.DQ_PRODUCT_ID_KEYS_SQL),
     "dq_duplicate_sales_lines": (checks.dq_duplicate_sales_lines, checks_sql.DQ_DUPLICATE_SALES_LINES_SQL),
