@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brickyard.session import checkpointed
+
 # Relative standard error of the distinct-count sketch; 1% keeps five-sigma errors near 5%.
 DISTINCT_RSD = 0.01
 # Below this estimate the distinct count is recomputed exactly (the sketch is most visible on small groups).
@@ -28,7 +30,8 @@ def approx_distinct_by_group(df: DataFrame, group: Sequence[str], value: str, na
     Large groups keep the sketch estimate; only the rows of small groups are
     aggregated exactly, so the exact pass touches a bounded share of the data.
     """
-    est = df.groupBy(*group).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    # One row per group, staged so the estimate is computed once for both uses below.
+    est = checkpointed(df.groupBy(*group).agg(F.approx_count_distinct(value, rsd).alias("_est")))
     small = est.filter(F.col("_est") < exact_below).select(*group)
     exact = df.join(small, list(group), "left_semi").groupBy(*group).agg(
         F.count_distinct(value).alias("_exact"))
@@ -54,8 +57,9 @@ def frequent_items(df: DataFrame, item: Column, min_share: float, name: str = "i
     Counts are exact: a grouped count is reduced per partition before the shuffle,
     so even an item on a third of all rows costs one partial row per partition.
     """
-    counted = df.groupBy(item.alias(name)).agg(F.count(F.lit(1)).alias(count_name))
-    total = df.select(F.count(F.lit(1))).scalar()
+    # One row per item, staged: the total is summed from it instead of re-reading the rows.
+    counted = checkpointed(df.groupBy(item.alias(name)).agg(F.count(F.lit(1)).alias(count_name)))
+    total = counted.select(F.sum(count_name)).scalar()
     return counted.filter(F.col(count_name) >= F.lit(min_share) * total).select(
         name, count_name, (F.col(count_name) / total).alias("share"))
 

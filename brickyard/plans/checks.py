@@ -12,20 +12,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.functions.cleanse import fold_key
+from brickyard.functions.cleanse import fold_key, repair_amount, repair_unit_price
 from brickyard.operators.quality import (
     check_conformed_keys,
     check_date_order,
     check_date_range,
-    check_fact_orphans,
     check_int_date,
     check_join_fanout,
-    check_measure_consistency,
     check_non_negative,
     check_primary_key,
     check_references,
     completeness_profile,
     long_text,
+    measure_inconsistent,
     padded_values,
     violation_counts,
 )
@@ -91,11 +90,15 @@ def birthdate_range_check(layers: Layers) -> DataFrame:
 
 
 def measure_consistency_check(layers: Layers) -> DataFrame:
+    """Failing triples of both layers from one scan: raw values and their cleansed repair side by side."""
     cols = ["sls_sales", "sls_quantity", "sls_price"]
-    bronze = check_measure_consistency(layers.bronze("crm_sales_details"), *cols)
-    silver = check_measure_consistency(layers.silver("crm_sales_details"), *cols)
-    return bronze.select(F.lit("bronze").alias("layer"), *cols).unionByName(
-        silver.select(F.lit("silver").alias("layer"), *cols))
+    raw = layers.bronze("crm_sales_details")
+    repaired = {"sls_sales": repair_amount(*cols), "sls_quantity": F.col("sls_quantity"),
+                "sls_price": repair_unit_price(*cols)}
+    both = raw.select(F.explode(F.array(
+        F.struct(F.lit("bronze").alias("layer"), *[F.col(c).alias(c) for c in cols]),
+        F.struct(F.lit("silver").alias("layer"), *[repaired[c].alias(c) for c in cols]))).alias("t")).select("t.*")
+    return both.filter(measure_inconsistent(*cols)).distinct()
 
 
 def sales_orphans_check(layers: Layers) -> DataFrame:
@@ -131,11 +134,12 @@ def dimension_fanout_check(layers: Layers) -> DataFrame:
 
 
 def fact_orphans_check(layers: Layers) -> DataFrame:
+    """One pass over the fact: each row yields a 'customer' and/or a 'product' finding."""
     fact = layers.star.fact_sales
     cols = ["order_number", "order_date", "sales_amount", "quantity", "price"]
-    customer = check_fact_orphans(fact, "customer_key").select(F.lit("customer").alias("kind"), *cols)
-    product = check_fact_orphans(fact, "product_key").select(F.lit("product").alias("kind"), *cols)
-    return customer.unionByName(product)
+    kinds = F.array(F.when(F.col("customer_key").isNull(), F.lit("customer")),
+                    F.when(F.col("product_key").isNull(), F.lit("product")))
+    return fact.select(F.explode(kinds).alias("kind"), *cols).filter(F.col("kind").isNotNull())
 
 
 def text_length_check(layers: Layers) -> DataFrame:
@@ -232,12 +236,12 @@ def dq_measure_consistency(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
 
 def dq_sales_orphans(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Cleansed order lines whose product or customer is unknown to silver."""
-    return sales_orphans_check(Layers(spark, source_dir, as_of))
+    return sales_orphans_check(Layers(spark, source_dir, as_of, stage=True))
 
 
 def dq_unmatched_erp_ids(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """ERP customer ids that match no CRM customer number after normalisation."""
-    return unmatched_erp_ids_check(Layers(spark, source_dir, as_of))
+    return unmatched_erp_ids_check(Layers(spark, source_dir, as_of, stage=True))
 
 
 def dq_unmatched_product_categories(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -269,4 +273,4 @@ def dq_null_profile(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -
 
 def quality_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Violation count and pass flag of every data-quality check."""
-    return report(Layers(spark, source_dir, as_of))
+    return report(Layers(spark, source_dir, as_of, stage=True))

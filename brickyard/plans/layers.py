@@ -15,6 +15,7 @@ from brickyard.plans.common import DEFAULT_AS_OF
 from brickyard.plans.gold import Star, build_star
 from brickyard.plans.silver import BUILDERS
 from brickyard.schemas import SOURCE_TABLES
+from brickyard.session import checkpointed
 from brickyard.sources.extracts import read_extract
 
 
@@ -23,10 +24,13 @@ class Layers:
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                  bronze_tables: dict[str, DataFrame] | None = None,
-                 silver_tables: dict[str, DataFrame] | None = None):
+                 silver_tables: dict[str, DataFrame] | None = None, stage: bool = False):
+        """``stage`` materialises each silver table once (in the shared checkpoint folder) for jobs
+        that read the same table in several branches, instead of rebuilding it per branch."""
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
+        self.stage = stage
         self._bronze = dict(bronze_tables or {})
         self._silver: dict[str, DataFrame] = dict(silver_tables or {})
 
@@ -37,7 +41,8 @@ class Layers:
 
     def silver(self, name: str) -> DataFrame:
         if name not in self._silver:
-            self._silver[name] = BUILDERS[name](self.bronze(name), self.as_of)
+            built = BUILDERS[name](self.bronze(name), self.as_of)
+            self._silver[name] = checkpointed(built) if self.stage else built
         return self._silver[name]
 
     @cached_property

@@ -26,7 +26,7 @@ from brickyard.functions.cleanse import PRODUCT_LINE
 from brickyard.plans.analytics import order_key, revenue
 from brickyard.plans.common import DEFAULT_AS_OF, as_of_date
 from brickyard.plans.layers import Layers
-from brickyard.session import ship_package
+from brickyard.session import checkpointed, ship_package
 
 GENDERS = ["Female", "Male"]
 PRODUCT_LINES = list(PRODUCT_LINE.values())
@@ -165,7 +165,8 @@ def kmeans_customer_segments(spark: SparkSession, source_dir: str, k: int = 5, a
     layers = Layers(spark, source_dir, as_of)
     feats = customer_features(_valid_lines(layers), as_of_date(as_of))
     rfm = ["recency_days", "frequency", "monetary"]
-    staged = _log_features(feats, rfm)
+    # k-means passes over its input many times: stage the per-customer features once.
+    staged = checkpointed(_log_features(feats, rfm))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=[f"_log_{c}" for c in rfm], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
@@ -203,7 +204,9 @@ def customer_churn_scores(spark: SparkSession, source_dir: str, horizon_days: in
     last order date.
     """
     layers = Layers(spark, source_dir, as_of)
-    lines = _valid_lines(layers)
+    # The narrow line projection feeds four steps; stage it once.
+    lines = checkpointed(_valid_lines(layers).select(
+        "sls_cust_id", "sls_order_dt", "sls_ord_num", "sls_sales"))
     last_day = lines.select(F.max("sls_order_dt")).scalar()
     train_cut = F.date_sub(last_day, horizon_days)
     train = customer_features(lines, train_cut)
@@ -229,7 +232,7 @@ def late_shipment_risk(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF
     sales = layers.silver("crm_sales_details").filter(
         F.col("sls_order_dt").isNotNull() & F.col("sls_due_dt").isNotNull()
         & (F.col("sls_order_dt") <= F.lit(as_of_date(as_of))))
-    sales = sales.withColumn("_product", F.upper(F.trim("sls_prd_key")))
+    sales = checkpointed(sales.withColumn("_product", F.upper(F.trim("sls_prd_key"))))
     shipped = sales.filter(F.col("sls_ship_dt").isNotNull()).withColumn(
         "late", (F.col("sls_ship_dt") > F.col("sls_due_dt")).cast("double"))
     prior = F.lit(shipped.select(F.avg("late")).first()[0] or 0.0)
