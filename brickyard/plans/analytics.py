@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from brickyard.functions.cleanse import fold_key
 from brickyard.operators.ordering import count_beyond, key_sequence
+from brickyard.operators.relational import broadcast_if_small
 from brickyard.plans.common import DEFAULT_AS_OF, as_of_date
 from brickyard.plans.layers import Layers
 from brickyard.session import checkpointed
@@ -54,9 +55,14 @@ def monthly_sales_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
 
 
 def _star_lines(layers: Layers) -> DataFrame:
+    """Fact lines with the customer's country and birth date and the product's category.
+
+    The narrow dimension projections are broadcast when their counted size allows,
+    so the fact is read once and never shuffled for these lookups.
+    """
     star = layers.star
-    customers = star.dim_customers.select("customer_key", "country", "birthdate")
-    products = star.dim_products.select("product_key", "category")
+    customers = broadcast_if_small(star.dim_customers.select("customer_key", "country", "birthdate"))
+    products = broadcast_if_small(star.dim_products.select("product_key", "category"))
     return star.fact_sales.join(customers, "customer_key", "left").join(products, "product_key", "left")
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.functions.cleanse import PRODUCT_LINE
+from brickyard.operators.relational import broadcast_if_small
 from brickyard.plans.analytics import order_key, revenue
 from brickyard.plans.common import DEFAULT_AS_OF, as_of_date
 from brickyard.plans.layers import Layers
@@ -326,7 +327,8 @@ def forecast_monthly_revenue(spark: SparkSession, source_dir: str, horizon: int
     ship_package(spark)
     layers = Layers(spark, source_dir, as_of)
     star = layers.star
-    lines = star.fact_sales.join(star.dim_products.select("product_key", "category"), "product_key", "left")
+    lines = star.fact_sales.join(broadcast_if_small(star.dim_products.select("product_key", "category")),
+                                 "product_key", "left")
     lines = lines.filter(F.col("order_date").isNotNull() & (F.col("order_date") < F.lit(as_of_date(as_of))))
     monthly = lines.groupBy(F.coalesce("category", F.lit("n/a")).alias("category"),
                             F.trunc("order_date", "month").alias("month")).agg(

@@ -111,3 +111,33 @@ def test_checks_flag_and_pass(spark):
 def test_sort_rows_by_position_nulls_first(spark):
     df = spark.createDataFrame([(2, "b"), (None, "n"), (1, "a")], "k int, v string")
     assert [r.v for r in sort_rows(df, [1]).collect()] == ["n", "a", "b"]
+
+
+def test_preview_validity_for_chosen_keys(spark):
+    import datetime as dt
+
+    from brickyard.functions.cleanse import fold_key
+    from brickyard.operators.quality import preview_validity
+
+    rows = [("AA-BB-X", "2020-01-01 10:00:00", "2019-12-01 00:00:00", 1),
+            ("AA-BB-X", "2020-03-01 00:00:00", None, 2), ("CC-DD-Y", "2020-02-01 00:00:00", None, 3)]
+    df = spark.createDataFrame(rows, "k string, s string, e string, id int") \
+        .withColumn("s", F.to_timestamp("s")).withColumn("e", F.to_timestamp("e"))
+    out = preview_validity(df, [fold_key("k")], "s", "e", only=["aa-bb-x "], tie_break=["id"])
+    got = {r.id: (r.s, r.e, r.derived_end_date) for r in out.collect()}
+    assert got == {1: (dt.date(2020, 1, 1), dt.date(2019, 12, 1), dt.date(2020, 2, 29)),
+                   2: (dt.date(2020, 3, 1), None, None)}
+
+
+def test_conform_schema_refuses_over_long_text(spark):
+    import pytest as _pytest
+
+    from brickyard.operators.relational import conform_schema
+    from brickyard.schemas import schema_of
+
+    schema = schema_of("id bigint, name string")
+    ok = conform_schema(spark.createDataFrame([(1, "short")], "id int, name string"), schema, max_text_length=50)
+    assert ok.schema == schema and ok.collect()[0].name == "short"
+    long_name = spark.createDataFrame([(1, "x" * 51)], "id int, name string")
+    with _pytest.raises(Exception):
+        conform_schema(long_name, schema, max_text_length=50).collect()
