@@ -30,15 +30,17 @@ def test_no_python_and_bounded_single_partition_exchanges(spark, sf_small, query
     lines = plan.splitlines()
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
-            # Only per-slice summaries (one row per slice) or a bounded top-k candidate set are gathered.
+            # Only bounded inputs are gathered: one partial aggregate row per partition, per-slice
+            # summaries (one row per slice), or a top-k candidate set.
             below = "\n".join(lines[i:i + 6])
-            assert "_slice" in below or "rank" in below or "TakeOrderedAndProject" in below, below
+            partial_global = "HashAggregate(keys=[]" in lines[i + 1] and "partial_" in lines[i + 1]
+            assert partial_global or "_slice" in below or "rank" in below or "TakeOrderedAndProject" in below, below
 
 
 def test_scan_reads_only_needed_columns(spark, sf_small):
     plan = _executed_plan(analytics.monthly_sales_summary(spark, sf_small))
-    schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
-    assert "sls_prd_key" not in schema and "sls_due_dt" not in schema
+    columns = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
+    assert "sls_prd_key" not in columns and "sls_due_dt" not in columns and "sls_order_dt" in columns
 
 
 def test_null_key_filter_is_pushed_to_the_scan(spark, sf_small):
