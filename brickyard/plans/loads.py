@@ -240,7 +240,7 @@ def publish_gold(spark: SparkSession, warehouse: Warehouse, run_id: str) -> dict
         "dim_products": warehouse.write(star.dim_products, "gold", "dim_products", run_id),
     }
     # The fact is built from the dimensions as written, so its keys resolve in the published dimensions.
-    fact = build_star_fact(spark, warehouse, silver, run_id)
+    fact = build_star_fact(spark, warehouse, silver, written)
     written["fact_sales"] = warehouse.write(fact, "gold", "fact_sales", run_id)
     warehouse.commit(list(written.values()), run_id)
     end = dt.datetime.now()
@@ -249,11 +249,12 @@ def publish_gold(spark: SparkSession, warehouse: Warehouse, run_id: str) -> dict
     return written
 
 
-def build_star_fact(spark: SparkSession, warehouse: Warehouse, silver: dict[str, DataFrame], run_id: str) -> DataFrame:
+def build_star_fact(spark: SparkSession, warehouse: Warehouse, silver: dict[str, DataFrame],
+                    dims: dict[str, Written]) -> DataFrame:
     from brickyard.plans.gold import build_fact_sales
 
-    products = spark.read.parquet(warehouse.version_path("gold", "dim_products", run_id))
-    customers = spark.read.parquet(warehouse.version_path("gold", "dim_customers", run_id))
+    products = spark.read.parquet(warehouse.version_path("gold", "dim_products", dims["dim_products"].version))
+    customers = spark.read.parquet(warehouse.version_path("gold", "dim_customers", dims["dim_customers"].version))
     return build_fact_sales(silver["crm_sales_details"], products, customers)
 
 

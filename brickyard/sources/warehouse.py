@@ -2,8 +2,9 @@
 
 Plain Parquet has no atomic overwrite, and overwriting a table in place destroys
 the old data before the new data exists. Each refresh therefore writes a table
-to a new version folder (``<root>/<layer>/<table>/v=<version>``) and publishes it
-by appending one small commit file that names the new versions. Readers always
+to a new version folder (``<root>/<layer>/<table>/v=<run>-<attempt>``, never an
+existing one, so nothing is deleted) and publishes it by appending one small
+commit file that names the new versions. Readers always
 resolve a table through the commit log, so they see either the previous version
 or the complete new one, never a partial write. Several tables committed in one
 commit file are published together. Works on any file system Spark can write,
@@ -112,10 +113,15 @@ class Warehouse:
         self._append_log(self.commit_path, COMMIT_SCHEMA, entries, str(seq))
 
     # -- tables ----------------------------------------------------------------------------------
-    def write(self, df: DataFrame, layer: str, name: str, version: str) -> Written:
-        """Write one table version (not yet visible to readers); rows are counted during the write."""
+    def write(self, df: DataFrame, layer: str, name: str, run_id: str) -> Written:
+        """Write one table version for ``run_id`` (not yet visible to readers) into a new folder.
+
+        Each attempt gets a folder of its own, so an attempt stopped half-way never
+        has to be deleted: it is simply never committed. Rows are counted during the write.
+        """
+        version = f"{run_id}-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"{layer}_{name}_{version}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
             self.version_path(layer, name, version))
         return Written(layer, name, version, int(obs.get["rows"]))
 
@@ -148,9 +154,9 @@ class Warehouse:
         return self._read_log(self.audit_path, AUDIT_SCHEMA)
 
 
-def full_refresh(df: DataFrame, warehouse: Warehouse, layer: str, name: str, version: str, run_id: str) -> Written:
+def full_refresh(df: DataFrame, warehouse: Warehouse, layer: str, name: str, run_id: str) -> Written:
     """Replace a table: write a new version, then publish it. A rerun never appends copies."""
-    written = warehouse.write(df, layer, name, version)
+    written = warehouse.write(df, layer, name, run_id)
     warehouse.commit([written], run_id)
     return written
 

@@ -5,18 +5,21 @@ rows in a landing folder, in arrival order. Every job reads that folder as a
 file stream and keeps its progress in a checkpoint folder, so a stopped job
 restarts where it left off:
 
-- :func:`start_feed_to_silver` parses and cleanses each micro-batch, writing
-  loaded lines and quarantined lines into folders named after the batch id. A
-  replayed batch overwrites its own folders, so no line is lost or written twice.
+- :func:`start_feed_to_silver` parses and cleanses arriving lines into two
+  Parquet file sinks, loaded lines and quarantined lines. The file sink records
+  every committed batch in its own log, so a batch replayed after a restart is
+  not written twice and readers never see uncommitted files.
 - :func:`start_daily_totals` keeps running daily totals in the streaming state
-  store (complete output, rewritten per epoch) and sends too-late lines to a side
-  table through a second append-only query.
+  store (complete output, one new snapshot folder per epoch) and sends too-late
+  lines to a side table through a second append-only query.
 - :func:`start_feed_dedup` drops re-delivered lines with per-line state kept in the
   state store across restarts (``applyInPandasWithState``), so repeats stay
   dropped after a restart.
 - :func:`start_upsert` merges arriving lines into a current-state table keyed by
-  order and product, merge-on-read: each batch writes its winning row per key,
-  and readers take the latest row per key.
+  order and product, merge-on-read: keyed change rows are appended through a file
+  sink, and readers take the latest row per key in stream order.
+
+No job deletes or overwrites output: sinks append, snapshots go to new folders.
 
 ``read_*`` functions return the current result of each job's output folders.
 """
@@ -24,6 +27,7 @@ restarts where it left off:
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -70,24 +74,23 @@ def _start(writer, trigger: dict | None):
 # -- load into silver ----------------------------------------------------------------------------
 def start_feed_to_silver(spark: SparkSession, landing: str, output: str, checkpoint: str,
                          as_of=DEFAULT_AS_OF, files_per_batch: int | None = None,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Parse, validate and cleanse arriving lines; quarantine invalid lines; exactly once per batch."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        loaded, rejected = cleansed_feed_lines(batch, as_of)
-        loaded.drop("arrived_at").write.mode("overwrite").parquet(_join(output, "lines", f"batch={batch_id}"))
-        rejected.write.mode("overwrite").parquet(_join(output, "quarantine", f"batch={batch_id}"))
-
-    stream = read_landing(spark, landing, files_per_batch)
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger)
+                         trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Parse, validate and cleanse arriving lines into a lines sink and a quarantine sink, exactly once."""
+    loaded, rejected = cleansed_feed_lines(read_landing(spark, landing, files_per_batch), as_of)
+    lines = _start(loaded.drop("arrived_at").writeStream.format("parquet")
+                   .option("path", _join(output, "lines")).option("checkpointLocation", _join(checkpoint, "lines")),
+                   trigger)
+    quarantine = _start(rejected.writeStream.format("parquet").option("path", _join(output, "quarantine"))
+                        .option("checkpointLocation", _join(checkpoint, "quarantine")), trigger)
+    return lines, quarantine
 
 
 def read_feed_silver(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(_join(output, "lines")).drop("batch")
+    return spark.read.parquet(_join(output, "lines"))
 
 
 def read_feed_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(_join(output, "quarantine")).drop("batch")
+    return spark.read.parquet(_join(output, "quarantine"))
 
 
 # -- daily totals --------------------------------------------------------------------------------
@@ -111,7 +114,9 @@ def start_daily_totals(spark: SparkSession, landing: str, output: str, checkpoin
     )
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_join(output, "totals", f"epoch={batch_id}"))
+        # A replayed epoch writes the same totals into a folder of its own; readers take one of them.
+        folder = _join(output, "totals", f"epoch={batch_id}", f"attempt={uuid.uuid4().hex[:12]}")
+        batch.write.mode("errorifexists").parquet(folder)
 
     totals_query = _start(
         totals.writeStream.outputMode("complete").foreachBatch(write_snapshot)
@@ -128,8 +133,8 @@ def start_daily_totals(spark: SparkSession, landing: str, output: str, checkpoin
 def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
     """The latest complete totals snapshot."""
     snapshots = spark.read.parquet(_join(output, "totals"))
-    latest = snapshots.select(F.max("epoch")).scalar()
-    return snapshots.filter(F.col("epoch") == latest).select(
+    latest = snapshots.groupBy().agg(F.max(F.struct("epoch", "attempt")).alias("m")).select("m.*")
+    return snapshots.join(latest, ["epoch", "attempt"]).select(
         "order_date", "line_count", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
         F.coalesce("revenue", F.lit(0)).cast("bigint").alias("revenue"))
 
@@ -180,27 +185,23 @@ UPSERT_VALUES = ["sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sl
 
 def start_upsert(spark: SparkSession, landing: str, output: str, checkpoint: str, as_of=DEFAULT_AS_OF,
                  files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Merge arriving lines into the current-state table keyed by (order, product); later rows win."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        loaded, _ = cleansed_feed_lines(batch, as_of)
-        keyed = loaded.withColumns({"order_key": merge_key("sls_ord_num"), "product_key": merge_key("sls_prd_key")})
-        keyed = keyed.filter((F.col("order_key") != "") & (F.col("product_key") != ""))
-        latest = keyed.groupBy("order_key", "product_key").agg(
-            F.max_by(F.struct(*UPSERT_VALUES), F.struct(*STREAM_ORDER)).alias("v"),
-            F.max(F.struct(*STREAM_ORDER)).alias("_at"))
-        latest.select("order_key", "product_key", "v.*", F.lit(batch_id).cast("bigint").alias("_batch"),
-                      F.col("_at.arrived_at").alias("_arrived_at")) \
-            .write.mode("overwrite").parquet(_join(output, "changes", f"batch={batch_id}"))
-
-    stream = read_landing(spark, landing, files_per_batch)
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    """Merge arriving lines into the current-state table keyed by (order, product); later rows win.
+
+    Keyed change rows are appended exactly once through a file sink; the current
+    state is resolved when reading (:func:`read_upsert`).
+    """
+    loaded, _ = cleansed_feed_lines(read_landing(spark, landing, files_per_batch), as_of)
+    keyed = loaded.withColumns({"order_key": merge_key("sls_ord_num"), "product_key": merge_key("sls_prd_key")})
+    keyed = keyed.filter((F.col("order_key") != "") & (F.col("product_key") != ""))
+    changes = keyed.select("order_key", "product_key", *UPSERT_VALUES, "arrived_at")
+    writer = changes.writeStream.format("parquet").option("path", _join(output, "changes")) \
+        .option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
 
 
 def read_upsert(spark: SparkSession, output: str) -> DataFrame:
-    """Current state: per key, the row of the latest change (merge-on-read, one partial aggregation)."""
-    changes = spark.read.parquet(_join(output, "changes")).drop("batch")
-    order = F.struct("_batch", "_arrived_at", "file_name", "line_no")
+    """Current state: per key, the values of its last change in stream order (one partial aggregation)."""
+    changes = spark.read.parquet(_join(output, "changes"))
     latest = changes.groupBy("order_key", "product_key").agg(
-        F.max_by(F.struct(*UPSERT_VALUES), order).alias("v"))
+        F.max_by(F.struct(*UPSERT_VALUES), F.struct(*STREAM_ORDER)).alias("v"))
     return latest.select("order_key", "product_key", "v.*")

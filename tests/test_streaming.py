@@ -74,7 +74,8 @@ def test_feed_to_silver_exactly_once(spark, tmp_path):
     _land(landing, 0)
     _land(landing, 1)
     _run(feed_stream.start_feed_to_silver(spark, landing, out, cp, files_per_batch=1))
-    _forget_last_commit(cp)
+    _forget_last_commit(os.path.join(cp, "lines"))
+    _forget_last_commit(os.path.join(cp, "quarantine"))
     _land(landing, 2)
     _land(landing, 3)
     _run(feed_stream.start_feed_to_silver(spark, landing, out, cp, files_per_batch=1))
@@ -102,6 +103,7 @@ def test_daily_totals_drop_late_lines_and_survive_restart(spark, tmp_path):
     os.makedirs(landing)
     _land(landing, 0)
     _run(feed_stream.start_daily_totals(spark, landing, out, cp, files_per_batch=1))
+    _forget_last_commit(os.path.join(cp, "totals"))
     for i in (1, 2, 3):
         _land(landing, i)
     _run(feed_stream.start_daily_totals(spark, landing, out, cp, files_per_batch=1))
