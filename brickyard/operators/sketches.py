@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brickyard.operators.relational import broadcast_if_small
 from brickyard.session import checkpointed
 
 # Relative standard error of the distinct-count sketch; 1% keeps five-sigma errors near 5%.
@@ -32,7 +33,8 @@ def approx_distinct_by_group(df: DataFrame, group: Sequence[str], value: str, na
     """
     # One row per group, staged so the estimate is computed once for both uses below.
     est = checkpointed(df.groupBy(*group).agg(F.approx_count_distinct(value, rsd).alias("_est")))
-    small = est.filter(F.col("_est") < exact_below).select(*group)
+    # One row per small group: broadcast after counting, so the rows are filtered without a shuffle.
+    small = broadcast_if_small(est.filter(F.col("_est") < exact_below).select(*group))
     exact = df.join(small, list(group), "left_semi").groupBy(*group).agg(
         F.count_distinct(value).alias("_exact"))
     return est.join(exact, list(group), "left").select(

@@ -101,11 +101,15 @@ def _rows_frame(spark: SparkSession, written: dict[str, Written]) -> DataFrame:
 def define_tables(spark: SparkSession, root: str, run_id: str = "definition") -> DataFrame:
     """Create the layer namespaces and empty, declared bronze and silver tables (replacing earlier ones)."""
     warehouse = Warehouse(spark, root)
-    written = []
-    for layer, schemas in (("bronze", BRONZE), ("silver", SILVER)):
-        for name in SOURCE_TABLES:
-            empty = spark.createDataFrame([], schemas[name])
-            written.append(warehouse.write(empty, layer, name, run_id))
+    targets = [(layer, schemas, name) for layer, schemas in (("bronze", BRONZE), ("silver", SILVER))
+               for name in SOURCE_TABLES]
+
+    def define(target):
+        layer, schemas, name = target
+        return warehouse.write(spark.createDataFrame([], schemas[name]), layer, name, run_id)
+
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+        written = list(pool.map(define, targets))
     warehouse.commit(written, run_id)
     for layer in ("bronze", "silver", "gold"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")

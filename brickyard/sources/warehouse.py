@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -63,6 +64,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._entries: list[tuple] | None = None
+        self._lock = threading.Lock()
 
     # -- paths -------------------------------------------------------------------------------
     def version_path(self, layer: str, name: str, version: str) -> str:
@@ -90,18 +93,34 @@ class Warehouse:
     def commits(self) -> DataFrame:
         return self._read_log(self.commit_path, COMMIT_SCHEMA)
 
+    def _log(self) -> list[tuple]:
+        # The commit log is metadata (one small row per published table version): it is read
+        # once per Warehouse object and kept in step with the commits this object makes.
+        with self._lock:
+            if self._entries is None:
+                self._entries = [tuple(r) for r in self.commits().collect()]
+            return list(self._entries)
+
+    def _latest(self, layer: str, name: str, run_id: str | None = None) -> tuple | None:
+        hits = [e for e in self._log() if e[0] == layer and e[1] == name and (run_id is None or e[4] == run_id)]
+        return max(hits, key=lambda e: (e[6], e[5])) if hits else None
+
     def current(self) -> DataFrame:
         """The published version of every table: the latest commit per (layer, table)."""
-        latest = self.commits().groupBy("layer", "table_name").agg(
-            F.max(F.struct("seq", "committed_at", "version", "rows", "run_id")).alias("c"))
-        return latest.select("layer", "table_name", "c.version", "c.rows", "c.run_id", "c.committed_at")
+        latest = {}
+        for e in self._log():
+            key = (e[0], e[1])
+            if key not in latest or (e[6], e[5]) > (latest[key][6], latest[key][5]):
+                latest[key] = e
+        rows = [(e[0], e[1], e[2], e[3], e[4], e[5]) for e in latest.values()]
+        return self.spark.createDataFrame(
+            rows, "layer string, table_name string, version string, rows bigint, run_id string, "
+                  "committed_at timestamp_ntz")
 
     def committed(self, layer: str, name: str, run_id: str) -> Written | None:
         """The commit of ``layer.name`` made by ``run_id``, if any (used to resume a stopped run)."""
-        rows = (self.commits().filter((F.col("layer") == layer) & (F.col("table_name") == name)
-                                      & (F.col("run_id") == run_id))
-                .orderBy(F.col("seq").desc()).limit(1).collect())
-        return Written(layer, name, rows[0]["version"], rows[0]["rows"]) if rows else None
+        e = self._latest(layer, name, run_id)
+        return Written(layer, name, e[2], e[3]) if e else None
 
     def commit(self, written: list[Written], run_id: str) -> None:
         """Publish several written versions together with one appended commit file."""
@@ -110,7 +129,10 @@ class Warehouse:
         now = dt.datetime.now()
         seq = int(now.timestamp() * 1_000_000)
         entries = [(w.layer, w.table_name, w.version, int(w.rows), run_id, now, seq) for w in written]
+        self._log()  # load earlier commits first, so the new entries are added exactly once
         self._append_log(self.commit_path, COMMIT_SCHEMA, entries, str(seq))
+        with self._lock:
+            self._entries.extend(entries)
 
     # -- tables ----------------------------------------------------------------------------------
     def write(self, df: DataFrame, layer: str, name: str, run_id: str) -> Written:
@@ -127,21 +149,19 @@ class Warehouse:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The published version of a table."""
-        hit = self.current().filter((F.col("layer") == layer) & (F.col("table_name") == name)).collect()
-        if not hit:
+        e = self._latest(layer, name)
+        if e is None:
             raise KeyError(f"table {layer}.{name} has not been published under {self.root}")
-        return self.spark.read.parquet(self.version_path(layer, name, hit[0]["version"]))
+        return self.spark.read.parquet(self.version_path(layer, name, e[2]))
 
     def exists(self, layer: str, name: str) -> bool:
-        return bool(self.current().filter((F.col("layer") == layer) & (F.col("table_name") == name)).limit(1)
-                    .collect())
+        return self._latest(layer, name) is not None
 
     def register(self, layer: str, name: str, prefix: str = "") -> None:
         """Expose the published version as ``<prefix><layer>.<name>`` in the session catalog."""
         db = f"{prefix}{layer}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-        hit = self.current().filter((F.col("layer") == layer) & (F.col("table_name") == name)).collect()
-        path = self.version_path(layer, name, hit[0]["version"])
+        path = self.version_path(layer, name, self._latest(layer, name)[2])
         self.spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
         self.spark.catalog.createTable(f"{db}.{name}", path=path, source="parquet")
 
