@@ -209,12 +209,7 @@ def customer_churn_scores(spark: SparkSession, source_dir: str, horizon_days: in
     lines = checkpointed(_valid_lines(layers).select(
         "sls_cust_id", "sls_order_dt", "sls_ord_num", "sls_sales"))
     last_day = lines.select(F.max("sls_order_dt")).scalar()
-    train_cut = F.date_sub(last_day, horizon_days)
-    train = customer_features(lines, train_cut)
-    later = lines.filter((F.col("sls_order_dt") > train_cut)).select(
-        F.col("sls_cust_id").alias("customer_id")).distinct().withColumn("_active", F.lit(1))
-    train = train.join(later, "customer_id", "left").withColumn(
-        "churned", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0))
+    train = _churn_examples(lines, F.date_sub(last_day, horizon_days), horizon_days)
     logged = [f"_log_{c}" for c in FEATURES]
     model = _classifier("churned", logged).fit(_log_features(train, FEATURES))
     current = customer_features(lines, last_day)
@@ -223,6 +218,51 @@ def customer_churn_scores(spark: SparkSession, source_dir: str, horizon_days: in
                          vector_to_array("probability")[1].alias("churn_probability"))
 
 
+def _churn_examples(lines: DataFrame, cutoff, horizon_days: int) -> DataFrame:
+    """Customer features as of ``cutoff`` with the label "no order in the following horizon"."""
+    feats = customer_features(lines, cutoff)
+    after = lines.filter((F.col("sls_order_dt") > cutoff)
+                         & (F.col("sls_order_dt") <= F.date_add(cutoff, horizon_days)))
+    active = after.select(F.col("sls_cust_id").alias("customer_id")).distinct().withColumn("_active", F.lit(1))
+    return feats.join(active, "customer_id", "left").withColumn(
+        "churned", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0))
+
+
+def churn_backtest_auc(spark: SparkSession, source_dir: str, horizon_days: int = CHURN_HORIZON_DAYS,
+                       as_of=DEFAULT_AS_OF) -> float:
+    """Area under the ROC curve of the churn model on a later period it was not trained on.
+
+    Trained on features two horizons before the last order date, evaluated on
+    features one horizon before it, whose outcome is already known.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    lines = checkpointed(_valid_lines(Layers(spark, source_dir, as_of)).select(
+        "sls_cust_id", "sls_order_dt", "sls_ord_num", "sls_sales"))
+    last_day = lines.select(F.max("sls_order_dt")).scalar()
+    train = _churn_examples(lines, F.date_sub(last_day, 2 * horizon_days), horizon_days)
+    test = _churn_examples(lines, F.date_sub(last_day, horizon_days), horizon_days)
+    logged = [f"_log_{c}" for c in FEATURES]
+    model = _classifier("churned", logged).fit(_log_features(train, FEATURES))
+    scored = model.transform(_log_features(test, FEATURES))
+    return BinaryClassificationEvaluator(labelCol="churned").evaluate(scored)
+
+
+def segment_silhouette(spark: SparkSession, source_dir: str, k: int = 5, as_of=DEFAULT_AS_OF) -> float:
+    """Silhouette of the customer segments in their standardised log-RFM feature space."""
+    from pyspark.ml.evaluation import ClusteringEvaluator
+
+    segments = kmeans_customer_segments(spark, source_dir, k, as_of)
+    rfm = ["recency_days", "frequency", "monetary"]
+    staged = _log_features(segments, rfm)
+    scaled = Pipeline(stages=[
+        VectorAssembler(inputCols=[f"_log_{c}" for c in rfm], outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
+    ]).fit(staged).transform(staged)
+    return ClusteringEvaluator(featuresCol="_features", predictionCol="segment").evaluate(
+        scaled.withColumn("segment", F.col("segment").cast("double")))
+
+
 def late_shipment_risk(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Risk that each open order line (no ship date yet) ships after its due date.
 

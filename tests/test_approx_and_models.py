@@ -85,3 +85,11 @@ def test_model_outputs_are_well_formed(spark, sf_small):
     assert churn and all(0.0 <= r.churn_probability <= 1.0 for r in churn)
     forecast = models.forecast_monthly_revenue(spark, sf_small, horizon=3).collect()
     assert forecast and all(r.forecast_revenue >= 0 for r in forecast)
+
+
+def test_churn_model_beats_chance_on_a_later_period(spark, data_root):
+    assert models.churn_backtest_auc(spark, os.path.join(data_root, "sf0.01")) >= 0.65
+
+
+def test_segments_are_separated(spark, data_root):
+    assert models.segment_silhouette(spark, os.path.join(data_root, "sf0.01")) >= 0.3
