@@ -19,7 +19,7 @@ import threading
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,13 +139,13 @@ class Warehouse:
         """Write one table version for ``run_id`` (not yet visible to readers) into a new folder.
 
         Each attempt gets a folder of its own, so an attempt stopped half-way never
-        has to be deleted: it is simply never committed. Rows are counted during the write.
+        has to be deleted: it is simply never committed. Rows are counted from the
+        written files' footers, which needs no pass over the data.
         """
         version = f"{run_id}-{uuid.uuid4().hex[:12]}"
-        obs = Observation(f"{layer}_{name}_{version}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
-            self.version_path(layer, name, version))
-        return Written(layer, name, version, int(obs.get["rows"]))
+        path = self.version_path(layer, name, version)
+        df.write.mode("errorifexists").parquet(path)
+        return Written(layer, name, version, int(self.spark.read.parquet(path).count()))
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The published version of a table."""
