@@ -93,3 +93,11 @@ def test_churn_model_beats_chance_on_a_later_period(spark, data_root):
 
 def test_segments_are_separated(spark, data_root):
     assert models.segment_silhouette(spark, os.path.join(data_root, "sf0.01")) >= 0.3
+
+
+def test_models_run_after_a_warehouse_load_in_the_same_session(spark, sf_small, tmp_path):
+    from brickyard.plans import loads
+
+    loads.bronze_load(spark, sf_small, root=str(tmp_path / "wh"))
+    assert models.customer_churn_scores(spark, sf_small).count() > 0
+    assert models.late_shipment_risk(spark, sf_small).count() >= 0
