@@ -163,8 +163,9 @@ def conform_schema(df: DataFrame, schema, max_text_length: int | None = None) ->
 
 
 def stamp_load_time(df: DataFrame, at, col: str = "dwh_create_date") -> DataFrame:
-    """Add the load timestamp (local time, no zone) to every row."""
-    return df.withColumn(col, F.lit(at).cast("timestamp_ntz"))
+    """Add the load timestamp (local time, no zone) to every row; ``at`` is a datetime or its text."""
+    text = at.isoformat(sep=" ") if hasattr(at, "isoformat") else str(at)
+    return df.withColumn(col, F.lit(text).cast("timestamp_ntz"))
 
 
 # Largest lookup (in rows) that is broadcast to every task; beyond it joins shuffle both sides.

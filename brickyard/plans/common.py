@@ -27,9 +27,14 @@ def as_of_date(as_of) -> dt.date:
     return as_of_timestamp(as_of).date()
 
 
+def ntz_literal(value) -> Column:
+    """A timestamp without zone, built from text so that no time-zone conversion can shift it."""
+    return F.lit(as_of_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def load_time(as_of) -> Column:
     """The load timestamp stamped on silver rows (local time, no zone)."""
-    return F.lit(as_of_timestamp(as_of)).cast("timestamp_ntz")
+    return ntz_literal(as_of)
 
 
 def bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

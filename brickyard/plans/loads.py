@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brickyard.operators.quality import long_text
 from brickyard.plans.checks import report
 from brickyard.plans.common import DEFAULT_AS_OF, as_of_timestamp
 from brickyard.plans.gold import build_star

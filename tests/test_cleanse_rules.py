@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from brickyard.functions import cleanse as C
 from brickyard.functions.tsql import int_divide, sql_len

@@ -1,7 +1,6 @@
 """Physical plans: no row-at-a-time Python, no single-partition exchange of table-sized data,
 filters and column pruning reach the Parquet scans."""
 
-import os
 import re
 
 import pytest

@@ -5,7 +5,6 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from brickyard.plans.silver import sales_rules
 from brickyard.sources.feed import classify_lines, loaded_lines
