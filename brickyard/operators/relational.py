@@ -89,16 +89,17 @@ def not_in(child: DataFrame, key: ColumnOrName, parent: DataFrame, parent_key: C
     """Rows of ``child`` whose key is ``NOT IN`` the parent's keys, with SQL semantics.
 
     One NULL among the parent keys empties the result; a NULL child key is kept
-    only when the parent is empty. Implemented as a shuffled (or adaptively
-    broadcast) anti join guarded by two scalar subqueries, so a large parent never
-    has to fit in memory.
+    only when the parent is empty. Implemented as an anti join guarded by two
+    scalar subqueries; the distinct parent keys are broadcast only when their
+    counted size allows, so a large parent never has to fit in memory.
     """
     pk = fold_key(parent_key) if fold_keys else _col(parent_key)
     ck = fold_key(key) if fold_keys else _col(key)
     keys = parent.select(pk.alias("_pk"))
     is_empty = keys.select(F.count(F.lit(1)) == 0).scalar()
     has_null = keys.select(F.count_if(F.col("_pk").isNull()) > 0).scalar()
-    anti = child.join(keys.filter(F.col("_pk").isNotNull()).distinct(), ck == F.col("_pk"), "left_anti")
+    distinct_keys = broadcast_if_small(keys.filter(F.col("_pk").isNotNull()).distinct())
+    anti = child.join(distinct_keys, ck == F.col("_pk"), "left_anti")
     return anti.filter(is_empty | (~has_null & ck.isNotNull()))
 
 
@@ -110,9 +111,9 @@ def absent_from(child: DataFrame, key: ColumnOrName, parent: DataFrame, parent_k
     """
     pk = fold_key(parent_key) if fold_keys else _col(parent_key)
     ck = fold_key(key) if fold_keys else _col(key)
-    keys = parent.select(pk.alias("_pk")).filter(F.col("_pk").isNotNull())
+    keys = broadcast_if_small(parent.select(pk.alias("_pk")).filter(F.col("_pk").isNotNull()).distinct())
     no_keys = keys.select(F.count(F.lit(1)) == 0).scalar()
-    anti = child.join(keys.distinct(), ck == F.col("_pk"), "left_anti")
+    anti = child.join(keys, ck == F.col("_pk"), "left_anti")
     return anti.filter(ck.isNotNull() | no_keys)
 
 

@@ -303,15 +303,17 @@ def fact_sales_point_in_time(spark: SparkSession, source_dir: str, as_of=DEFAULT
     """Order lines joined to the product version valid on the order date, with unit cost and margin.
 
     An equi-join on the normalised product key plus a validity-range condition:
-    each line meets only the few versions of its own product, and a product on a
-    large share of the lines is split by adaptive skew handling.
+    each line meets only the few versions of its own product. The version table is
+    broadcast when its counted size allows (the lines are then never shuffled);
+    otherwise both sides shuffle and a product on a large share of the lines is
+    split by adaptive skew handling.
     """
     layers = Layers(spark, source_dir, as_of)
     sales = layers.silver("crm_sales_details")
-    versions = layers.silver("crm_prd_info").select(
+    versions = broadcast_if_small(layers.silver("crm_prd_info").select(
         F.col("prd_key").alias("_v_key"), F.col("prd_id").alias("product_id"),
         F.col("prd_cost").alias("unit_cost"), F.col("prd_start_dt").alias("_v_start"),
-        F.col("prd_end_dt").alias("_v_end"))
+        F.col("prd_end_dt").alias("_v_end")))
     cond = ((fold_key(sales["sls_prd_key"]) == fold_key(versions["_v_key"]))
             & (versions["_v_start"] <= sales["sls_order_dt"])
             & (versions["_v_end"].isNull() | (versions["_v_end"] >= sales["sls_order_dt"])))
