@@ -311,3 +311,37 @@ def load_audit(spark: SparkSession, source_dir: str, root: str | None = None, as
     audit = Warehouse(spark, root).audit().filter(F.col("run_id") == run_id)
     return audit.filter(F.col("layer").isin("bronze", "silver")).select(
         "layer", "table_name", "rows_written", "status", "error", "started_at", "ended_at", "seconds")
+
+
+# -- other persisted tables ----------------------------------------------------------------------
+def load_sales_feed(spark: SparkSession, source_dir: str, root: str, run_id: str | None = None,
+                    as_of=DEFAULT_AS_OF) -> dict[str, Written]:
+    """Parse the delivery files once and publish, together, the typed feed lines (bronze), the refused
+    lines with their reason (quarantine) and the per-file audit of read, loaded and rejected lines."""
+    from brickyard.plans.feed import file_summary
+    from brickyard.session import checkpointed
+    from brickyard.sources.extracts import read_feed_lines
+    from brickyard.sources.feed import classify_lines, loaded_lines, rejected_lines
+
+    run_id = run_id or default_run_id(as_of)
+    warehouse = Warehouse(spark, root)
+    classified = checkpointed(classify_lines(read_feed_lines(spark, source_dir)))
+    written = {
+        "sales_feed_lines": warehouse.write(loaded_lines(classified), "bronze", "sales_feed_lines", run_id),
+        "sales_feed_rejects": warehouse.write(rejected_lines(classified), "quarantine", "sales_feed_lines", run_id),
+        "sales_feed_files": warehouse.write(file_summary(classified), "audit", "sales_feed_files", run_id),
+    }
+    warehouse.commit(list(written.values()), run_id)
+    return written
+
+
+def publish_customer_history(spark: SparkSession, source_dir: str, root: str, run_id: str | None = None,
+                             as_of=DEFAULT_AS_OF) -> Written:
+    """Rebuild the type-2 customer history and replace the stored history table."""
+    from brickyard.plans.analytics import customer_history_scd2
+
+    run_id = run_id or default_run_id(as_of)
+    warehouse = Warehouse(spark, root)
+    written = warehouse.write(customer_history_scd2(spark, source_dir, as_of), "gold", "customer_history", run_id)
+    warehouse.commit([written], run_id)
+    return written

@@ -130,3 +130,26 @@ def test_csv_extract_loads_by_position_and_keeps_rejects(spark, tmp_path):
     with pytest.raises(RuntimeError):
         loads.load_bronze_from_csv(spark, {"erp_px_cat_g1v2": str(folder / "erp_px_cat_g1v2.csv")}, wh, "strict",
                                    max_errors=1)
+
+
+def test_feed_load_publishes_lines_rejects_and_file_audit(spark, sf_small, tmp_path):
+    root = str(tmp_path / "wh")
+    written = loads.load_sales_feed(spark, sf_small, root)
+    wh = Warehouse(spark, root)
+    lines = wh.read("bronze", "sales_feed_lines")
+    rejects = wh.read("quarantine", "sales_feed_lines")
+    files = wh.read("audit", "sales_feed_files")
+    assert written["sales_feed_lines"].rows == lines.count()
+    totals = files.agg(F.sum("total_lines"), F.sum("loaded_lines"), F.sum("rejected_lines"), F.count("*")).first()
+    feed_rows = spark.read.parquet(os.path.join(sf_small, "sales_feed_lines.parquet")).count()
+    assert totals[0] == feed_rows
+    assert totals[1] == lines.count() and totals[2] == rejects.count()
+    assert totals[0] == totals[1] + totals[2] + totals[3]
+
+
+def test_customer_history_is_published_with_one_current_row_per_customer(spark, sf_small, tmp_path):
+    root = str(tmp_path / "wh")
+    loads.publish_customer_history(spark, sf_small, root)
+    history = Warehouse(spark, root).read("gold", "customer_history")
+    per_customer = history.groupBy("cst_id").agg(F.sum(F.col("is_current").cast("int")).alias("current"))
+    assert per_customer.filter("current != 1").count() == 0
