@@ -1,8 +1,8 @@
-"""Scalar functions with the semantics of the source warehouse's SQL dialect.
+"""Scalar helpers with Transact-SQL semantics, which the cleansing rules are specified in.
 
-Spark's built-ins differ from that dialect in a few quiet ways: ``length`` counts
-trailing spaces, ``/`` returns a double, ``isnull`` is a predicate. These helpers
-state the dialect's meaning explicitly.
+Spark's built-ins differ from those semantics in a few quiet ways: ``length``
+counts trailing spaces, ``/`` returns a double, ``isnull`` is a predicate. These
+helpers state the intended meaning explicitly.
 """
 
 from __future__ import annotations

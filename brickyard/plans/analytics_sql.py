@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales analytics queries."""
+"""Expected-result SQL (DuckDB dialect) for the sales analytics queries."""
 
 from brickyard.plans.gold_sql import with_gold
 from brickyard.plans.silver_sql import with_silver

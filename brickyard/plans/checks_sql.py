@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks and the quality report."""
+"""Expected-result SQL (DuckDB dialect) for the data-quality checks and the quality report."""
 
 from brickyard.plans.gold_sql import with_gold
 from brickyard.plans.silver_sql import with_silver

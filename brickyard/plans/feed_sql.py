@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the delivery-feed jobs, batch and streaming final states."""
+"""Expected-result SQL (DuckDB dialect) for the delivery-feed jobs, batch and streaming final states."""
 
 _NUMERIC = {3: "BIGINT", 4: "INTEGER", 5: "INTEGER", 6: "INTEGER", 7: "INTEGER", 8: "INTEGER", 9: "INTEGER"}
 _NAMES = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales",

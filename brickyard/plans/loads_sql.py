@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the rows each load job writes."""
+"""Expected-result SQL (DuckDB dialect) for the rows each load job writes."""
 
 from brickyard.plans.gold_sql import gold_ctes
 from brickyard.plans.silver_sql import silver_ctes

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the review profiles, previews and look-ups."""
+"""Expected-result SQL (DuckDB dialect) for the review profiles, previews and look-ups."""
 
 from brickyard.plans.gold_sql import with_gold
 from brickyard.plans.silver_sql import with_silver

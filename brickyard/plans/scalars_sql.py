@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the scalar function families."""
+"""Expected-result SQL (DuckDB dialect) for the scalar function families."""
 
 SCALAR_STRING_SQL = """
 SELECT prd_id, prd_key, trim(prd_nm, ' ') AS name_trimmed, upper(trim(prd_line, ' ')) AS line_code,

@@ -1,4 +1,4 @@
-"""Helpers that compare Spark results with reference SQL run in DuckDB."""
+"""Helpers that compare Spark results with expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every deterministic query against independently written reference SQL, on two data sets:
+"""Every deterministic query against independently written expected-result SQL, on two data sets:
 the smallest scale and a copy with NULLs, repeated rows and repeated keys."""
 
 import os
@@ -79,7 +79,7 @@ CASES = {
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_root, dataset, name):
+def test_query_matches_expected_sql(spark, data_root, dataset, name):
     func, sql = CASES[name]
     data_dir = os.path.join(data_root, dataset)
     assert_same_rows(func(spark, data_dir), data_dir, sql)
