@@ -111,7 +111,7 @@ def define_tables(spark: SparkSession, root: str, run_id: str = "definition") ->
         written = list(pool.map(define, targets))
     warehouse.commit(written, run_id)
     for layer in ("bronze", "silver", "gold"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        warehouse.create_namespace(layer)
     for w in written:
         warehouse.register(w.layer, w.table_name)
     rows = []

@@ -156,10 +156,15 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return self._latest(layer, name) is not None
 
+    def create_namespace(self, db: str) -> None:
+        """Create a catalog namespace stored under this warehouse's root (not the working directory)."""
+        location = _join(self.root, "_catalog", f"{db}.db")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
+
     def register(self, layer: str, name: str, prefix: str = "") -> None:
         """Expose the published version as ``<prefix><layer>.<name>`` in the session catalog."""
         db = f"{prefix}{layer}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        self.create_namespace(db)
         path = self.version_path(layer, name, self._latest(layer, name)[2])
         self.spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
         self.spark.catalog.createTable(f"{db}.{name}", path=path, source="parquet")

@@ -31,6 +31,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
