@@ -124,8 +124,27 @@ def define_tables(spark: SparkSession, root: str, run_id: str = "definition") ->
         rows, "layer string, table_name string, position int, column_name string, data_type string")
 
 
+def check_extract_schemas(spark: SparkSession, source_dir: str) -> None:
+    """Refuse to define tables when a delivered extract's columns or types differ from the declared bronze schema.
+
+    Reads only the files' schema metadata.
+    """
+    from brickyard.sources.extracts import extract_path
+
+    for name in SOURCE_TABLES:
+        delivered = [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(extract_path(source_dir, name))
+                     .schema.fields]
+        declared = [(f.name, f.dataType.simpleString()) for f in BRONZE[name].fields]
+        if delivered != declared:
+            raise ValueError(f"{name}: delivered columns {delivered} differ from the declared {declared}")
+
+
 def warehouse_table_definitions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Define the warehouse (namespaces and empty declared tables) and list every defined column."""
+    """Define the warehouse (namespaces and empty declared tables) and list every defined column.
+
+    The declared bronze schemas are first checked against the delivered extracts in ``source_dir``.
+    """
+    check_extract_schemas(spark, source_dir)
     return define_tables(spark, _fresh_root(spark, root))
 
 

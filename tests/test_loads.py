@@ -100,8 +100,8 @@ def test_over_long_text_is_quarantined(spark, sf_small, tmp_path):
     assert q.filter(F.col("reason").contains("longer than 50")).count() == q.count()
 
 
-def test_table_definitions(spark, tmp_path):
-    out = loads.warehouse_table_definitions(spark, "unused", root=str(tmp_path / "wh"))
+def test_table_definitions(spark, sf_small, tmp_path):
+    out = loads.warehouse_table_definitions(spark, sf_small, root=str(tmp_path / "wh"))
     rows = {(r.layer, r.table_name, r.position): (r.column_name, r.data_type) for r in out.collect()}
     assert rows[("silver", "crm_prd_info", 2)] == ("cat_id", "string")
     assert rows[("silver", "crm_cust_info", 8)] == ("dwh_create_date", "timestamp_ntz")
