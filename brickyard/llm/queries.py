@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm import byte_pairs, language_models, token_records
+from brickyard.llm import boilerplate, byte_pairs, language_models, mixing, token_records, toxicity
 from brickyard.llm.common import learning_rows, read_table, tokenizer_file
 from brickyard.session import scratch_path
 
@@ -30,3 +30,24 @@ def write_token_records(spark: SparkSession, folder: str) -> DataFrame:
     token_records.write_records(read_table(spark, folder, "documents"), target, tokenizer_file("word_bpe_49k.json"), end_id=1)
     read = token_records.read_records(spark, target)
     return read.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity with a model learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels")
+    model = toxicity.learn_toxicity(docs, labels.filter(learning_rows()))
+    found = toxicity.score_toxicity(docs, model)
+    return found.select("doc_id", (~learning_rows()).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every web page without the lines that its site repeats."""
+    pages = read_table(spark, folder, "pages")
+    return boilerplate.drop_boilerplate(pages, boilerplate.site_of(F.col("url")), boilerplate.visible_lines(F.col("html")), ["page_id", "url"])
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs the sources 3, 1, 2 in turn and holds 150% of all words."""
+    mixed = mixing.mix_sources(read_table(spark, folder, "documents"), [3, 1, 2], 1.5)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
