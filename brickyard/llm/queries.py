@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm import boilerplate, byte_pairs, language_models, mixing, token_records, toxicity
+from brickyard.llm import boilerplate, byte_pairs, language_models, mixing, overlap_join, token_records, toxicity
 from brickyard.llm.common import learning_rows, read_table, tokenizer_file
 from brickyard.session import scratch_path
 
@@ -51,3 +51,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that weighs the sources 3, 1, 2 in turn and holds 150% of all words."""
     mixed = mixing.mix_sources(read_table(spark, folder, "documents"), [3, 1, 2], 1.5)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are alike to 85% or more."""
+    return overlap_join.link_documents(read_table(spark, folder, "documents"), percent=85, size=4)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,11 +41,11 @@ FRAME = 16  # bytes of a record besides its payload
 NULL_ID = -(1 << 63)
 
 #: Encoded words remembered per Python worker; the memory starts afresh beyond it.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never span white space, word by word.
+    """Encodes texts with a tokenizer that ignores case and whose tokens span neither white space nor letters and marks.
 
     Most words of a corpus repeat, so each is given to the tokenizer once. Texts are
     split at spaces and line feeds only; other white space stays inside a word and is
@@ -55,16 +56,27 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the tasks already use all cores
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.dtype = Tokenizer.from_str(definition), dtype
+        self.tokenizer, self.typecode = Tokenizer.from_str(definition), np.dtype(dtype).char
         self._known: dict[str, bytes] = {}
 
+    @staticmethod
+    def _parts(word: str) -> tuple[str, ...]:
+        """A word of ASCII letters in lower case apart from the mark after it: both occur in many words."""
+        if word.isascii() and word[:-1].isalpha():
+            word = word.lower()
+            return (word,) if word.isalpha() else (word[:-1], word[-1])
+        return (word,)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        new = list(set().union(*split) - self._known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self._known[word] = np.array(found.ids, self.dtype).tobytes()
+        new = {word: self._parts(word) for word in set().union(*split) - self._known.keys()}
+        parts = list(set().union(*new.values()))
+        ids = {part: array(self.typecode, found.ids).tobytes() for part, found in
+               zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True)}
+        for word, own in new.items():
+            self._known[word] = b"".join(map(ids.__getitem__, own))
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 
