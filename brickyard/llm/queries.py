@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm import boilerplate, byte_pairs, language_models, mixing, overlap_join, token_records, toxicity
+from brickyard.llm import (
+    bit_codes,
+    boilerplate,
+    byte_pairs,
+    language_models,
+    mixing,
+    overlap_join,
+    token_records,
+    toxicity,
+)
 from brickyard.llm.common import learning_rows, read_table, tokenizer_file
 from brickyard.session import scratch_path
 
@@ -56,3 +65,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are alike to 85% or more."""
     return overlap_join.link_documents(read_table(spark, folder, "documents"), percent=85, size=4)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors for every vector whose id is divisible by 50."""
+    index = bit_codes.build_index(read_table(spark, folder, "embeddings"))
+    return bit_codes.search(index, index.filter("vec_id % 50 = 0"), 5)
