@@ -4,10 +4,11 @@ Two documents link if their sets of shingles are alike enough. Links lead to gro
 which are what the join returns, so copies are never expanded into pairs.
 
 1. Documents with equal sets form a class; classes are compared from here on.
-2. Linked sets share at least one of their first shingles in any common order (prefix
-   filter). The order starts with rare shingles, so a passage that many documents quote
-   brings only those together that hold little else. Classes that share such
-   shingles, directly or through others, form a block. Most documents are in none.
+2. Each set is dealt into more segments than the number of shingles in which linked sets of
+   its size can differ, so linked sets have at least one segment in common. Documents that
+   merely quote the same passage rarely do: their own shingles are spread over all
+   segments. Classes that share a segment, directly or through others, form a block. Most
+   documents are in none.
 3. Within a block, an inverted index answers T-occurrence searches: which sets hold at
    least T of a set's shingles? The short lists are merged; the sets that could still
    reach T are then looked up in the long lists by binary search (DivideSkip).
@@ -29,15 +30,18 @@ from brickyard.llm.components import connected_components
 from brickyard.operators.relational import broadcast_if_small
 from brickyard.session import ship_package
 
-#: Documents from which common shingles are learned. They only set the order of comparison, never the result.
-ORDER_SAMPLE = 10_000
+#: Sizes are classed by powers of this; all sets of a class, and those just below it, use the same number of segments.
+CLASS_WIDTH = 1.5
 
-#: A shingle in this many documents of that sample counts as common.
-COMMON = 3
+#: From this many segments on, those with a single shingle aren't compared: linked sets then share larger ones, too. (With
+#: the most differences allowed, over a third of the segments stay equal; that none of them has two shingles
+#: is less likely than that two shingles have the same hash.)
+MANY_SEGMENTS = 20
 
 #: Shingles that one search task holds at most, about; larger blocks are cut into shards that are compared in pairs.
-TASK_SHINGLES = 6_000_000
+TASK_SHINGLES = 2_000_000
 
+_BOUNDS = CLASS_WIDTH ** np.arange(100)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -85,41 +89,44 @@ def search_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def _search(own: np.ndarray, x: int, sizes: np.ndarray, percent: int, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray,
             owner: np.ndarray, group: np.ndarray) -> np.ndarray:
     """Sets of other groups that link with set ``x``."""
-    needed = -(-percent * (sizes + len(own)) // (100 + percent))  # shared shingles, by size of the other set
     least = -(-percent * len(own) // 100)
     at = np.searchsorted(keys, own)
     lengths = ends[at] - starts[at]
     at = at[np.argsort(lengths, kind="stable")]
     n_long = min(least - 1, int(least / (0.01 * np.log2(lengths.max() + 1) + 1)))
     short, long = at[:len(at) - n_long], at[len(at) - n_long:]
-    shared = np.bincount(np.concatenate([owner[starts[i]:ends[i]] for i in short]), minlength=len(sizes))
-    found = np.flatnonzero((shared >= needed - n_long) & (shared > 0) & (group != group[x]) & (needed <= np.minimum(sizes, len(own))))
-    shared = shared[found]
+    found, shared = np.unique(np.concatenate([owner[starts[i]:ends[i]] for i in short]), return_counts=True)
+    needed = -(-percent * (sizes[found] + len(own)) // (100 + percent))  # shared shingles, by size of the other set
+    open_ = (shared >= needed - n_long) & (group[found] != group[x]) & (needed <= np.minimum(sizes[found], len(own)))
+    found, shared, needed = found[open_], shared[open_], needed[open_]
     for left, i in zip(range(n_long, 0, -1), long, strict=True):
-        open_ = shared + left >= needed[found]
-        found, shared = found[open_], shared[open_]
+        open_ = shared + left >= needed
+        found, shared, needed = found[open_], shared[open_], needed[open_]
         if not len(found):
             break
         members = owner[starts[i]:ends[i]]
         place = np.minimum(np.searchsorted(members, found), len(members) - 1)
         shared = shared + (members[place] == found)
-    return found[shared >= needed[found]]
+    return found[shared >= needed]
 
 
-def _common_shingles(rows: DataFrame, size: int) -> np.ndarray:
-    """Shingles of several documents of a sample of bounded size, sorted."""
-    share = min(1.0, ORDER_SAMPLE / max(rows.count(), 1))
-    sample = rows.filter(F.xxhash64("text", F.lit(size)) / F.lit(2.0 ** 64) + 0.5 <= share).select("text")
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = sorted({x.as_py() for x in batch.column(0)})
-            hashes, n = np.unique(np.concatenate([shingle_set(x, size) for x in texts] or [np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["shingle", "n"])
-
-    counts = sample.mapInArrow(collect, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    found = counts.filter(F.col("n") >= COMMON).select("shingle").toPandas()["shingle"]
-    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+def segments(own: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of a set's segments, for its own size class and for the next if larger sets there can link with it."""
+    if not len(own):
+        return np.zeros(0, np.int64)
+    size_class = int(np.searchsorted(_BOUNDS, len(own), "right"))
+    found = []
+    for k in (size_class, size_class + 1):
+        if k > size_class and 100 * len(own) < percent * _BOUNDS[size_class]:
+            break
+        n = int(2 * _BOUNDS[k] * (100 - percent) / (100 + percent)) + 1
+        segment = (own >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)
+        starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
+        hashes = np.add.reduceat((own ^ own >> np.uint64(31)) * _FACTOR, starts)
+        hashes = (hashes ^ (segment[starts] << np.uint64(8) | np.uint64(k))) * _FACTOR
+        hashes ^= hashes >> np.uint64(29)
+        found.append(hashes[np.diff(np.r_[starts, len(own)]) > 1] if n >= MANY_SEGMENTS else hashes)
+    return np.concatenate(found).view(np.int64)
 
 
 def link_documents(docs: DataFrame, percent: int = 80, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,32 +139,23 @@ def link_documents(docs: DataFrame, percent: int = 80, size: int = 5, id_col: st
     spark = docs.sparkSession
     ship_package(spark)
     rows = id_and_text(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
-    common = spark.sparkContext.broadcast(_common_shingles(rows, size))  # bounded by the sample
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rare_first = common.value
         for batch in batches:
-            counts, keys, firsts = [], [], []
-            for text in batch.column("text"):
-                own = shingle_set(text.as_py(), size)
-                if len(own) and len(rare_first):
-                    seen = rare_first[np.minimum(np.searchsorted(rare_first, own), len(rare_first) - 1)] == own
-                    ordered = np.concatenate([own[~seen], own[seen]])
-                else:
-                    ordered = own
-                counts.append(len(own))
-                keys.append(xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63))
-                firsts.append(ordered[:len(own) + percent * -len(own) // 100 + 1 if len(own) else 0].view(np.int64))
+            found = [shingle_set(text.as_py(), size) for text in batch.column("text")]
+            counts = [len(x) for x in found]
+            keys = [xxhash.xxh3_64_intdigest(x.tobytes()) - (1 << 63) for x in found]
+            parts = [segments(x, percent) for x in found]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.int64()),
-                                              pa.array(firsts, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "key", "firsts"])
+                                              pa.array(parts, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "key", "segments"])
 
-    sets = staged(rows.mapInArrow(describe, "doc_id long, n_shingles long, key long, firsts array<long>"), "shingle-sets")
+    sets = staged(rows.mapInArrow(describe, "doc_id long, n_shingles long, key long, segments array<long>"), "shingle-sets")
     with_words = sets.filter("n_shingles > 0")
     classes = with_words.groupBy("key").agg(F.min("doc_id").alias("first_id"))
-    firsts = with_words.select("key", F.explode("firsts").alias("shingle"))
-    hubs = firsts.groupBy("shingle").agg(F.min("key").alias("least"), F.max("key").alias("most")).filter("least < most")
-    hubs = staged(hubs.select("shingle", "least"), "shared-shingles")
-    blocks = connected_components(firsts.join(broadcast_if_small(hubs), "shingle").select(F.col("key").alias("a"), F.col("least").alias("b")))
+    parts = with_words.select("key", F.explode("segments").alias("segment"))
+    shared = parts.groupBy("segment").agg(F.min("key").alias("least"), F.max("key").alias("most")).filter("least < most")
+    shared = staged(shared.select("segment", "least"), "shared-segments")
+    blocks = connected_components(parts.join(broadcast_if_small(shared), "segment").select(F.col("key").alias("a"), F.col("least").alias("b")))
 
     members = staged(with_words.join(broadcast_if_small(blocks.withColumnRenamed("node", "key")), "key").groupBy("key", "component").agg(
         F.min_by(F.struct("doc_id", "n_shingles"), F.struct("doc_id")).alias("one")).select("key", "component", "one.*"), "block-members")
@@ -172,7 +170,7 @@ def link_documents(docs: DataFrame, percent: int = 80, size: int = 5, id_col: st
     # Classes without links but several members are named by their own first document.
     several = with_words.groupBy("key").agg(F.min("doc_id").alias("own_id"), F.count("key").alias("n")).filter("n > 1").select("key", "own_id")
     names = several.join(named, "key", "full").select("key", F.coalesce("component_id", "own_id").alias("component_id"))
-    found = sets.drop("firsts").join(broadcast_if_small(staged(names, "group-names")), "key", "left")
+    found = sets.drop("segments").join(broadcast_if_small(staged(names, "group-names")), "key", "left")
     return found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(
         F.col("doc_id")).alias("component_id"))
 
