@@ -124,8 +124,8 @@ class LanguageModels:
                 _, first, n = np.unique(_hash(rows[:, 1:]), return_index=True, return_counts=True)
                 rows, n = rows[first][:, 1:], n.astype(float)
             unseen[i] = 1 / (1 + len(grams[0][i][0]))
-        merge = lambda tables, missing: [_merged(t, len(languages), missing) for t in tables]
-        return cls(languages, order, unseen, merge(grams, 0.0), merge(contexts, 1.0))
+        size = len(languages)
+        return cls(languages, order, unseen, [_merged(t, size, 0.0) for t in grams], [_merged(t, size, 1.0) for t in contexts])
 
     def bits(self, sequences: np.ndarray) -> np.ndarray:
         """Bits that each language's model needs for the last letter of each sequence."""

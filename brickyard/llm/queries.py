@@ -12,6 +12,7 @@ from brickyard.llm import (
     language_models,
     mixing,
     overlap_join,
+    repeats,
     token_records,
     toxicity,
 )
@@ -71,3 +72,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors for every vector whose id is divisible by 50."""
     index = bit_codes.build_index(read_table(spark, folder, "embeddings"))
     return bit_codes.search(index, index.filter("vec_id % 50 = 0"), 5)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur elsewhere."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"), 400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
