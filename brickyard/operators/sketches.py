@@ -66,12 +66,13 @@ def frequent_items(df: DataFrame, item: Column, min_share: float, name: str = "i
         name, count_name, (F.col(count_name) / total).alias("share"))
 
 
-def stratified_sample(df: DataFrame, stratum: Column, fraction: float, seed: int,
+def stratified_sample(df: DataFrame, stratum: Column, fraction: float, seed: int, row_key: Sequence[Column],
                       fractions: Mapping[object, float] | None = None) -> DataFrame:
     """Keep each row independently with its stratum's probability (``fraction`` by default).
 
-    Draws come from Spark's seeded per-partition generator, so the same seed over
-    the same input files gives the same rows. NULL strata use ``fraction``.
+    Draws are hashes of ``seed`` and ``row_key``, columns that name a row (such as its file and its
+    place there), so the same seed and input give the same rows however the files
+    are split into tasks. NULL strata use ``fraction``.
     """
     p = F.lit(float(fraction))
     if fractions:
@@ -80,4 +81,4 @@ def stratified_sample(df: DataFrame, stratum: Column, fraction: float, seed: int
             cond = stratum == F.lit(key)
             expr = F.when(cond, F.lit(float(frac))) if expr is None else expr.when(cond, F.lit(float(frac)))
         p = expr.otherwise(p)
-    return df.filter(F.rand(seed) < p)
+    return df.filter(F.xxhash64(F.lit(seed), *row_key) / F.lit(2.0 ** 64) + 0.5 < p)

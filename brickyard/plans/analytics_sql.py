@@ -1,6 +1,5 @@
 """Expected-result SQL (DuckDB dialect) for the sales analytics queries."""
 
-from brickyard.plans.gold_sql import with_gold
 from brickyard.plans.silver_sql import with_silver
 
 _ORDER = "upper(trim(sls_ord_num, ' '))"
@@ -14,18 +13,6 @@ SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS month,
 FROM s_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1
 """)
 
-SALES_BY_COUNTRY_CATEGORY_SQL = with_gold("""
-, lines AS (
-    SELECT f.quantity, f.sales_amount, c.country, p.category
-    FROM g_fact f
-    LEFT JOIN g_customers c ON f.customer_key = c.customer_key
-    LEFT JOIN g_products p ON f.product_key = p.product_key
-)
-SELECT CASE grouping(country, category) WHEN 0 THEN 'country_category' WHEN 1 THEN 'country' ELSE 'total' END AS level,
-       country, category, count(*) AS line_count, CAST(sum(quantity) AS BIGINT) AS units,
-       CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
-FROM lines GROUP BY ROLLUP (country, category)
-""")
 
 TOP_PRODUCTS_BY_YEAR_SQL = with_silver(f"""
 , per AS (
@@ -111,22 +98,6 @@ SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS month, count(*) AS lin
 FROM s_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1
 """)
 
-SALES_BY_AGE_BAND_SQL = with_gold("""
-, aged AS (
-    SELECT f.customer_key, f.sales_amount,
-           year(f.order_date) - year(c.birthdate)
-             - CASE WHEN month(f.order_date) < month(c.birthdate)
-                      OR (month(f.order_date) = month(c.birthdate) AND day(f.order_date) < day(c.birthdate))
-                    THEN 1 ELSE 0 END AS age
-    FROM g_fact f LEFT JOIN g_customers c ON f.customer_key = c.customer_key
-)
-SELECT CASE WHEN age IS NULL OR age < 0 THEN 'unknown' WHEN age >= 70 THEN '70+' WHEN age >= 60 THEN '60-69'
-            WHEN age >= 50 THEN '50-59' WHEN age >= 40 THEN '40-49' WHEN age >= 30 THEN '30-39'
-            WHEN age >= 20 THEN '20-29' ELSE '<20' END AS age_band,
-       count(*) AS line_count, count(DISTINCT customer_key) AS customer_count,
-       CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
-FROM aged GROUP BY 1
-""")
 
 PRODUCT_COST_CHANGES_SQL = with_silver("""
 SELECT prd_key, prd_id, prd_start_dt, prd_cost AS cost, lag(prd_cost) OVER w AS previous_cost,

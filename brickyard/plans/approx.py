@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickyard.functions.cleanse import parse_int_date
 from brickyard.operators.sketches import (
     approx_distinct_by_group,
     approx_quantiles_by_group,
@@ -47,5 +48,9 @@ def heavy_hitter_products(spark: SparkSession, source_dir: str, min_share: float
 def sample_sales_by_year(spark: SparkSession, source_dir: str, fraction: float = DEFAULT_SAMPLE_FRACTION,
                          seed: int = DEFAULT_SAMPLE_SEED, as_of=DEFAULT_AS_OF) -> DataFrame:
     """A reproducible random sample of cleansed order lines, each order year sampled at ``fraction``."""
-    sales = Layers(spark, source_dir, as_of).silver("crm_sales_details").drop("dwh_create_date")
-    return stratified_sample(sales, F.year("sls_order_dt"), fraction, seed)
+    raw = Layers(spark, source_dir, as_of).bronze("crm_sales_details")
+    # Cleansing works row by row, so the raw rows can be sampled, which know their place in the files.
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    sampled = stratified_sample(raw, F.year(parse_int_date("sls_order_dt")), fraction, seed, place)
+    sales = Layers(spark, source_dir, as_of, bronze_tables={"crm_sales_details": sampled}).silver("crm_sales_details")
+    return sales.drop("dwh_create_date")

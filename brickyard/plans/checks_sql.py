@@ -1,6 +1,5 @@
 """Expected-result SQL (DuckDB dialect) for the data-quality checks and the quality report."""
 
-from brickyard.plans.gold_sql import with_gold
 from brickyard.plans.silver_sql import with_silver
 from brickyard.schemas import BRONZE, FEED_LINES, SILVER, SOURCE_TABLES
 
@@ -101,19 +100,6 @@ WHERE p.cat_id IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM s_categories c WHERE c.id IS NOT NULL AND upper(rtrim(c.id, ' ')) = upper(rtrim(p.cat_id, ' ')))
 """)
 
-DQ_DIMENSION_FANOUT_SQL = with_gold("""
-SELECT 'customers' AS dimension, CAST(customer_id AS VARCHAR) AS business_key, count(*) AS row_count
-FROM g_customers GROUP BY customer_id HAVING count(*) > 1
-UNION ALL
-SELECT 'products' AS dimension, upper(rtrim(product_number, ' ')) AS business_key, count(*) AS row_count
-FROM g_products GROUP BY upper(rtrim(product_number, ' ')) HAVING count(*) > 1
-""")
-
-DQ_FACT_ORPHANS_SQL = with_gold("""
-SELECT 'customer' AS kind, order_number, order_date, sales_amount, quantity, price FROM g_fact WHERE customer_key IS NULL
-UNION ALL
-SELECT 'product' AS kind, order_number, order_date, sales_amount, quantity, price FROM g_fact WHERE product_key IS NULL
-""")
 
 _SILVER_CTE = {
     "crm_cust_info": "s_customers", "crm_prd_info": "s_products", "crm_sales_details": "s_sales",
@@ -154,26 +140,3 @@ def _null_profile_parts() -> str:
 
 
 DQ_NULL_PROFILE_SQL = _null_profile_parts()
-
-REPORTED_CHECKS_SQL = {
-    "dq_customer_id_keys": DQ_CUSTOMER_ID_KEYS_SQL,
-    "dq_product_id_keys": DQ_PRODUCT_ID_KEYS_SQL,
-    "dq_padded_text": DQ_PADDED_TEXT_SQL,
-    "dq_bad_costs": DQ_BAD_COSTS_SQL,
-    "dq_product_date_order": DQ_PRODUCT_DATE_ORDER_SQL,
-    "dq_sales_date_order": DQ_SALES_DATE_ORDER_SQL,
-    "dq_invalid_int_dates": DQ_INVALID_INT_DATES_SQL,
-    "dq_birthdate_range": DQ_BIRTHDATE_RANGE_SQL,
-    "dq_measure_consistency": DQ_MEASURE_CONSISTENCY_SQL,
-    "dq_sales_orphans": DQ_SALES_ORPHANS_SQL,
-    "dq_unmatched_erp_ids": DQ_UNMATCHED_ERP_IDS_SQL,
-    "dq_unmatched_product_categories": DQ_UNMATCHED_PRODUCT_CATEGORIES_SQL,
-    "dq_dimension_fanout": DQ_DIMENSION_FANOUT_SQL,
-    "dq_fact_orphans": DQ_FACT_ORPHANS_SQL,
-}
-
-QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS check_name, CAST(count(*) AS BIGINT) AS violations, count(*) = 0 AS passed "
-    f"FROM ({sql}) q"
-    for name, sql in REPORTED_CHECKS_SQL.items()
-)

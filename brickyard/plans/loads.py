@@ -7,7 +7,7 @@ independent Spark jobs and run concurrently. A table that fails is audited with
 its error, the other tables of the layer are still published, and the layer then
 raises.
 
-A run is identified by ``run_id`` (by default derived from ``as_of``). Restarting a
+Every call is a run of its own unless the caller names one with ``run_id``. Restarting a
 stopped run with the same ``run_id`` resumes it: tables the run already published
 are kept, the rest are rewritten, so the result equals one uninterrupted run.
 """
@@ -15,6 +15,7 @@ are kept, the rest are rewritten, so the result equals one uninterrupted run.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 
 from brickyard.plans.checks import report
 from brickyard.plans.common import DEFAULT_AS_OF, as_of_timestamp
-from brickyard.plans.gold import build_star
+from brickyard.plans.gold import build_dim_customers, build_dim_products, build_fact_sales
 from brickyard.plans.layers import Layers
 from brickyard.plans.silver import BUILDERS
 from brickyard.schemas import BRONZE, GOLD, MAX_TEXT_LENGTH, SILVER, SOURCE_TABLES
@@ -35,8 +36,9 @@ from brickyard.sources.warehouse import Warehouse, Written
 LAYER_ROWS_SCHEMA = "table_name string, rows bigint"
 
 
-def default_run_id(as_of) -> str:
-    return as_of_timestamp(as_of).strftime("%Y%m%dT%H%M%S")
+def new_run_id(as_of) -> str:
+    """A new name for each run, so that every load reads its sources again."""
+    return f"{as_of_timestamp(as_of):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 def _fresh_root(spark: SparkSession, root: str | None) -> str:
@@ -62,11 +64,12 @@ def _run_tables(warehouse: Warehouse, layer: str, run_id: str,
             if done is None:
                 done = warehouse.write(jobs[name](), layer, name, run_id)
                 warehouse.commit([done], run_id)
+            warehouse.register(layer, name)
             end = dt.datetime.now()
             return name, done, (run_id, layer, name, done.rows, "ok", None, start, end, _seconds(start, end))
         except Exception as err:  # audited, then re-raised for the layer
             end = dt.datetime.now()
-            return name, err, (run_id, layer, name, None, "failed", str(err)[:2000], start, end, _seconds(start, end))
+            return name, err, (run_id, layer, name, None, "failed", str(err), start, end, _seconds(start, end))
 
     names = list(jobs)
     if parallel and len(names) > 1:
@@ -82,7 +85,7 @@ def _run_tables(warehouse: Warehouse, layer: str, run_id: str,
             errors[name] = str(outcome)
     layer_end = dt.datetime.now()
     status = "failed" if errors else "ok"
-    error = "; ".join(f"{n}: {e[:500]}" for n, e in errors.items()) or None
+    error = "; ".join(f"{n}: {e}" for n, e in errors.items()) or None
     total = sum(w.rows for w in results.values())
     audit.append((run_id, layer, None, total, status, error, layer_start, layer_end,
                   _seconds(layer_start, layer_end)))
@@ -125,7 +128,7 @@ def define_tables(spark: SparkSession, root: str, run_id: str = "definition") ->
 
 
 def check_extract_schemas(spark: SparkSession, source_dir: str) -> None:
-    """Refuse to define tables when a delivered extract's columns or types differ from the declared bronze schema.
+    """Raise an error when a delivered extract's columns or types differ from the declared bronze schema.
 
     Reads only the files' schema metadata.
     """
@@ -150,22 +153,22 @@ def warehouse_table_definitions(spark: SparkSession, source_dir: str, root: str
 
 # -- bronze --------------------------------------------------------------------------------------
 def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse, run_id: str) -> dict[str, Written]:
-    """Copy the six raw extracts into bronze, typed and otherwise untouched."""
+    """Copy the six raw extracts into bronze, typed and otherwise untouched.
+
+    An extract whose columns differ from the declared ones is refused before anything is written.
+    """
+    check_extract_schemas(spark, source_dir)
     jobs = {name: (lambda n=name: read_extract(spark, source_dir, n)) for name in SOURCE_TABLES}
     return _run_tables(warehouse, "bronze", run_id, jobs)
 
 
-# Rejected rows tolerated per delimited extract before its load fails.
-MAX_REJECTED_ROWS = 10
-
-
 def load_bronze_from_csv(spark: SparkSession, csv_paths: dict[str, str], warehouse: Warehouse, run_id: str,
-                         max_errors: int = MAX_REJECTED_ROWS) -> dict[str, Written]:
+                         max_errors: int | None = None) -> dict[str, Written]:
     """Load delimited extracts into bronze, binding columns by position to the declared schemas.
 
     Rows that are too short, too long or hold a value that does not convert are
-    kept with their raw text in the ``bronze_rejects`` layer; more than
-    ``max_errors`` of them fail that table's load.
+    kept with their raw text in the ``bronze_rejects`` layer. They never stop the load,
+    unless ``max_errors`` sets a number that a table may have.
     """
     from brickyard.sources.extracts import CORRUPT_COLUMN, drop_corrupt, read_delimited
 
@@ -175,7 +178,7 @@ def load_bronze_from_csv(spark: SparkSession, csv_paths: dict[str, str], warehou
         rejects = staged.filter(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("raw_line"))
         written = warehouse.write(rejects, "bronze_rejects", name, run_id)
         warehouse.commit([written], run_id)
-        if written.rows > max_errors:
+        if max_errors is not None and written.rows > max_errors:
             raise ValueError(f"{name}: {written.rows} rejected rows, more than the {max_errors} allowed")
         return drop_corrupt(staged)
 
@@ -184,11 +187,11 @@ def load_bronze_from_csv(spark: SparkSession, csv_paths: dict[str, str], warehou
 
 
 def bronze_load_from_csv(spark: SparkSession, csv_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF,
-                         run_id: str | None = None, max_errors: int = MAX_REJECTED_ROWS) -> DataFrame:
+                         run_id: str | None = None, max_errors: int | None = None) -> DataFrame:
     """Load ``<csv_dir>/<table>.csv`` extracts into bronze tables; rows written per table."""
     warehouse = Warehouse(spark, _fresh_root(spark, root))
     paths = {name: f"{csv_dir.rstrip('/')}/{name}.csv" for name in SOURCE_TABLES}
-    return _rows_frame(spark, load_bronze_from_csv(spark, paths, warehouse, run_id or default_run_id(as_of),
+    return _rows_frame(spark, load_bronze_from_csv(spark, paths, warehouse, run_id or new_run_id(as_of),
                                                    max_errors))
 
 
@@ -196,42 +199,34 @@ def bronze_load(spark: SparkSession, source_dir: str, root: str | None = None, a
                 run_id: str | None = None) -> DataFrame:
     """Load the six raw extracts into bronze tables by full refresh; rows written per table."""
     warehouse = Warehouse(spark, _fresh_root(spark, root))
-    return _rows_frame(spark, load_bronze(spark, source_dir, warehouse, run_id or default_run_id(as_of)))
+    return _rows_frame(spark, load_bronze(spark, source_dir, warehouse, run_id or new_run_id(as_of)))
 
 
 # -- silver --------------------------------------------------------------------------------------
-def split_over_long(df: DataFrame, name: str, max_length: int = MAX_TEXT_LENGTH) -> tuple[DataFrame, DataFrame]:
-    """Rows whose text fits the typed columns, and the refused rows with the reason."""
-    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    too_long = None
-    for c in text_cols:
-        test = F.coalesce(F.char_length(c) > max_length, F.lit(False))
-        too_long = test if too_long is None else too_long | test
-    if too_long is None:
-        return df, df.limit(0).withColumn("reason", F.lit(None).cast("string"))
+def over_long_rows(df: DataFrame, max_length: int = MAX_TEXT_LENGTH) -> DataFrame:
+    """Rows with a text longer than the typed columns of other systems hold, with the ``reason``."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     reason = F.concat_ws(", ", *[F.when(F.char_length(c) > max_length, F.lit(f"{c} longer than {max_length}"))
-                                 for c in text_cols])
-    return df.filter(~too_long), df.filter(too_long).withColumn("reason", reason)
+                                 for c in texts])
+    return df.withColumn("reason", reason).filter(F.col("reason") != "")
 
 
-def load_silver(spark: SparkSession, warehouse: Warehouse, run_id: str, as_of,
-                staged: dict[str, DataFrame] | None = None) -> dict[str, Written]:
-    """Cleanse each bronze table into silver; rows with over-long text go to the quarantine layer.
+def load_silver(spark: SparkSession, warehouse: Warehouse, run_id: str, as_of) -> dict[str, Written]:
+    """Cleanse each bronze table into silver; rows with over-long text are also copied to the quarantine layer.
 
-    The complete cleansed tables are checkpointed once; when ``staged`` is given it
-    receives them, so later steps of the run (the quality report) reuse them.
+    Silver keeps every row. The copies are taken from the written table, so each table is built once.
     """
-    def job(name: str) -> DataFrame:
-        built = BUILDERS[name](warehouse.read("bronze", name), as_of).checkpoint(eager=True)
-        if staged is not None:
-            staged[name] = built
-        accepted, refused = split_over_long(built, name)
-        q = warehouse.write(refused, "quarantine", name, run_id)
-        warehouse.commit([q], run_id)
-        return accepted
+    jobs = {name: (lambda n=name: BUILDERS[n](warehouse.read("bronze", n), as_of)) for name in SOURCE_TABLES}
+    written = _run_tables(warehouse, "silver", run_id, jobs)
+
+    def quarantine(name: str) -> None:
+        if warehouse.committed("quarantine", name, run_id) is None:
+            copies = warehouse.write(over_long_rows(warehouse.read("silver", name)), "quarantine", name, run_id)
+            warehouse.commit([copies], run_id)
 
-    jobs = {name: (lambda n=name: job(n)) for name in SOURCE_TABLES}
-    return _run_tables(warehouse, "silver", run_id, jobs)
+    with ThreadPoolExecutor(max_workers=len(SOURCE_TABLES)) as pool:
+        list(pool.map(quarantine, SOURCE_TABLES))
+    return written
 
 
 def silver_load(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF,
@@ -241,7 +236,7 @@ def silver_load(spark: SparkSession, source_dir: str, root: str | None = None, a
     Without a ``root`` holding bronze tables, a fresh warehouse is created and bronze
     is loaded from ``source_dir`` first.
     """
-    run_id = run_id or default_run_id(as_of)
+    run_id = run_id or new_run_id(as_of)
     warehouse = Warehouse(spark, _fresh_root(spark, root))
     if not all(warehouse.exists("bronze", n) for n in SOURCE_TABLES):
         load_bronze(spark, source_dir, warehouse, run_id)
@@ -255,16 +250,19 @@ def publish_gold(spark: SparkSession, warehouse: Warehouse, run_id: str) -> dict
     if all(done.values()):
         return done
     silver = {name: warehouse.read("silver", name) for name in SOURCE_TABLES}
-    star = build_star(silver)
     start = dt.datetime.now()
+    customers = build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    products = build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
     written = {
-        "dim_customers": warehouse.write(star.dim_customers, "gold", "dim_customers", run_id),
-        "dim_products": warehouse.write(star.dim_products, "gold", "dim_products", run_id),
+        "dim_customers": warehouse.write(customers, "gold", "dim_customers", run_id),
+        "dim_products": warehouse.write(products, "gold", "dim_products", run_id),
     }
     # The fact is built from the dimensions as written, so its keys resolve in the published dimensions.
     fact = build_star_fact(spark, warehouse, silver, written)
     written["fact_sales"] = warehouse.write(fact, "gold", "fact_sales", run_id)
     warehouse.commit(list(written.values()), run_id)
+    for name in written:
+        warehouse.register("gold", name)
     end = dt.datetime.now()
     warehouse.append_audit([(run_id, "gold", n, w.rows, "ok", None, start, end, _seconds(start, end))
                             for n, w in written.items()])
@@ -273,8 +271,6 @@ def publish_gold(spark: SparkSession, warehouse: Warehouse, run_id: str) -> dict
 
 def build_star_fact(spark: SparkSession, warehouse: Warehouse, silver: dict[str, DataFrame],
                     dims: dict[str, Written]) -> DataFrame:
-    from brickyard.plans.gold import build_fact_sales
-
     products = spark.read.parquet(warehouse.version_path("gold", "dim_products", dims["dim_products"].version))
     customers = spark.read.parquet(warehouse.version_path("gold", "dim_customers", dims["dim_customers"].version))
     return build_fact_sales(silver["crm_sales_details"], products, customers)
@@ -283,7 +279,7 @@ def build_star_fact(spark: SparkSession, warehouse: Warehouse, silver: dict[str,
 def gold_publish(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF,
                  run_id: str | None = None) -> DataFrame:
     """Build and publish the customer and product dimensions and the sales fact together."""
-    run_id = run_id or default_run_id(as_of)
+    run_id = run_id or new_run_id(as_of)
     warehouse = Warehouse(spark, _fresh_root(spark, root))
     if not all(warehouse.exists("silver", n) for n in SOURCE_TABLES):
         if not all(warehouse.exists("bronze", n) for n in SOURCE_TABLES):
@@ -296,17 +292,15 @@ def gold_publish(spark: SparkSession, source_dir: str, root: str | None = None,
 def refresh(spark: SparkSession, source_dir: str, root: str, as_of=DEFAULT_AS_OF,
             run_id: str | None = None) -> DataFrame:
     """Bronze, silver and gold loads, then the stored quality report, as one run with one clock."""
-    run_id = run_id or default_run_id(as_of)
+    run_id = run_id or new_run_id(as_of)
     warehouse = Warehouse(spark, root)
     bronze = load_bronze(spark, source_dir, warehouse, run_id)
-    cleansed: dict[str, DataFrame] = {}
-    silver = load_silver(spark, warehouse, run_id, as_of, staged=cleansed)
+    silver = load_silver(spark, warehouse, run_id, as_of)
     gold = publish_gold(spark, warehouse, run_id)
     if warehouse.committed("quality", "quality_report", run_id) is None:
-        # Checks read the complete cleansed tables of this run (quarantined rows included).
         stored = Layers(spark, source_dir, as_of,
                         bronze_tables={n: warehouse.read("bronze", n) for n in SOURCE_TABLES},
-                        silver_tables=cleansed)
+                        silver_tables={n: warehouse.read("silver", n) for n in SOURCE_TABLES})
         written = warehouse.write(report(stored), "quality", "quality_report", run_id)
         warehouse.commit([written], run_id)
     rows = [("bronze", n, w.rows) for n, w in bronze.items()]
@@ -325,10 +319,13 @@ def load_audit(spark: SparkSession, source_dir: str, root: str | None = None, as
                run_id: str | None = None) -> DataFrame:
     """Audit rows (per table and per layer) of one refresh run."""
     root = _fresh_root(spark, root)
-    run_id = run_id or default_run_id(as_of)
+    run_id = run_id or new_run_id(as_of)
     refresh(spark, source_dir, root, as_of, run_id)
     audit = Warehouse(spark, root).audit().filter(F.col("run_id") == run_id)
-    return audit.filter(F.col("layer").isin("bronze", "silver")).select(
+    # A resumed run has rows of several attempts: the last one counts.
+    audit = audit.filter(F.col("layer").isin("bronze", "silver")).groupBy("layer", "table_name").agg(
+        F.max_by(F.struct("rows_written", "status", "error", "started_at", "ended_at", "seconds"), "ended_at").alias("last"))
+    return audit.select("layer", "table_name", "last.*").select(
         "layer", "table_name", "rows_written", "status", "error", "started_at", "ended_at", "seconds")
 
 
@@ -342,7 +339,7 @@ def load_sales_feed(spark: SparkSession, source_dir: str, root: str, run_id: str
     from brickyard.sources.extracts import read_feed_lines
     from brickyard.sources.feed import classify_lines, loaded_lines, rejected_lines
 
-    run_id = run_id or default_run_id(as_of)
+    run_id = run_id or new_run_id(as_of)
     warehouse = Warehouse(spark, root)
     classified = checkpointed(classify_lines(read_feed_lines(spark, source_dir)))
     written = {
@@ -359,7 +356,7 @@ def publish_customer_history(spark: SparkSession, source_dir: str, root: str, ru
     """Rebuild the type-2 customer history and replace the stored history table."""
     from brickyard.plans.analytics import customer_history_scd2
 
-    run_id = run_id or default_run_id(as_of)
+    run_id = run_id or new_run_id(as_of)
     warehouse = Warehouse(spark, root)
     written = warehouse.write(customer_history_scd2(spark, source_dir, as_of), "gold", "customer_history", run_id)
     warehouse.commit([written], run_id)

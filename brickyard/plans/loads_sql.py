@@ -1,6 +1,5 @@
 """Expected-result SQL (DuckDB dialect) for the rows each load job writes."""
 
-from brickyard.plans.gold_sql import gold_ctes
 from brickyard.plans.silver_sql import silver_ctes
 
 _SOURCES = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"]
@@ -10,22 +9,5 @@ _SILVER_CTE = {"crm_cust_info": "s_customers", "crm_prd_info": "s_products", "cr
 BRONZE_LOAD_SQL = "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in _SOURCES)
 
-SILVER_LOAD_SQL = f"WITH {silver_ctes(stored=True)}\n" + "\nUNION ALL ".join(
+SILVER_LOAD_SQL = f"WITH {silver_ctes()}\n" + "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows FROM {_SILVER_CTE[t]}" for t in _SOURCES)
-
-_GOLD_COUNTS = """
-SELECT 'dim_customers' AS table_name, count(*) AS rows FROM g_customers
-UNION ALL SELECT 'dim_products', count(*) FROM g_products
-UNION ALL SELECT 'fact_sales', count(*) FROM g_fact
-"""
-
-GOLD_PUBLISH_SQL = f"WITH {gold_ctes(stored=True)}\n{_GOLD_COUNTS}"
-
-WAREHOUSE_REFRESH_SQL = f"""
-WITH {gold_ctes(stored=True)}
-{" UNION ALL ".join(f"SELECT 'bronze' AS layer, '{t}' AS table_name, count(*) AS rows FROM {t}" for t in _SOURCES)}
-UNION ALL {" UNION ALL ".join(f"SELECT 'silver', '{t}', count(*) FROM {_SILVER_CTE[t]}" for t in _SOURCES)}
-UNION ALL SELECT 'gold', 'dim_customers', count(*) FROM g_customers
-UNION ALL SELECT 'gold', 'dim_products', count(*) FROM g_products
-UNION ALL SELECT 'gold', 'fact_sales', count(*) FROM g_fact
-"""

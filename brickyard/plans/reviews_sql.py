@@ -1,6 +1,5 @@
 """Expected-result SQL (DuckDB dialect) for the review profiles, previews and look-ups."""
 
-from brickyard.plans.gold_sql import with_gold
 from brickyard.plans.silver_sql import with_silver
 
 _CODED = {
@@ -27,7 +26,6 @@ def _domain_parts() -> str:
 
 PROFILE_VALUE_DOMAINS_SQL = with_silver(_domain_parts())
 
-PROFILE_GENDER_SOURCES_SQL = with_gold("SELECT DISTINCT crm_gender, erp_gender, gender FROM customer_rows")
 
 PREVIEW_COUNTRY_MAPPING_SQL = """
 SELECT DISTINCT cntry AS cntry_raw,

@@ -45,8 +45,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     Quotes are ordinary characters, empty fields become NULL and padding is kept.
     Rows that are too short, too long or hold a value that does not convert are
     kept with their raw text in ``_corrupt_record`` when ``keep_corrupt`` is set
-    (stage the result before filtering on that column); otherwise they are dropped
-    by the reader.
+    (stage the result before filtering on that column); otherwise such a row is an error.
     """
     read_schema = schema
     if keep_corrupt:
@@ -63,7 +62,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
         .option("enforceSchema", True)
         .option("multiLine", False)
         .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss[.SSSSSSS]]")
-        .option("mode", "PERMISSIVE" if keep_corrupt else "DROPMALFORMED")
+        .option("mode", "PERMISSIVE" if keep_corrupt else "FAILFAST")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .csv(path)
     )

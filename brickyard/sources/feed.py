@@ -36,7 +36,7 @@ def strip_carriage_return(line: Column) -> Column:
 
 def _number_ok(field: Column, dtype: str) -> Column:
     t = F.trim(field)
-    return (field == F.lit("")) | (t.rlike("^[+-]?[0-9]+$") & t.try_cast(dtype).isNotNull())
+    return (field == F.lit("")) | (t.rlike(r"^[+-]?[0-9]+\z") & t.try_cast(dtype).isNotNull())
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

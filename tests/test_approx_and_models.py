@@ -56,8 +56,13 @@ def test_heavy_hitters_exact_enough(spark, sf_small):
 def test_sample_is_reproducible_and_sized(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     a = approx.sample_sales_by_year(spark, d, seed=3)
-    b = approx.sample_sales_by_year(spark, d, seed=3)
-    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+    before = sorted(map(tuple, a.collect()), key=repr)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")  # the same rows from more tasks
+        assert sorted(map(tuple, approx.sample_sales_by_year(spark, d, seed=3).collect()), key=repr) == before
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     sales = Layers(spark, d).silver("crm_sales_details")
     sizes = {r.y: r.n for r in sales.groupBy(F.year("sls_order_dt").alias("y")).count()
              .withColumnRenamed("count", "n").collect()}

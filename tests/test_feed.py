@@ -21,6 +21,7 @@ LINES = [
     (10, "SO7,PN-7,13,20260630,20260705,20260712,4500000000,1,45"),
     (11, "SO8,PN-8,13,20260630,20260705,20260712,45,1,45,extra"),
     (12, "SO9,PN-9,14,20260630,20260705,20260712,45,1,   "),
+    (13, "SO10,PN-9,14,20260630,20260705,20260712,45,1,45\r\r"),
 ]
 
 
@@ -32,7 +33,7 @@ def test_classification_and_values(spark):
     rejected = {r.line_no: r.reason for r in rejected_lines(classified).collect()}
     assert set(loaded) == {2, 3, 9}
     assert rejected == {4: "blank", 5: "blank", 6: "field_count", 7: "bad_number", 8: "bad_number",
-                        10: "bad_number", 11: "field_count", 12: "bad_number"}
+                        10: "bad_number", 11: "field_count", 12: "bad_number", 13: "bad_number"}
     r = loaded[3]
     assert (r.sls_ord_num, r.sls_prd_key, r.sls_cust_id) == ('"SO2"', " PN-2 ", 11)
     assert (r.sls_ship_dt, r.sls_sales, r.sls_quantity, r.sls_price) == (None, 0, -1, 7)

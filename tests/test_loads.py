@@ -89,15 +89,41 @@ def test_failed_table_is_audited_and_others_stay_readable(spark, sf_small, tmp_p
     assert ("erp_loc_a101", "failed") in failed and (None, "failed") in failed
 
 
-def test_over_long_text_is_quarantined(spark, sf_small, tmp_path):
+def test_over_long_text_stays_in_silver_and_is_copied_to_quarantine(spark, sf_small, tmp_path):
     root = str(tmp_path / "wh")
     loads.silver_load(spark, sf_small, root=root)
     wh = Warehouse(spark, root)
-    stored = wh.read("silver", "crm_cust_info")
-    long_rows = stored.filter((F.char_length("cst_firstname") > 50) | (F.char_length("cst_lastname") > 50))
-    assert long_rows.count() == 0
-    q = wh.read("quarantine", "crm_cust_info")
-    assert q.filter(F.col("reason").contains("longer than 50")).count() == q.count()
+    too_long = (F.char_length("cst_firstname") > 50) | (F.char_length("cst_lastname") > 50)
+    copies = wh.read("quarantine", "crm_cust_info")
+    assert wh.read("silver", "crm_cust_info").filter(too_long).count() == copies.count()
+    assert copies.filter(F.col("reason").contains("longer than 50")).count() == copies.count()
+
+
+def _copy_extracts(spark, source, target, changed=None):
+    for name in SOURCE_TABLES:
+        table = spark.read.parquet(os.path.join(source, f"{name}.parquet"))
+        (changed or {}).get(name, lambda t: t)(table).write.parquet(f"{target}/{name}.parquet")
+    return str(target)
+
+
+def test_every_refresh_reads_its_sources_again(spark, sf_small, tmp_path):
+    root = str(tmp_path / "wh")
+    one = _copy_extracts(spark, sf_small, tmp_path / "one")
+    # The second delivery is cut down for the test.
+    two = _copy_extracts(spark, sf_small, tmp_path / "two", {"erp_loc_a101": lambda t: t.limit(10), "crm_sales_details": lambda t: t.limit(50)})
+    loads.warehouse_refresh(spark, one, root=root)
+    rows = {(r.layer, r.table_name): r.rows for r in loads.warehouse_refresh(spark, two, root=root).collect()}
+    assert rows["bronze", "erp_loc_a101"] == rows["silver", "erp_loc_a101"] == 10
+    assert rows["silver", "crm_sales_details"] == 50
+    assert spark.table("gold.fact_sales").count() == rows["gold", "fact_sales"] == Warehouse(spark, root).read("gold", "fact_sales").count()
+    audit = loads.load_audit(spark, two, root=root)
+    assert audit.count() == audit.select("layer", "table_name").distinct().count() == 14
+
+
+def test_renamed_source_column_is_refused(spark, sf_small, tmp_path):
+    source = _copy_extracts(spark, sf_small, tmp_path / "in", {"erp_loc_a101": lambda t: t.withColumnRenamed("cntry", "country")})
+    with pytest.raises(ValueError, match="erp_loc_a101"):
+        loads.bronze_load(spark, source, root=str(tmp_path / "wh"))
 
 
 def test_table_definitions(spark, sf_small, tmp_path):

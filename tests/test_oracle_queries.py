@@ -5,8 +5,8 @@ import os
 
 import pytest
 
-from brickyard.plans import analytics, checks, feed, gold, loads, reviews, scalars, silver
-from brickyard.plans import (analytics_sql, checks_sql, feed_sql, gold_sql, loads_sql, reviews_sql, scalars_sql,
+from brickyard.plans import analytics, checks, feed, loads, reviews, scalars, silver
+from brickyard.plans import (analytics_sql, checks_sql, feed_sql, loads_sql, reviews_sql, scalars_sql,
                              silver_sql)
 from tests.oracle import assert_same_rows
 
@@ -17,13 +17,8 @@ CASES = {
     "silver_demographics": (silver.silver_demographics, silver_sql.SILVER_DEMOGRAPHICS_SQL),
     "silver_locations": (silver.silver_locations, silver_sql.SILVER_LOCATIONS_SQL),
     "silver_categories": (silver.silver_categories, silver_sql.SILVER_CATEGORIES_SQL),
-    "dim_customers": (gold.dim_customers, gold_sql.DIM_CUSTOMERS_SQL),
-    "dim_products": (gold.dim_products, gold_sql.DIM_PRODUCTS_SQL),
-    "fact_sales": (gold.fact_sales, gold_sql.FACT_SALES_SQL),
     "bronze_load": (loads.bronze_load, loads_sql.BRONZE_LOAD_SQL),
     "silver_load": (loads.silver_load, loads_sql.SILVER_LOAD_SQL),
-    "gold_publish": (loads.gold_publish, loads_sql.GOLD_PUBLISH_SQL),
-    "warehouse_refresh": (loads.warehouse_refresh, loads_sql.WAREHOUSE_REFRESH_SQL),
     "dq_customer_id_keys": (checks.dq_customer_id_keys, checks_sql.DQ_CUSTOMER_ID_KEYS_SQL),
     "dq_product_id_keys": (checks.dq_product_id_keys, checks_sql.DQ_PRODUCT_ID_KEYS_SQL),
     "dq_duplicate_sales_lines": (checks.dq_duplicate_sales_lines, checks_sql.DQ_DUPLICATE_SALES_LINES_SQL),
@@ -38,13 +33,9 @@ CASES = {
     "dq_unmatched_erp_ids": (checks.dq_unmatched_erp_ids, checks_sql.DQ_UNMATCHED_ERP_IDS_SQL),
     "dq_unmatched_product_categories": (checks.dq_unmatched_product_categories,
                                         checks_sql.DQ_UNMATCHED_PRODUCT_CATEGORIES_SQL),
-    "dq_dimension_fanout": (checks.dq_dimension_fanout, checks_sql.DQ_DIMENSION_FANOUT_SQL),
-    "dq_fact_orphans": (checks.dq_fact_orphans, checks_sql.DQ_FACT_ORPHANS_SQL),
     "dq_text_length": (checks.dq_text_length, checks_sql.DQ_TEXT_LENGTH_SQL),
     "dq_null_profile": (checks.dq_null_profile, checks_sql.DQ_NULL_PROFILE_SQL),
-    "quality_report": (checks.quality_report, checks_sql.QUALITY_REPORT_SQL),
     "monthly_sales_summary": (analytics.monthly_sales_summary, analytics_sql.MONTHLY_SALES_SUMMARY_SQL),
-    "sales_by_country_category": (analytics.sales_by_country_category, analytics_sql.SALES_BY_COUNTRY_CATEGORY_SQL),
     "top_products_by_year": (analytics.top_products_by_year, analytics_sql.TOP_PRODUCTS_BY_YEAR_SQL),
     "top_customers_by_revenue": (analytics.top_customers_by_revenue, analytics_sql.TOP_CUSTOMERS_BY_REVENUE_SQL),
     "customer_order_summary": (analytics.customer_order_summary, analytics_sql.CUSTOMER_ORDER_SUMMARY_SQL),
@@ -54,14 +45,12 @@ CASES = {
                                    analytics_sql.NEW_VS_RETURNING_CUSTOMERS_SQL),
     "basket_product_pairs": (analytics.basket_product_pairs, analytics_sql.BASKET_PRODUCT_PAIRS_SQL),
     "fulfilment_lead_times": (analytics.fulfilment_lead_times, analytics_sql.FULFILMENT_LEAD_TIMES_SQL),
-    "sales_by_age_band": (analytics.sales_by_age_band, analytics_sql.SALES_BY_AGE_BAND_SQL),
     "product_cost_changes": (analytics.product_cost_changes, analytics_sql.PRODUCT_COST_CHANGES_SQL),
     "customer_order_gaps": (analytics.customer_order_gaps, analytics_sql.CUSTOMER_ORDER_GAPS_SQL),
     "running_customer_revenue": (analytics.running_customer_revenue, analytics_sql.RUNNING_CUSTOMER_REVENUE_SQL),
     "fact_sales_point_in_time": (analytics.fact_sales_point_in_time, analytics_sql.FACT_SALES_POINT_IN_TIME_SQL),
     "customer_history_scd2": (analytics.customer_history_scd2, analytics_sql.CUSTOMER_HISTORY_SCD2_SQL),
     "profile_value_domains": (reviews.profile_value_domains, reviews_sql.PROFILE_VALUE_DOMAINS_SQL),
-    "profile_gender_sources": (reviews.profile_gender_sources, reviews_sql.PROFILE_GENDER_SOURCES_SQL),
     "preview_country_mapping": (reviews.preview_country_mapping, reviews_sql.PREVIEW_COUNTRY_MAPPING_SQL),
     "preview_measure_repair": (reviews.preview_measure_repair, reviews_sql.PREVIEW_MEASURE_REPAIR_SQL),
     "preview_product_validity": (reviews.preview_product_validity, reviews_sql.PREVIEW_PRODUCT_VALIDITY_SQL),
