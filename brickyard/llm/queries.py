@@ -16,7 +16,7 @@ from brickyard.llm import (
     token_records,
     toxicity,
 )
-from brickyard.llm.common import learning_rows, read_table, tokenizer_file
+from brickyard.llm.common import learning_rows, read_table, staged, tokenizer_file
 from brickyard.session import scratch_path
 
 
@@ -53,8 +53,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page without the lines that its site repeats."""
-    pages = read_table(spark, folder, "pages")
-    return boilerplate.drop_boilerplate(pages, boilerplate.site_of(F.col("url")), boilerplate.visible_lines(F.col("html")), ["page_id", "url"])
+    pages = read_table(spark, folder, "pages").select("page_id", "url", boilerplate.visible_lines(F.col("html")).alias("text"))
+    pages = staged(pages, "page-texts")  # the text is used several times, and costs more to extract than to read
+    return boilerplate.drop_boilerplate(pages, boilerplate.site_of(F.col("url")), F.col("text"), ["page_id", "url"])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
