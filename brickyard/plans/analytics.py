@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brickyard.functions.cleanse import fold_key
+from brickyard.operators.dimensional import lookup_surrogate_keys
 from brickyard.operators.ordering import count_beyond, key_sequence
 from brickyard.operators.relational import broadcast_if_small
 from brickyard.plans.common import DEFAULT_AS_OF, as_of_date
+from brickyard.plans.gold import customer_rows, product_rows
 from brickyard.plans.layers import Layers
 from brickyard.session import checkpointed
 
@@ -67,12 +69,20 @@ def _star_lines(layers: Layers) -> DataFrame:
 
 
 def sales_by_country_category(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Lines, units and revenue per (country, category), per country, and in total (a rollup)."""
-    lines = _star_lines(Layers(spark, source_dir, as_of))
+    """Lines, units and revenue per (country, category), per country, and in total (a rollup).
+
+    The order lines meet the rows of both dimensions by their natural keys, so no surrogate keys are numbered.
+    """
+    silver = Layers(spark, source_dir, as_of).silver
+    customers = customer_rows(silver("crm_cust_info"), silver("erp_cust_az12"), silver("erp_loc_a101"))
+    products = product_rows(silver("crm_prd_info"), silver("erp_px_cat_g1v2"))
+    lines = lookup_surrogate_keys(silver("crm_sales_details"), [
+        (products, "sls_prd_key", "product_number", "category"), (customers, "sls_cust_id", "customer_id", "country")],
+        fold_keys=[True, False])
     rolled = lines.rollup("country", "category").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.sum(F.col("quantity").cast("bigint")).alias("units"),
-        revenue("sales_amount").alias("revenue"),
+        F.sum(F.col("sls_quantity").cast("bigint")).alias("units"),
+        revenue().alias("revenue"),
         F.grouping_id().alias("_gid"),
     )
     level = F.when(F.col("_gid") == 0, "country_category").when(F.col("_gid") == 1, "country").otherwise("total")

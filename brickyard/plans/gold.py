@@ -32,10 +32,10 @@ def customer_merge(customers: DataFrame, demographics: DataFrame, locations: Dat
     )
 
 
-def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Customer dimension: CRM is the master for gender, ERP fills the gaps."""
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The customer dimension without its surrogate key: CRM is the master for gender, ERP fills the gaps."""
     merged = customer_merge(customers, demographics, locations)
-    rows = merged.select(
+    return merged.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -46,20 +46,25 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations
         F.col("_erp_bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
+
+
+def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer dimension with dense surrogate keys."""
+    rows = customer_rows(customers, demographics, locations)
     order = [F.col(c).asc_nulls_first() for c in rows.columns]
     keyed = assign_surrogate_key(rows, order, "customer_key")
     return keyed.select(*[F.col(f.name).cast(f.dataType) for f in GOLD["dim_customers"].fields])
 
 
-def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Product dimension: current versions with their category."""
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product dimension without its surrogate key: current versions with their category."""
     current = current_versions(products, "prd_end_dt")
     merged = enrich_left(
         current,
         [(categories, "cat_id", "id", {"cat": "_cat", "subcat": "_subcat", "maintenance": "_maint"})],
         fold_keys=True,
     )
-    rows = merged.select(
+    return merged.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -71,6 +76,11 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
+
+
+def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product dimension with dense surrogate keys."""
+    rows = product_rows(products, categories)
     lead = ["start_date", "product_number"]
     order = [F.col(c).asc_nulls_first() for c in lead + [c for c in rows.columns if c not in lead]]
     keyed = assign_surrogate_key(rows, order, "product_key")

@@ -30,7 +30,7 @@ from brickyard.plans.layers import Layers
 from brickyard.plans.silver import BUILDERS
 from brickyard.schemas import BRONZE, GOLD, MAX_TEXT_LENGTH, SILVER, SOURCE_TABLES
 from brickyard.session import scratch_path
-from brickyard.sources.extracts import read_extract
+from brickyard.sources.extracts import read_delimited, read_extract
 from brickyard.sources.warehouse import Warehouse, Written
 
 LAYER_ROWS_SCHEMA = "table_name string, rows bigint"
@@ -166,21 +166,17 @@ def load_bronze_from_csv(spark: SparkSession, csv_paths: dict[str, str], warehou
                          max_errors: int | None = None) -> dict[str, Written]:
     """Load delimited extracts into bronze, binding columns by position to the declared schemas.
 
-    Rows that are too short, too long or hold a value that does not convert are
-    kept with their raw text in the ``bronze_rejects`` layer. They never stop the load,
-    unless ``max_errors`` sets a number that a table may have.
+    Lines that can't be loaded are kept in the ``bronze_rejects`` layer, as delivered and with the reason. They never
+    stop the load, unless ``max_errors`` sets a number that a table may have.
     """
-    from brickyard.sources.extracts import CORRUPT_COLUMN, drop_corrupt, read_delimited
-
     def job(name: str) -> DataFrame:
-        # Staged once, so the reject count and the loaded rows come from the same parse.
-        staged = read_delimited(spark, csv_paths[name], BRONZE[name], keep_corrupt=True).checkpoint(eager=True)
-        rejects = staged.filter(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("raw_line"))
+        lines = read_delimited(spark, csv_paths[name], BRONZE[name])
+        rejects = lines.filter("reason is not null").select(F.lit(name).alias("table_name"), "line", "reason")
         written = warehouse.write(rejects, "bronze_rejects", name, run_id)
         warehouse.commit([written], run_id)
         if max_errors is not None and written.rows > max_errors:
             raise ValueError(f"{name}: {written.rows} rejected rows, more than the {max_errors} allowed")
-        return drop_corrupt(staged)
+        return lines.filter("reason is null").select(BRONZE[name].names)
 
     jobs = {name: (lambda n=name: job(n)) for name in csv_paths}
     return _run_tables(warehouse, "bronze", run_id, jobs)
@@ -188,11 +184,20 @@ def load_bronze_from_csv(spark: SparkSession, csv_paths: dict[str, str], warehou
 
 def bronze_load_from_csv(spark: SparkSession, csv_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF,
                          run_id: str | None = None, max_errors: int | None = None) -> DataFrame:
-    """Load ``<csv_dir>/<table>.csv`` extracts into bronze tables; rows written per table."""
+    """Load ``<csv_dir>/<table>.csv`` (files or folders) into bronze tables.
+
+    Returns each table's loaded and rejected lines, and the NULLs in all its loaded rows.
+    """
+    run_id = run_id or new_run_id(as_of)
     warehouse = Warehouse(spark, _fresh_root(spark, root))
     paths = {name: f"{csv_dir.rstrip('/')}/{name}.csv" for name in SOURCE_TABLES}
-    return _rows_frame(spark, load_bronze_from_csv(spark, paths, warehouse, run_id or new_run_id(as_of),
-                                                   max_errors))
+    written = load_bronze_from_csv(spark, paths, warehouse, run_id, max_errors)
+    rows = []
+    for name, table in written.items():
+        missing = sum((F.count_if(F.col(c).isNull()) for c in BRONZE[name].names), F.lit(0))
+        rows.append((name, table.rows, warehouse.committed("bronze_rejects", name, run_id).rows,
+                     warehouse.read("bronze", name).agg(missing).first()[0]))
+    return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, rows_rejected bigint, null_values bigint")
 
 
 def bronze_load(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF,

@@ -9,14 +9,14 @@ differ in case from the declared names).
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brickyard.schemas import BRONZE, FEED_LINES
-
-CORRUPT_COLUMN = "_corrupt_record"
+from brickyard.sources.feed import number_ok, strip_carriage_return
 
 
 def extract_path(source_dir: str, name: str) -> str:
@@ -38,34 +38,32 @@ def read_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_extract(spark, source_dir, "sales_feed_lines")
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-                   header: bool = True, keep_corrupt: bool = False) -> DataFrame:
-    """Bulk-read a delimited text file into typed columns bound by position.
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+    """Read delimited text files into typed columns bound by position, every line kept.
 
-    Quotes are ordinary characters, empty fields become NULL and padding is kept.
-    Rows that are too short, too long or hold a value that does not convert are
-    kept with their raw text in ``_corrupt_record`` when ``keep_corrupt`` is set
-    (stage the result before filtering on that column); otherwise such a row is an error.
+    Lines end at a line feed and lose one carriage return before it. Quotes are ordinary characters, empty fields
+    become NULL, and text keeps its padding. A line that holds the column names, in any case, is a file's header and is
+    skipped. ``line`` is the text as delivered; ``reason`` says why it can't be loaded, and is NULL where it can:
+    ``field_count``, ``bad_number`` or ``bad_date``.
     """
-    read_schema = schema
-    if keep_corrupt:
-        read_schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    return (
-        spark.read.schema(read_schema)
-        .option("header", header)
-        .option("sep", sep)
-        .option("quote", "")
-        .option("escape", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .option("enforceSchema", True)
-        .option("multiLine", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss[.SSSSSSS]]")
-        .option("mode", "PERMISSIVE" if keep_corrupt else "FAILFAST")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .csv(path)
-    )
+    header = sep.join(schema.names).lower()
+    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    lines = lines.withColumn("_text", strip_carriage_return(F.col("line"))).filter(F.lower("_text") != header)
+    lines = lines.withColumn("_fields", F.split("_text", re.escape(sep), -1))
+    bad = {"bad_number": F.lit(False), "bad_date": F.lit(False)}
+    values = []
+    for i, field in enumerate(schema.fields):
+        text = F.get("_fields", F.lit(i))
+        value = text if isinstance(field.dataType, T.StringType) else F.trim(text).try_cast(field.dataType)
+        if isinstance(field.dataType, T.IntegralType):
+            bad["bad_number"] |= ~number_ok(text, field.dataType.simpleString())
+        elif not isinstance(field.dataType, T.StringType):
+            bad["bad_date"] |= (text != "") & value.isNull()
+        values.append(F.when(text != "", value).alias(field.name))
+    reason = F.when(F.size("_fields") != len(schema), "field_count")
+    for name, found in bad.items():
+        reason = reason.when(found, name)
+    return lines.select(*values, "line", reason.alias("reason"))
 
 
 def scan_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
@@ -73,7 +71,3 @@ def scan_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFra
     from brickyard.sources.warehouse import Warehouse
 
     return Warehouse(spark, root).read(layer, name)
-
-
-def drop_corrupt(df: DataFrame) -> DataFrame:
-    return df.filter(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)

@@ -34,7 +34,8 @@ def strip_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
 
 
-def _number_ok(field: Column, dtype: str) -> Column:
+def number_ok(field: Column, dtype: str) -> Column:
+    """Whether a field is empty or an optional sign and digits within the type's range, apart from spaces around them."""
     t = F.trim(field)
     return (field == F.lit("")) | (t.rlike(r"^[+-]?[0-9]+\z") & t.try_cast(dtype).isNotNull())
 
@@ -52,7 +53,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     for i, (_, dtype) in enumerate(FEED_FIELDS):
         if dtype == "string":
             continue
-        ok = _number_ok(fields[i], dtype)
+        ok = number_ok(fields[i], dtype)
         numbers_ok = ok if numbers_ok is None else numbers_ok & ok
     status = (
         F.when(F.col("line_no") == HEADER_LINE_NO, F.lit("header"))
