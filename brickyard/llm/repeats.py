@@ -28,7 +28,7 @@ from brickyard.llm.suffixes import suffix_array
 from brickyard.operators.relational import broadcast_if_small
 from brickyard.session import ship_package
 
-#: Bytes hashed at each position to find anchors.
+#: Bytes hashed at each position to find anchors: two words of eight.
 _SHORT = 16
 
 #: Bytes that one suffix array covers, about.
@@ -43,9 +43,8 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
     window, n = length // 4, len(data) - length + 1
     if n < 1:
         return (np.zeros(0, np.int64),) * 3
-    rolling = np.zeros(len(data) - _SHORT + 1, np.uint64)
-    for i in range(_SHORT):
-        rolling = rolling * _FACTOR + data[i:i + len(rolling)]
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # the eight bytes at each position
+    rolling = words[:-(_SHORT - 8)] * _FACTOR + words[_SHORT - 8:]
     rolling = (rolling ^ rolling >> np.uint64(32)) * _FACTOR
     least = rolling & ~_PLACE | np.arange(len(rolling), dtype=np.uint64)  # of equal hashes the first counts
     width = 1
@@ -62,6 +61,12 @@ def _text_key(data: bytes) -> int:
     return xxhash.xxh3_64_intdigest(data) - (1 << 63)
 
 
+def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each part of ``data``."""
+    parts = zip(starts.tolist(), ends.tolist(), strict=True)
+    return np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in parts), np.uint64, len(starts)).view(np.int64)
+
+
 def repeated_starts(parts: list[bytes], length: int) -> list[np.ndarray]:
     """For each part, whether the string at each of its first ``len(part) - length + 1`` positions starts at another of them, too."""
     counts = np.array([len(x) - length + 1 for x in parts])
@@ -71,13 +76,12 @@ def repeated_starts(parts: list[bytes], length: int) -> list[np.ndarray]:
     own[np.repeat(begins - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())] = True
     order = suffix_array(letters.astype(np.int64) + 1)
     order = order[own[order]]
-    strings = np.lib.stride_tricks.sliding_window_view(letters, length)
-    equal = np.zeros(max(len(order) - 1, 0), bool)
-    for i in range(0, len(equal), 20_000):
-        one, next_one = order[:-1][i:i + 20_000], order[1:][i:i + 20_000]
-        equal[i:i + 20_000] = (strings[one] == strings[next_one]).all(1)
+    words = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,))  # the eight bytes at each position
+    equal = np.arange(len(order) - 1)
+    for at in [length - 8, *range(0, length - 8, 8)]:  # the ends first, as neighbours mostly begin alike
+        equal = equal[words[order[equal] + at] == words[order[equal + 1] + at]]
     found = np.zeros(len(letters), bool)
-    found[order[:-1][equal]] = found[order[1:][equal]] = True
+    found[order[equal]] = found[order[equal + 1]] = True
     return [found[b:b + n] for b, n in zip(begins, counts, strict=True)]
 
 
@@ -98,12 +102,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                 found = []
                 for data in (text.encode() for text in texts):
                     first, last, anchor = stretches(np.frombuffer(data, np.uint8), length)
-                    if len(first):
-                        own = _text_key(data)
-                        found += [(own, a, _text_key(data[c:c + covered]), _text_key(data[a:b + length]))
-                                  for a, b, c in zip(first.tolist(), last.tolist(), anchor.tolist(), strict=True)]
-                columns = np.array(found, np.int64).reshape(-1, 4).T
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["text_key", "first", "key", "stretch"])
+                    found.append((np.full(len(first), _text_key(data)), first, _hashes(data, anchor, anchor + covered),
+                                  _hashes(data, first, last + length)))
+                columns = [pa.array(np.concatenate(x)) for x in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["text_key", "first", "key", "stretch"])
 
     places = rows.mapInArrow(describe, "text_key long, first long, key long, stretch long")
     kinds = places.groupBy("key", "stretch").agg(F.count("first").alias("n"), F.min(F.struct("text_key", "first")).alias("one"))

@@ -17,7 +17,9 @@ def suffix_array(letters: np.ndarray) -> np.ndarray:
         return np.array(sorted(range(n), key=lambda i: letters[i:].tolist()), np.int64)
     padded = np.r_[letters, 0, 0, 0].astype(np.int64)
     base = int(padded.max()) + 1
-    pairs = np.unique(padded[:-1] * base + padded[1:], return_inverse=True)[1]
+    pairs = padded[:-1] * base + padded[1:]
+    if base ** 2 * max(base, n + 3) > 1 << 62:  # too large to be combined with a third number
+        pairs = np.unique(pairs, return_inverse=True)[1]
     sample = np.r_[np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)]
     names = np.unique(pairs[sample] * base + padded[sample + 2], return_inverse=True)[1] + 1
     order = np.argsort(names) if names.max() == len(names) else suffix_array(names)
