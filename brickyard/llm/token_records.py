@@ -18,6 +18,7 @@ in the manifest, so readers never see them.
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
 from array import array
@@ -41,7 +42,7 @@ FRAME = 16  # bytes of a record besides its payload
 NULL_ID = -(1 << 63)
 
 #: Encoded words remembered per Python worker; the memory starts afresh beyond it.
-REMEMBERED = 1_500_000
+REMEMBERED = 600_000
 
 
 class WordEncoder:
@@ -52,11 +53,13 @@ class WordEncoder:
     left to the tokenizer.
     """
 
-    def __init__(self, definition: str, dtype: str):
+    def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the tasks already use all cores
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.typecode = Tokenizer.from_str(definition), np.dtype(dtype).char
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.typecode = np.dtype(f"u{self.width}").char
         self._known: dict[str, bytes] = {}
 
     @staticmethod
@@ -80,6 +83,12 @@ class WordEncoder:
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 
+@functools.lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps it and its words from task to task."""
+    return WordEncoder(definition)
+
+
 def _frame(payloads: list[bytes]) -> tuple[bytes, np.ndarray]:
     """The records' bytes, and each payload's length."""
     lengths = np.array([len(x) for x in payloads], "<u8")
@@ -104,10 +113,9 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         definition = spark.sparkContext.broadcast(f.read())  # as large as the vocabulary
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        width = 2 if Tokenizer.from_str(definition.value).get_vocab_size() <= 1 << 16 else 4
-        encoder, end = WordEncoder(definition.value, f"<u{width}"), b"" if end_id is None else end_id.to_bytes(width, "little")
+        encoder = worker_encoder(definition.value)
+        width = encoder.width
+        end = b"" if end_id is None else end_id.to_bytes(width, "little")
         part, at, n_tokens, index = TaskContext.get().partitionId(), 0, 0, []
         name, out = f"part-{part:05d}-{uuid.uuid4().hex}", None
         store, root = fs.FileSystem.from_uri(folder)
