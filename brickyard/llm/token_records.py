@@ -19,13 +19,17 @@ in the manifest, so readers never see them.
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
 import uuid
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,12 +49,16 @@ NULL_ID = -(1 << 63)
 REMEMBERED = 600_000
 
 
+#: Latin, Greek and Cyrillic letters that stay single letters in lower case, then ASCII punctuation.
+LETTERS_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-\u012f\u0131-\u024fΑ-ΡΣ-Ωα-ω\u0400-\u0481]+)([!-/:-@\\[-`{-~]*)")
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that ignores case and whose tokens span neither white space nor letters and marks.
 
-    Most words of a corpus repeat, so each is given to the tokenizer once. Texts are
-    split at spaces and line feeds only; other white space stays inside a word and is
-    left to the tokenizer.
+    Most words of a corpus repeat, so Arrow numbers the distinct words of a run of texts, and only words that
+    this encoder hasn't met yet reach the tokenizer. Texts are split at spaces and line feeds only; other white
+    space stays inside a word and is left to the tokenizer.
     """
 
     def __init__(self, definition: str):
@@ -60,27 +68,63 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.typecode = np.dtype(f"u{self.width}").char
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self._ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self._ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self._known: dict[str, bytes] = {}
 
-    @staticmethod
-    def _parts(word: str) -> tuple[str, ...]:
-        """A word of ASCII letters in lower case apart from the mark after it: both occur in many words."""
-        if word.isascii() and word[:-1].isalpha():
-            word = word.lower()
-            return (word,) if word.isalpha() else (word[:-1], word[-1])
-        return (word,)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+    def _tokenize(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array(self.typecode, x.ids).tobytes() for x in found]
+
+    def _tokenize_letters(self, words: list[str]) -> list[bytes]:
+        """As ``_tokenize``, for words of letters only: many go to the tokenizer as one text, as each ends with a token that says so."""
+        runs = [" ".join(words[i:i + 100]) for i in range(0, len(words), 100)]
+        ids = b"".join(self._tokenize(runs))
+        ends = ((np.flatnonzero(self._ends_word[np.frombuffer(ids, self.typecode)]) + 1) * self.width).tolist()
+        if len(ends) != len(words):  # this tokenizer doesn't mark the ends of words
+            return self._tokenize(words)
+        return [ids[a:b] for a, b in pairwise([0, *ends])]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember new words. Letters and the marks after them are encoded apart, as both occur in many words."""
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        new = {word: self._parts(word) for word in set().union(*split) - self._known.keys()}
-        parts = list(set().union(*new.values()))
-        ids = {part: array(self.typecode, found.ids).tobytes() for part, found in
-               zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True)}
-        for word, own in new.items():
-            self._known[word] = b"".join(map(ids.__getitem__, own))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        known, whole, letters, split = self._known, set(), set(), []
+        for word in words:
+            if word not in known:
+                found = LETTERS_AND_MARKS.fullmatch(word)
+                if found:
+                    start, marks = found.groups()
+                    start = start.lower() if start.isascii() else start
+                    letters.add(start)
+                    if marks:
+                        whole.add(marks)
+                    split.append((word, start, marks))
+                else:
+                    whole.add(word)
+        for parts, tokenize in ((whole, self._tokenize), (letters, self._tokenize_letters)):
+            parts = list(parts - known.keys())
+            known.update(zip(parts, tokenize(parts), strict=True))
+        for word, start, marks in split:
+            known[word] = known[start] + known[marks] if marks else known[start]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text."""
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        numbered = split.flatten().dictionary_encode()
+        words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(words)
+        ids = [self._known[word] for word in words]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.width
+        ids = np.frombuffer(b"".join(ids), self.typecode)
+        places = numbered.indices.to_numpy()
+        lengths = sizes[places]
+        ends = np.r_[0, np.cumsum(lengths)]
+        ids = ids[np.repeat((np.cumsum(sizes) - sizes)[places] - ends[:-1], lengths) + np.arange(ends[-1])]
+        bounds = ends[np.r_[0, np.cumsum(pc.list_value_length(split).to_numpy())]].tolist()
+        return [ids[a:b].tobytes() for a, b in pairwise(bounds)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -125,7 +169,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
                     store.create_dir(root, recursive=True)
                     out = store.open_output_stream(f"{root}/{name}.tfrecord")
                 ids = batch.column("doc_id").slice(start, len(texts)).fill_null(NULL_ID).to_numpy()
-                data, lengths = _frame([i.tobytes() + x + end for i, x in zip(ids, encoder.encode(texts), strict=True)])
+                encoded = encoder.encode(batch.column("text").slice(start, len(texts)))
+                data, lengths = _frame([i.tobytes() + x + end for i, x in zip(ids, encoded, strict=True)])
                 out.write(data)
                 starts = at + np.cumsum(lengths + np.uint64(FRAME)) - lengths - np.uint64(FRAME)
                 index.append(np.stack([starts, lengths], 1))
