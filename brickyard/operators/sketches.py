@@ -1,6 +1,6 @@
 """Approximate aggregates with stated error bounds, and reproducible sampling.
 
-The estimates come from Spark's mergeable sketches (HyperLogLog++ for distinct
+The estimates come from Spark's mergeable sketches (theta sketches for distinct
 counts, the Greenwald-Khanna summary behind ``percentile_approx`` for quantiles),
 which are built per partition and merged, so a group never has to be gathered in
 one place.
@@ -13,32 +13,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.operators.relational import broadcast_if_small
 from brickyard.session import checkpointed
 
-# Relative standard error of the distinct-count sketch; 1% keeps five-sigma errors near 5%.
-DISTINCT_RSD = 0.01
-# Below this estimate the distinct count is recomputed exactly (the sketch is most visible on small groups).
-EXACT_BELOW = 200
+# Binary logarithm of the values a distinct-count sketch keeps: exact for groups below about 16,000 values, 0.8% standard error above.
+DISTINCT_LOG_SIZE = 14
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_by_group(df: DataFrame, group: Sequence[str], value: str, name: str,
-                             rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct ``value`` per group, made exact for groups whose estimate is small.
-
-    Large groups keep the sketch estimate; only the rows of small groups are
-    aggregated exactly, so the exact pass touches a bounded share of the data.
-    """
-    # One row per group, staged so the estimate is computed once for both uses below.
-    est = checkpointed(df.groupBy(*group).agg(F.approx_count_distinct(value, rsd).alias("_est")))
-    # One row per small group: broadcast after counting, so the rows are filtered without a shuffle.
-    small = broadcast_if_small(est.filter(F.col("_est") < exact_below).select(*group))
-    exact = df.join(small, list(group), "left_semi").groupBy(*group).agg(
-        F.count_distinct(value).alias("_exact"))
-    return est.join(exact, list(group), "left").select(
-        *group, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias(name))
+                             log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
+    """Estimated distinct ``value`` per group in one pass; exact for groups that fit into the sketch."""
+    sketch = F.theta_sketch_agg(value, log_size)
+    return df.groupBy(*group).agg(F.theta_sketch_estimate(sketch).cast("bigint").alias(name))
 
 
 def approx_quantiles_by_group(df: DataFrame, group: Sequence[str], value: str,

@@ -263,63 +263,68 @@ def segment_silhouette(spark: SparkSession, source_dir: str, k: int = 5, as_of=D
         scaled.withColumn("segment", F.col("segment").cast("double")))
 
 
-def late_shipment_risk(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Risk that each open order line (no ship date yet) ships after its due date.
+LATE_FEATURES = ["_lead_days", "_qty", "_log_price", "_weekday", "_month", "_product_rate", "_customer_rate"]
 
-    Learned from shipped lines: planned lead time, quantity, price, order weekday
-    and month, and the product's and customer's past late-shipment rates.
+
+def _dated_shipments(sales: DataFrame, as_of) -> DataFrame:
+    """Order lines with an order and a due date; ``late`` is NULL while a line isn't shipped."""
+    sales = sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_due_dt").isNotNull()
+                         & (F.col("sls_order_dt") <= F.lit(as_of_date(as_of))))
+    return checkpointed(sales.withColumns({
+        "_product": F.upper(F.trim("sls_prd_key")),
+        "late": (F.col("sls_ship_dt") > F.col("sls_due_dt")).cast("double")}))
+
+
+def _learn_late_risk(shipped: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``probability`` of a late shipment to order lines.
+
+    One half of the orders gives the late rates of products and customers, the other half
+    trains the classifier on them, so no line's own outcome is among its features.
     """
-    layers = Layers(spark, source_dir, as_of)
-    sales = layers.silver("crm_sales_details").filter(
-        F.col("sls_order_dt").isNotNull() & F.col("sls_due_dt").isNotNull()
-        & (F.col("sls_order_dt") <= F.lit(as_of_date(as_of))))
-    sales = checkpointed(sales.withColumn("_product", F.upper(F.trim("sls_prd_key"))))
-    shipped = sales.filter(F.col("sls_ship_dt").isNotNull()).withColumn(
-        "late", (F.col("sls_ship_dt") > F.col("sls_due_dt")).cast("double"))
-    prior = F.lit(shipped.select(F.avg("late")).first()[0] or 0.0)
+    gives_rates = F.pmod(F.xxhash64(order_key()), F.lit(2)) == 0
+    past = shipped.filter(gives_rates)
+    prior = F.lit(past.select(F.avg("late")).first()[0] or 0.0)
     # Smoothed late rates per product and per customer (partial aggregations, joined back).
-    rates = []
-    for key, name in (("_product", "_product_rate"), ("sls_cust_id", "_customer_rate")):
-        r = shipped.groupBy(key).agg(((F.sum("late") + prior * 5) / (F.count(F.lit(1)) + 5)).alias(name))
-        rates.append((key, name, r))
+    rates = {name: past.groupBy(key).agg(((F.sum("late") + prior * 5) / (F.count(F.lit(1)) + 5)).alias(name))
+             for key, name in (("_product", "_product_rate"), ("sls_cust_id", "_customer_rate"))}
 
-    def features(df: DataFrame) -> DataFrame:
-        out = df.withColumns({
+    def features(lines: DataFrame) -> DataFrame:
+        out = lines.withColumns({
             "_lead_days": F.date_diff("sls_due_dt", "sls_order_dt").cast("double"),
             "_qty": F.coalesce(F.col("sls_quantity"), F.lit(0)).cast("double"),
             "_log_price": F.log1p(F.greatest(F.coalesce(F.col("sls_price"), F.lit(0)), F.lit(0)).cast("double")),
             "_weekday": F.dayofweek("sls_order_dt").cast("double"),
             "_month": F.month("sls_order_dt").cast("double"),
         })
-        for key, name, r in rates:
-            out = out.join(r, key, "left").withColumn(name, F.coalesce(F.col(name), prior))
+        for name, rate in rates.items():
+            out = out.join(rate, rate.columns[0], "left").withColumn(name, F.coalesce(F.col(name), prior))
         return out
 
-    cols = ["_lead_days", "_qty", "_log_price", "_weekday", "_month", "_product_rate", "_customer_rate"]
-    model = _classifier("late", cols).fit(features(shipped))
-    open_lines = sales.filter(F.col("sls_ship_dt").isNull())
-    scored = model.transform(features(open_lines))
-    return scored.select(
+    model = _classifier("late", LATE_FEATURES).fit(features(shipped.filter(~gives_rates)))
+    return lambda lines: model.transform(features(lines))
+
+
+def late_shipment_risk(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Risk that each open order line (no ship date yet) ships after its due date.
+
+    Learned from shipped lines: planned lead time, quantity, price, order weekday
+    and month, and the product's and customer's past late-shipment rates.
+    """
+    lines = _dated_shipments(Layers(spark, source_dir, as_of).silver("crm_sales_details"), as_of)
+    score = _learn_late_risk(lines.filter(F.col("late").isNotNull()))
+    return score(lines.filter(F.col("late").isNull())).select(
         F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"),
         F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("order_date"),
         F.col("sls_due_dt").alias("due_date"), vector_to_array("probability")[1].alias("late_risk"))
 
 
-def late_shipment_holdout_auc(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> float:
-    """Area under the ROC curve of the late-shipment features on shipped lines held out by order number."""
+def late_shipment_holdout_auc(sales: DataFrame, as_of=DEFAULT_AS_OF) -> float:
+    """Area under the ROC curve of the late-shipment model on a fifth of the orders of cleansed order lines, held out of all learning."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    layers = Layers(spark, source_dir, as_of)
-    sales = layers.silver("crm_sales_details").filter(
-        F.col("sls_order_dt").isNotNull() & F.col("sls_due_dt").isNotNull() & F.col("sls_ship_dt").isNotNull())
-    data = sales.withColumns({
-        "late": (F.col("sls_ship_dt") > F.col("sls_due_dt")).cast("double"),
-        "_lead_days": F.date_diff("sls_due_dt", "sls_order_dt").cast("double"),
-        "_qty": F.coalesce(F.col("sls_quantity"), F.lit(0)).cast("double"),
-    })
-    held = F.abs(F.hash(F.upper(F.trim("sls_ord_num")))) % 5 == 0
-    model = _classifier("late", ["_lead_days", "_qty"]).fit(data.filter(~held))
-    return BinaryClassificationEvaluator(labelCol="late").evaluate(model.transform(data.filter(held)))
+    shipped = _dated_shipments(sales, as_of).filter(F.col("late").isNotNull())
+    held = F.pmod(F.xxhash64(F.lit("held out"), order_key()), F.lit(5)) == 0
+    return BinaryClassificationEvaluator(labelCol="late").evaluate(_learn_late_risk(shipped.filter(~held))(shipped.filter(held)))
 
 
 # -- revenue forecast ----------------------------------------------------------------------------
@@ -327,50 +332,56 @@ FORECAST_HORIZON = 6
 FORECAST_SCHEMA = "category string, month date, forecast_revenue double, history_months int"
 
 
-def _fit_forecast(horizon: int):
+def _fit_forecast(end: dt.date, horizon: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        # One category's monthly revenue: least-squares trend plus month-of-year effects.
-        pdf = pdf.sort_values("month")
+        # One category's monthly revenue: a least-squares trend plus month-of-year effects, which are
+        # drawn towards zero, so short histories follow the trend and long ones show their seasons.
         months = pd.to_datetime(pdf["month"])
-        t = (months.dt.year * 12 + months.dt.month).to_numpy(dtype=float)
-        y = pdf["revenue"].to_numpy(dtype=float)
-        start = t.min()
-        x = t - start
-
-        def design(xs, ts):
-            cols = [np.ones_like(xs), xs]
-            if len(y) >= 24:
-                moy = (ts.astype(int) - 1) % 12
-                cols += [(moy == m).astype(float) for m in range(1, 12)]
-            return np.column_stack(cols)
-
-        coef, *_ = np.linalg.lstsq(design(x, t), y, rcond=None)
-        future_t = t.max() + np.arange(1, horizon + 1)
-        pred = design(future_t - start, future_t) @ coef
-        years, mons = (future_t.astype(int) - 1) // 12, (future_t.astype(int) - 1) % 12 + 1
+        t = (months.dt.year * 12 + months.dt.month - 1).to_numpy()
+        start, last = int(t.min()), end.year * 12 + end.month - 1
+        y = np.zeros(last - start + 1)  # months without sales count as zero
+        y[t - start] = pdf["revenue"]
+
+        def design(t: np.ndarray) -> np.ndarray:
+            return np.column_stack([np.ones(len(t)), t - start, t[:, None] % 12 == np.arange(12)]).astype(float)
+
+        shrink = np.eye(14)[2:]
+        coef, *_ = np.linalg.lstsq(np.vstack([design(np.arange(start, last + 1)), shrink]), np.r_[y, np.zeros(12)], rcond=None)
+        future = np.arange(last + 1, last + 1 + horizon)
         return pd.DataFrame({
             "category": pdf["category"].iloc[0],
-            "month": [dt.date(int(a), int(b), 1) for a, b in zip(years, mons)],
-            "forecast_revenue": np.maximum(pred, 0.0),
+            "month": [dt.date(int(m) // 12, int(m) % 12 + 1, 1) for m in future],
+            "forecast_revenue": np.maximum(design(future) @ coef, 0.0),
             "history_months": len(y),
         })
     return fit
 
 
+def forecast_revenue(monthly: DataFrame, end: dt.date, horizon: int = FORECAST_HORIZON) -> DataFrame:
+    """Forecast the ``horizon`` months after ``end`` from rows of category, month and revenue up to ``end``."""
+    ship_package(monthly.sparkSession)
+    history = monthly.filter(F.col("month") <= F.lit(end))
+    return history.groupBy("category").applyInPandas(_fit_forecast(end, horizon), FORECAST_SCHEMA)
+
+
+def monthly_category_revenue(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Revenue per product category and month, without the month that is still running at the load clock."""
+    star = Layers(spark, source_dir, as_of).star
+    lines = star.fact_sales.join(broadcast_if_small(star.dim_products.select("product_key", "category")),
+                                 "product_key", "left")
+    lines = lines.filter(F.col("order_date") < F.lit(as_of_date(as_of).replace(day=1)))
+    return checkpointed(lines.groupBy(F.coalesce("category", F.lit("n/a")).alias("category"),
+                                      F.trunc("order_date", "month").alias("month")).agg(
+        F.coalesce(F.sum(F.col("sales_amount").cast("bigint")), F.lit(0)).cast("double").alias("revenue")))
+
+
 def forecast_monthly_revenue(spark: SparkSession, source_dir: str, horizon: int = FORECAST_HORIZON,
                              as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Revenue forecast per product category for the ``horizon`` months after the last complete month.
+    """Revenue forecast per product category for the ``horizon`` months after the last complete month with sales.
 
-    Spark reduces the fact to one row per category and month (dropping order dates
-    after the load clock); each category's short series is then fitted in pandas.
+    Spark reduces the fact to one row per category and month; each category's short
+    series is then fitted in pandas.
     """
-    ship_package(spark)
-    layers = Layers(spark, source_dir, as_of)
-    star = layers.star
-    lines = star.fact_sales.join(broadcast_if_small(star.dim_products.select("product_key", "category")),
-                                 "product_key", "left")
-    lines = lines.filter(F.col("order_date").isNotNull() & (F.col("order_date") < F.lit(as_of_date(as_of))))
-    monthly = lines.groupBy(F.coalesce("category", F.lit("n/a")).alias("category"),
-                            F.trunc("order_date", "month").alias("month")).agg(
-        F.coalesce(F.sum(F.col("sales_amount").cast("bigint")), F.lit(0)).cast("double").alias("revenue"))
-    return monthly.groupBy("category").applyInPandas(_fit_forecast(horizon), FORECAST_SCHEMA)
+    monthly = monthly_category_revenue(spark, source_dir, as_of)
+    end = monthly.select(F.max("month")).first()[0] or as_of_date(as_of)
+    return forecast_revenue(monthly, end, horizon)

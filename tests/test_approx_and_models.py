@@ -1,7 +1,9 @@
 """Approximate queries against exact brute force, sampling bounds, and held-out model accuracy."""
 
+import datetime as dt
 import math
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -96,6 +98,50 @@ def test_churn_model_beats_chance_on_a_later_period(spark, data_root):
     assert models.churn_backtest_auc(spark, os.path.join(data_root, "sf0.01")) >= 0.65
 
 
+def test_late_shipment_model_ranks_held_out_orders(spark):
+    # Made up: half of the lines of every fourth product ship late, and a twentieth of all others. The second set has no pattern.
+    draw, ordered = random.Random(5), dt.date(2024, 1, 1)
+
+    def lines(share):
+        for i in range(6000):
+            product = draw.randrange(20)
+            shipped = ordered + dt.timedelta(days=9 if draw.random() < share(product) else 3)
+            yield f"SO{i}", f"PN-{product}", draw.randrange(900), ordered, shipped, ordered + dt.timedelta(days=5), 1, 10
+
+    schema = "sls_ord_num string, sls_prd_key string, sls_cust_id int, sls_order_dt date, sls_ship_dt date, sls_due_dt date, " \
+             "sls_quantity int, sls_price int"
+    assert models.late_shipment_holdout_auc(spark.createDataFrame(list(lines(lambda p: 0.05 if p % 4 else 0.5)), schema)) >= 0.75
+    assert abs(models.late_shipment_holdout_auc(spark.createDataFrame(list(lines(lambda p: 0.2)), schema)) - 0.5) <= 0.1
+
+
+def test_forecast_finds_trend_and_seasons(spark):
+    # Made up: 100 a month more each month, and 5000 more every December; the second category sold in one month only.
+    def amount(i):
+        return 1000.0 + 100 * i + 5000 * (i % 12 == 11)
+
+    rows = [("bikes", dt.date(2020 + i // 12, i % 12 + 1, 1), amount(i)) for i in range(60)]
+    monthly = spark.createDataFrame([*rows, ("bells", dt.date(2024, 1, 1), 60.0)], "category string, month date, revenue double")
+    got = {(r.category, r.month): r for r in models.forecast_revenue(monthly, dt.date(2023, 12, 1), 12).collect()}
+    assert len(got) == 12  # nothing is known of the second category by then
+    for category, month, revenue in rows[48:]:
+        assert abs(got[category, month].forecast_revenue - revenue) <= 0.2 * revenue
+    later = {r.month: r for r in models.forecast_revenue(monthly, dt.date(2024, 6, 1), 2).collect() if r.category == "bells"}
+    assert [r.history_months for r in later.values()] == [6, 6]  # months without sales belong to the history
+
+
+def test_forecast_is_close_to_held_back_months(spark, data_root):
+    monthly = models.monthly_category_revenue(spark, os.path.join(data_root, "sf0.01"))
+    revenue = {(r.category, r.month): r.revenue for r in monthly.collect()}
+    last = max(month for _, month in revenue)
+    end = (last.replace(day=1) - dt.timedelta(days=170)).replace(day=1)
+    error = naive = 0.0
+    for r in models.forecast_revenue(monthly, end, 5).collect():
+        actual = revenue.get((r.category, r.month), 0.0)
+        error += abs(r.forecast_revenue - actual)
+        naive += abs(revenue.get((r.category, r.month.replace(year=r.month.year - 1)), 0.0) - actual)
+    assert 0 < error < naive
+
+
 def test_segments_are_separated(spark, data_root):
     assert models.segment_silhouette(spark, os.path.join(data_root, "sf0.01")) >= 0.3
 
@@ -105,4 +151,4 @@ def test_models_run_after_a_warehouse_load_in_the_same_session(spark, sf_small,
 
     loads.bronze_load(spark, sf_small, root=str(tmp_path / "wh"))
     assert models.customer_churn_scores(spark, sf_small).count() > 0
-    assert models.late_shipment_risk(spark, sf_small).count() >= 0
+    assert models.late_shipment_risk(spark, sf_small).filter("late_risk between 0 and 1").count() > 0
