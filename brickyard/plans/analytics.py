@@ -113,12 +113,12 @@ def top_customers_by_revenue(spark: SparkSession, source_dir: str, top: int = 10
                              as_of=DEFAULT_AS_OF) -> DataFrame:
     """Customers ranked by lifetime revenue, the top ``top`` ranks with all ties."""
     totals = checkpointed(_customer_totals(_sales(spark, source_dir, as_of)))
-    # Distributed top-k: the smallest revenue among the top rows bounds the candidates.
-    threshold = totals.orderBy(F.col("revenue").desc()).limit(top).agg(F.min("revenue")).scalar()
-    candidates = totals.filter(F.col("revenue") >= threshold)
-    ranked = candidates.withColumn("rank", F.rank().over(Window.orderBy(F.col("revenue").desc())))
-    return ranked.filter(F.col("rank") <= top).select(
-        "customer_id", "revenue", "order_count", F.col("rank").cast("int"))
+    # Ranks are counted over distinct revenues, at most ``top`` of them, so customers with equal revenue never meet in one task.
+    best = totals.groupBy("revenue").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.col("revenue").desc()).limit(top)
+    above = Window.orderBy(F.col("revenue").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = best.select("revenue", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return totals.join(F.broadcast(ranks.filter(F.col("rank") <= top)), "revenue").select(
+        "customer_id", "revenue", "order_count", "rank")
 
 
 def customer_order_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
