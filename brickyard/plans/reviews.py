@@ -68,9 +68,9 @@ def preview_product_validity(spark: SparkSession, source_dir: str, keys: Sequenc
                              as_of=DEFAULT_AS_OF) -> DataFrame:
     """Source end dates beside the rebuilt ones, for all products or the given full product keys."""
     raw = Layers(spark, source_dir, as_of).bronze("crm_prd_info")
+    if keys is not None:  # validity depends on versions of the same key only
+        raw = filter_in(raw, "prd_key", keys, fold=True)
     derived = derive_validity(raw, [fold_key("prd_key")], "prd_start_dt", "derived_end_date", tie_break=["prd_id"])
-    if keys is not None:
-        derived = filter_in(derived, "prd_key", keys, fold=True)
     return derived.select(
         "prd_id", "prd_key",
         F.col("prd_start_dt").cast("date").alias("start_date"),

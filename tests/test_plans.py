@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from brickyard.plans import analytics, checks, feed, gold, silver
+from brickyard.plans import analytics, checks, feed, gold, reviews, silver
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -52,3 +52,11 @@ def test_fact_lookups_do_not_shuffle_the_fact(spark, sf_small):
     assert plan.count("BroadcastHashJoin") >= 2
     scan = [l for l in plan.splitlines() if "crm_sales_details.parquet" in l]
     assert scan
+
+
+def test_validity_of_chosen_products_equals_that_of_all(spark, sf_small):
+    every = reviews.preview_product_validity(spark, sf_small).collect()
+    keys = {r.prd_key for r in every[:5]}
+    folded = {key.rstrip().upper() for key in keys}
+    chosen = reviews.preview_product_validity(spark, sf_small, keys=sorted(keys)).collect()
+    assert sorted(map(repr, chosen)) == sorted(repr(r) for r in every if r.prd_key and r.prd_key.rstrip().upper() in folded)
