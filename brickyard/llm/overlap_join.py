@@ -4,11 +4,12 @@ Two documents link if their sets of shingles are alike enough. Links lead to gro
 which are what the join returns, so copies are never expanded into pairs.
 
 1. Documents with equal sets form a class; classes are compared from here on.
-2. Each set is dealt into more segments than the number of shingles in which linked sets of
-   its size can differ, so linked sets have at least one segment in common. Documents that
-   merely quote the same passage rarely do: their own shingles are spread over all
-   segments. Classes that share a segment, directly or through others, form a block. Most
-   documents are in none.
+2. Each large set is dealt into more segments than the number of shingles in which linked
+   sets of its size can differ, so linked sets have at least one segment in common. Documents
+   that merely quote the same passage rarely do: their own shingles are spread over all
+   segments. In small sets that segment could be empty. They are compared by their smallest
+   hashes instead, as many as it takes for linked sets to share one. Classes that share a
+   segment or such a hash, directly or through others, form a block. Most documents are in none.
 3. Within a block, an inverted index answers T-occurrence searches: which sets hold at
    least T of a set's shingles? The short lists are merged; the sets that could still
    reach T are then looked up in the long lists by binary search (DivideSkip).
@@ -33,10 +34,9 @@ from brickyard.session import ship_package
 #: Sizes are classed by powers of this; all sets of a class, and those just below it, use the same number of segments.
 CLASS_WIDTH = 1.5
 
-#: From this many segments on, those with a single shingle aren't compared: linked sets then share larger ones, too. (With
-#: the most differences allowed, over a third of the segments stay equal; that none of them has two shingles
-#: is less likely than that two shingles have the same hash.)
-MANY_SEGMENTS = 20
+#: Size classes that end below this many shingles are compared by their smallest hashes, the others by segments of two or
+#: more shingles. (At 80 %, linked sets of 130 shingles have no such segment in common with a chance of about 1e-13.)
+SMALL_SET = 130
 
 #: Shingles that one search task holds at most, about; larger blocks are cut into shards that are compared in pairs.
 TASK_SHINGLES = 2_000_000
@@ -111,21 +111,23 @@ def _search(own: np.ndarray, x: int, sizes: np.ndarray, percent: int, keys: np.n
 
 
 def segments(own: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of a set's segments, for its own size class and for the next if larger sets there can link with it."""
+    """Hashes of which linked sets share at least one: a set's smallest, its segments, or both if it can link with larger sets."""
     if not len(own):
         return np.zeros(0, np.int64)
-    size_class = int(np.searchsorted(_BOUNDS, len(own), "right"))
     found = []
-    for k in (size_class, size_class + 1):
-        if k > size_class and 100 * len(own) < percent * _BOUNDS[size_class]:
-            break
-        n = int(2 * _BOUNDS[k] * (100 - percent) / (100 + percent)) + 1
-        segment = (own >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)
-        starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-        hashes = np.add.reduceat((own ^ own >> np.uint64(31)) * _FACTOR, starts)
-        hashes = (hashes ^ (segment[starts] << np.uint64(8) | np.uint64(k))) * _FACTOR
-        hashes ^= hashes >> np.uint64(29)
-        found.append(hashes[np.diff(np.r_[starts, len(own)]) > 1] if n >= MANY_SEGMENTS else hashes)
+    k = size_class = int(np.searchsorted(_BOUNDS, len(own), "right"))
+    while k == size_class or 100 * len(own) >= percent * _BOUNDS[k - 1]:  # sets of class k can link with this one
+        if _BOUNDS[k] < SMALL_SET:
+            found = [own[:len(own) + percent * len(own) // -100 + 1]]  # linked sets lack no more than all but one of these
+        else:
+            n = int(2 * _BOUNDS[k] * (100 - percent) / (100 + percent)) + 1
+            segment = (own >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)
+            starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
+            hashes = np.add.reduceat((own ^ own >> np.uint64(31)) * _FACTOR, starts)
+            hashes = (hashes ^ (segment[starts] << np.uint64(8) | np.uint64(k))) * _FACTOR
+            hashes ^= hashes >> np.uint64(29)
+            found.append(hashes[np.diff(np.r_[starts, len(own)]) > 1])
+        k += 1
     return np.concatenate(found).view(np.int64)
 
 

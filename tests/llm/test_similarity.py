@@ -45,6 +45,19 @@ def test_groups_equal_brute_force(spark, percent, size):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
+@pytest.mark.parametrize("percent", [60, 80, 85])
+def test_near_copies_of_every_length_meet(percent):
+    draw = np.random.default_rng(percent)
+    for n in [*range(1, 150), 200, 400]:
+        for _ in range(20):
+            changed = draw.integers(0, n * (100 - percent) // (100 + percent) + 1)
+            values = draw.integers(0, 1 << 64, n + changed, np.uint64)
+            one, other = np.sort(values[:n]), np.sort(values[changed:])
+            assert np.intersect1d(overlap_join.segments(one, percent), overlap_join.segments(other, percent)).size
+            fewer = one[np.sort(draw.permutation(n)[:-(-percent * n // 100)])]
+            assert np.intersect1d(overlap_join.segments(one, percent), overlap_join.segments(fewer, percent)).size
+
+
 def test_sharded_blocks_give_the_same_groups(spark, monkeypatch):
     docs = spark.createDataFrame([(i, t, "k", 0) for i, t in enumerate(near_copies(3, 60))], SCHEMA)
     whole = set(overlap_join.link_documents(docs).collect())
