@@ -11,6 +11,8 @@ neighbouring suffixes. This job sorts only suffixes that can have an equal neigh
    same key, at the edges of repeats, must single positions be compared.
 3. One copy of each such stretch goes to the task of its key. There, a difference-cover
    suffix array is built over all of them, and the strings at neighbouring suffixes are compared.
+   A key with more stretches than one array should cover, such as a passage that many documents
+   quote, is spread over tasks: its strings are counted by their hash and distance to the anchor.
 """
 
 from __future__ import annotations
@@ -112,8 +114,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     keys = kinds.groupBy("key").agg(F.sum("n").alias("total"), F.count("stretch").alias("kinds")).filter("total > 1")
     kinds = staged(kinds.join(keys, "key").select("key", "stretch", "n", "kinds", "one.*"), "repeated-stretches")
 
-    # The edges: stretches that share a key with different ones.
-    edges = kinds.filter("kinds > 1").groupBy("text_key").agg(F.collect_list(F.struct("first", "key", "stretch")).alias("edges"))
+    # The edges: stretches that share a key with different ones. None is longer than ``length`` and a quarter.
+    crowded = F.col("kinds") > _SORTED_BYTES // (length + length // 4)
+    edge = F.struct("first", "key", "stretch")
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,6 +125,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     kind = rows.schema["doc_id"].dataType.simpleString()
     by_text = rows.mapInArrow(keyed, f"doc_id {kind}, text string, text_key long")
 
+    def with_edges(chosen: DataFrame, name: str) -> DataFrame:
+        edges = chosen.groupBy("text_key").agg(F.collect_list(edge).alias("edges"))
+        return by_text.join(broadcast_if_small(staged(edges, name)), "text_key").select("text", "edges")
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -133,7 +140,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_pydict({"key": pa.array([x[0] for x in found], pa.int64()), "stretch": pa.array([x[1] for x in found], pa.int64()),
                                               "data": pa.array([x[2] for x in found], pa.binary())})
 
-    pieces = by_text.join(broadcast_if_small(staged(edges, "edges")), "text_key").select("text", "edges") \
+    pieces = with_edges(kinds.filter((F.col("kinds") > 1) & ~crowded), "edges") \
         .mapInArrow(cut, "key long, stretch long, data binary").repartition("key").sortWithinPartitions("key")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,6 +156,27 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
             yield _flags(waiting, length)
 
     flags = pieces.mapInArrow(compare, "stretch long, starts array<int>")
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, own in zip(batch.column("text"), batch.column("edges"), strict=True):
+                data = text.as_py().encode()
+                first, last, anchor = stretches(np.frombuffer(data, np.uint8), length)
+                at = np.searchsorted(first, [e["first"].as_py() for e in own])
+                sizes = last[at] - first[at] + 1
+                offsets = np.concatenate([np.arange(n) for n in sizes])
+                starts = np.repeat(first[at], sizes) + offsets
+                yield pa.RecordBatch.from_pydict({
+                    "key": np.repeat([e["key"].as_py() for e in own], sizes), "stretch": np.repeat([e["stretch"].as_py() for e in own], sizes),
+                    "start": offsets.astype(np.int32), "distance": np.repeat(anchor[at], sizes) - starts, "string": _hashes(data, starts, starts + length)})
+
+    if not kinds.filter(crowded).isEmpty():
+        strings = with_edges(kinds.filter(crowded), "crowded-edges").mapInArrow(spell, "key long, stretch long, start int, distance long, string long")
+        strings = staged(strings, "crowded-strings")
+        same = ["key", "distance", "string"]
+        repeated = strings.groupBy(same).agg(F.count("start").alias("n")).filter("n > 1").select(same)
+        found = strings.join(broadcast_if_small(staged(repeated, "crowded-repeats")), same)
+        flags = flags.union(found.groupBy("stretch").agg(F.collect_list("start").alias("starts")))
     # Where a stretch occurs more than once, all of its strings do.
     whole = kinds.filter("n > 1").select("stretch", F.lit(None).cast("array<int>").alias("starts"))
     flags = staged(flags.join(whole, "stretch", "left_anti").filter("size(starts) > 0").union(whole), "repeated-starts")

@@ -1,6 +1,7 @@
 """Similarity joins, fingerprints, repeats and vector search against brute-force versions on made-up rows."""
 
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -83,7 +84,9 @@ def test_suffix_arrays():
         assert suffix_array(letters).tolist() == sorted(range(n), key=lambda i: letters[i:].tolist())
 
 
-def test_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("sorted_bytes", [repeats._SORTED_BYTES, 400])
+def test_repeats_equal_brute_force(spark, monkeypatch, sorted_bytes):
+    monkeypatch.setattr(repeats, "_SORTED_BYTES", sorted_bytes)
     draw, length = random.Random(5), 64
     parts = ["".join(draw.choices("abcdé ", k=draw.choice([20, 70, 200]))) for _ in range(12)] + ["a" * 150]
     texts = ["".join(draw.choices(parts, k=draw.randrange(4))) for _ in range(50)] + [None, "", parts[2], parts[2]]
@@ -98,6 +101,23 @@ def test_repeats_equal_brute_force(spark):
     assert found == expected
 
 
+def test_a_passage_quoted_everywhere_is_not_sorted_in_one_task(spark, monkeypatch):
+    draw, length, most = random.Random(6), 64, 4000
+    passage = "".join(draw.choices(string.ascii_letters, k=58))  # shorter than a repeat
+    texts = ["".join(draw.choices(string.ascii_letters, k=80)) + passage + "".join(draw.choices(string.ascii_letters, k=80)) for _ in range(300)]
+    sort = repeats._flags
+
+    def bounded(waiting, length):
+        assert sum(len(data) for _, data in waiting) < 2 * most
+        return sort(waiting, length)
+
+    monkeypatch.setattr(repeats, "_SORTED_BYTES", most)
+    monkeypatch.setattr(repeats, "_flags", bounded)
+    docs = spark.createDataFrame([(i, t, "k", 0) for i, t in enumerate([*texts, "x" + texts[0][60:170]])], SCHEMA)
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in repeats.remove_repeats(docs, length).collect() if r.spans}
+    assert found == {0: [(60, 170)], 300: [(1, 111)]}
+
+
 def test_fingerprints(spark):
     words = [f"w{i}" for i in range(4000)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:1000])), (3, " ".join(words[:2000] + [f"x{i}" for i in range(2000)])), (4, "few words"), (5, None), (6, " ")]
