@@ -78,15 +78,15 @@ def _last_served(entries: DataFrame, budget: float, slices: int) -> float:
 
 
 def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most_repeats: int = MOST_REPEATS, seed: int = 0,
-                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", order_col: str | None = None) -> DataFrame:
     """How often the mix uses each document.
 
     Columns: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (words of its source in the mix),
-    ``copies`` (0 to ``most_repeats``). Documents are used whole. The shuffled order follows from a hash of id, text
-    and ``seed``, so reruns agree however the table is stored. Null sources form one source;
+    ``copies`` (0 to ``most_repeats``). Documents are used whole. The shuffled order follows from a hash of ``order_col``
+    (the id, if not given), text and ``seed``, so reruns agree however the table is stored. Null sources form one source;
     documents without words are not used; an empty table gives an empty result.
     """
-    place = F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed)) / F.lit(2.0 ** 64) + 0.5
+    place = F.xxhash64(F.col(order_col or id_col), F.col(text_col), F.lit(seed)) / F.lit(2.0 ** 64) + 0.5
     rows = staged(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
                               F.least(place, F.lit(1 - 2.0 ** -52)).alias("_place")), "mix-sizes")
     targets = staged(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_repeats),

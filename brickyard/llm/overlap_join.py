@@ -160,7 +160,7 @@ def link_documents(docs: DataFrame, percent: int = 80, size: int = 5, id_col: st
     blocks = connected_components(parts.join(broadcast_if_small(shared), "segment").select(F.col("key").alias("a"), F.col("least").alias("b")))
 
     members = staged(with_words.join(broadcast_if_small(blocks.withColumnRenamed("node", "key")), "key").groupBy("key", "component").agg(
-        F.min_by(F.struct("doc_id", "n_shingles"), F.struct("doc_id")).alias("one")).select("key", "component", "one.*"), "block-members")
+        F.min_by(F.struct("doc_id", "n_shingles"), F.struct(F.isnull("doc_id"), "doc_id")).alias("one")).select("key", "component", "one.*"), "block-members")
     total = members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
     shards = F.ceil(F.col("total") / TASK_SHINGLES)
     members = staged(members.join(total, "component").select("key", F.col("component").alias("block"), "doc_id", shards.alias("shards")), "block-shards")

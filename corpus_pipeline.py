@@ -16,15 +16,22 @@ from brickyard.operators.relational import broadcast_if_small
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``row_id``, as ids can be null or repeated. It is stored, so that all steps see the same."""
+    return staged(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_id")), "numbered")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id isn't in ``dropped``."""
-    return docs.join(broadcast_if_small(staged(dropped.select("doc_id"), "dropped")), "doc_id", "left_anti").select(COLUMNS)
+    """The documents whose ``row_id`` isn't in ``dropped``."""
+    return docs.join(broadcast_if_small(staged(dropped.select("row_id"), "dropped")), "row_id", "left_anti").select(COLUMNS)
 
 
 def recognised_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those that resemble no language that the labelled documents are in."""
+    docs = _numbered(docs)
     models = language_models.learn_languages(docs.filter(learning_rows()))
-    return _without(docs, language_models.identify_languages(docs, models).filter("not accepted"))
+    found = language_models.identify_languages(docs, models, "row_id").withColumnRenamed("doc_id", "row_id")
+    return _without(docs, found.filter("not accepted"))
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,15 +41,19 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _without(docs, overlap_join.link_documents(docs).filter("doc_id != component_id"))
+    """Keep one document of each group of near copies: that with the smallest id."""
+    docs = _numbered(docs)
+    linked = staged(overlap_join.link_documents(docs, id_col="row_id").withColumnRenamed("doc_id", "row_id"), "linked")
+    order = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"), "row_id")
+    kept = docs.select("row_id", order.alias("order")).join(linked, "row_id").groupBy("component_id").agg(F.min("order")["row_id"].alias("row_id"))
+    return _without(docs, linked.join(kept, "row_id", "left_anti"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and drop documents until the sources have their weights in the mix."""
-    copies = mixing.mix_sources(docs, [3, 1, 2], 1.5).select("doc_id", "copies")
-    copies = broadcast_if_small(staged(copies.groupBy("doc_id").agg(F.max("copies").alias("copies")), "copies"))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(COLUMNS)
+    docs = _numbered(docs)
+    copies = mixing.mix_sources(docs, [3, 1, 2], 1.5, id_col="row_id", order_col="doc_id").select(F.col("doc_id").alias("row_id"), "copies")
+    return docs.join(broadcast_if_small(staged(copies, "copies")), "row_id").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(COLUMNS)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
