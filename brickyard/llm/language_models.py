@@ -21,14 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.llm.common import id_and_text, text_chunks
+from brickyard.llm.common import id_and_text, staged, text_chunks
 from brickyard.session import ship_package
 
 ORDER = 4
 
-#: Texts to learn from are a sample of whole documents of about this many characters per language.
-LEARNED_CHARACTERS = 10_000_000
-
 #: The language of texts without any letter.
 UNDETERMINED = "und"
 
@@ -149,15 +146,11 @@ class LanguageModels:
         """Bits per letter over the usual, weighed by length: short texts vary more."""
         return (bits[np.arange(len(best)), best] - self.usual[best]) * np.sqrt(np.minimum(letters, 400))
 
-    def calibrate(self, letters: np.ndarray, bits: np.ndarray, truth: np.ndarray) -> None:
-        """Set what is usual, and the limit of rejection, on labelled texts."""
-        own = bits[np.arange(len(truth)), truth]
-        weight = letters.astype(float)
-        size = len(self.languages)
-        everywhere = (own @ weight) / max(weight.sum(), 1)
-        known = np.bincount(truth, weight, size)
-        self.usual = np.where(known > 0, np.bincount(truth, weight * own, size) / np.maximum(known, 1), everywhere)
-        self.limit = np.full(size, TOLERANCE * max(1.0, self.excess(letters, bits, truth).max(initial=0.0)))
+    def calibrate(self, usual: dict[str, float], excess: float) -> None:
+        """Set what is usual, and the limit of rejection from the largest excess among labelled texts."""
+        everywhere = max(usual.values(), default=0.0)
+        self.usual = np.array([usual.get(language, everywhere) for language in self.languages])
+        self.limit = np.full(len(self.languages), TOLERANCE * max(1.0, excess))
 
     def predict(self, texts: list[str]) -> pd.DataFrame:
         letters, bits = self.measure(texts)
@@ -185,50 +178,56 @@ def _find(table: tuple[np.ndarray, np.ndarray], wanted: np.ndarray, missing: flo
     return np.where((keys[at] == wanted)[:, None], values[at], missing)
 
 
-def learn_languages(docs: DataFrame, order: int = ORDER, learned_characters: int = LEARNED_CHARACTERS,
-                    id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModels | None:
+def learn_languages(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id", text_col: str = "text",
+                    lang_col: str = "lang") -> LanguageModels | None:
     """Models of all languages in ``lang_col``; None if no row has both a language and a text with letters.
 
-    From each language, whole documents are sampled by a hash of their text until about
-    ``learned_characters`` are expected, which bounds the models' size. Nine tenths of the sample
-    are counted, the rest sets the limits of rejection.
+    All texts are counted. The limits of rejection are set before, on a tenth of them, with models that know only the
+    others. A language whose texts can't be divided so, as all are copies of one, is measured on what it was learned from.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    sizes = rows.groupBy("lang").agg(F.sum(F.length("text")).alias("characters"))
-    share = F.xxhash64("text", F.lit(order)) / F.lit(2.0 ** 64) + 0.5
-    part = F.pmod(F.xxhash64("text"), F.lit(10))
-    sample = rows.join(F.broadcast(sizes), "lang").filter(share * F.col("characters") < learned_characters)
+    rows = rows.filter(F.col("text").rlike(r"[\p{L}\p{Cn}]"))  # letters, and what may be one in a later Unicode version
+    held = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
+    undivided = [x.lang for x in rows.groupBy("lang").agg(F.min(held).alias("all"), F.max(held).alias("any")).filter("all = any").collect()]
+    whole = F.col("lang").isin(undivided)
+    rows = rows.select("lang", "text", (~held | whole).alias("early"), (held | whole).alias("measured"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages = batch.column("lang").to_pylist()
+            kinds = list(zip(batch.column("lang").to_pylist(), batch.column("early").to_pylist(), strict=True))
             for start, texts in text_chunks(batch, "text"):
-                for language in sorted(set(languages[start:start + len(texts)])):
-                    own = [t for t, x in zip(texts, languages[start:], strict=False) if x == language]
+                for language, early in sorted(set(kinds[start:start + len(texts)])):
+                    own = [t for t, x in zip(texts, kinds[start:], strict=False) if x == (language, early)]
                     sequences, which, _ = _sequences(_letters(own, order)[0], order)
                     grams = [row.tobytes().decode("utf-32-le") for row in sequences]
-                    yield pa.RecordBatch.from_pydict({"lang": [language] * len(grams), "gram": pa.array(grams, pa.string()),
-                                                      "n": np.bincount(which, minlength=len(grams)).astype(np.int64)})
+                    n = np.bincount(which, minlength=len(grams)).astype(np.int64)
+                    yield pa.RecordBatch.from_pydict({"lang": [language] * len(grams), "gram": pa.array(grams, pa.string()), "n": n, "early": n * early})
 
-    counts = sample.filter(part > 0).select("lang", "text").mapInArrow(count, "lang string, gram string, n long")
-    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+    counts = rows.select("lang", "text", "early").mapInArrow(count, "lang string, gram string, n long, early long")
+    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("early").alias("early")).toPandas()
     if counts.empty:
         return None
-    models = LanguageModels.learn(counts, order)
+    early = LanguageModels.learn(counts[counts["early"] > 0].drop(columns="n").rename(columns={"early": "n"}), order)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages = batch.column("lang").to_pylist()
             for start, texts in text_chunks(batch, "text"):
-                letters, bits = models.measure(texts)
-                yield pa.RecordBatch.from_pydict({"lang": languages[start:start + len(texts)], "letters": letters, "bits": list(bits)})
-
-    known = sample.filter((part == 0) & F.col("lang").isin(models.languages)).select("lang", "text")
-    found = known.mapInArrow(measure, "lang string, letters long, bits array<double>").filter("letters > 0").toPandas()
-    truth = np.array([models.languages.index(x) for x in found["lang"]], np.int64)
-    bits = np.array(found["bits"].tolist()).reshape(-1, len(models.languages))
-    models.calibrate(found["letters"].to_numpy(), bits, truth)
+                letters, bits = early.measure(texts)
+                own = [early.languages.index(x) for x in languages[start:start + len(texts)]]
+                yield pa.RecordBatch.from_pydict({"lang": languages[start:start + len(texts)], "letters": letters, "bits": bits[np.arange(len(own)), own]})
+
+    known = rows.filter(F.col("measured") & F.col("lang").isin(early.languages)).select("lang", "text")
+    found = staged(known.mapInArrow(measure, "lang string, letters long, bits double").filter("letters > 0"), "measured-texts")
+    usual = {x.lang: x.usual for x in found.groupBy("lang").agg((F.sum(F.col("letters") * F.col("bits")) / F.sum("letters")).alias("usual")).collect()}
+    # Texts that a model was learned from need fewer bits than others of their language will.
+    divided = [x for language, x in usual.items() if language not in undivided]
+    usual = {language: max([x, *divided]) if language in undivided else x for language, x in usual.items()}
+    means = docs.sparkSession.createDataFrame(list(usual.items()), "lang string, usual double")
+    excess = (F.col("bits") - F.col("usual")) * F.sqrt(F.least("letters", F.lit(400)))
+    models = LanguageModels.learn(counts.drop(columns="early"), order)
+    models.calibrate(usual, found.join(F.broadcast(means), "lang").agg(F.max(excess)).first()[0] or 0.0)
     return models
 
 
@@ -242,7 +241,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None, id_col: s
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(models)  # bounded by the characters learned from
+    shared = spark.sparkContext.broadcast(models)  # grows with the distinct letter sequences, not with the texts
     names = ["lang_pred", "score", "bits_per_letter", "accepted"]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,17 @@ def test_languages_of_unseen_texts(spark):
     assert language_models.identify_languages(learned, None).filter("lang_pred != 'und'").count() == 0
 
 
+def test_a_language_of_one_text_is_learned(spark):
+    draw = random.Random(4)
+    rows = [(words(draw, "aa", 40), "aa") for _ in range(60)]
+    lone = spark.createDataFrame([(words(draw, "bb", 40),) for _ in range(60)], "text string").filter("pmod(xxhash64(text), 10) = 0").first().text
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate([*rows, (lone, "bb"), (lone, "bb")])], "doc_id long, text string, lang string")
+    found = language_models.identify_languages(docs, language_models.learn_languages(docs)).collect()
+    assert all(r.accepted and r.lang_pred == ("aa" if r.doc_id < 60 else "bb") for r in found)
+    only = docs.filter("lang = 'bb'")
+    assert language_models.identify_languages(only, language_models.learn_languages(only)).filter("accepted").count() == 2
+
+
 def test_toxicity_of_unseen_texts(spark):
     draw = random.Random(1)
     rows = []
