@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 #: Words per shingle.
 SHINGLE = 5
 
-#: Share of the hashes that a fingerprint keeps.
-KEPT = 1 / 8
+#: Share of the hashes that a fingerprint keeps: enough for texts of a few dozen words.
+KEPT = 1 / 2
 
 _LEAST = -(1 << 63)
 

@@ -131,6 +131,12 @@ def test_fingerprints(spark):
     assert found[5, 6].near == 1.0 and found[5, 6].text == "" and len(found[4, 4].text) == 16
 
 
+def test_fingerprints_of_short_texts_show_a_shared_half(spark):
+    rows = [(" ".join(f"w{i}_{j}" for j in range(52)), " ".join(f"{'w' if j < 26 else 'x'}{i}_{j}" for j in range(52))) for i in range(300)]
+    near = spark.createDataFrame(rows, "one string, other string").select(likeness(fingerprint(F.col("one")), fingerprint(F.col("other"))).alias("near"))
+    assert near.filter("near = 0").count() == 0
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(2)
     data = draw.standard_normal((900, 24)).astype("f4")
