@@ -9,9 +9,12 @@ from brickyard.llm import (
     bit_codes,
     boilerplate,
     byte_pairs,
+    centroids,
     language_models,
+    middles,
     mixing,
     overlap_join,
+    packing,
     repeats,
     token_records,
     toxicity,
@@ -81,3 +84,26 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's pieces lie in training sequences of 2048 tokens."""
+    packed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), capacity=2048, end_id=0)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of all embeddings after ten rounds, with a digest of each one's centroid."""
+    stored = centroids.store_vectors(read_table(spark, folder, "embeddings"), dimension=64, scale=1024)
+    learned = centroids.learn_centroids(stored, k=8, rounds=10, seed=3)
+    found = centroids.with_inertia(centroids.assign(stored, learned), learned)
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of all documents as fill-in-the-middle examples, with digests of these and of the texts rebuilt from them."""
+    found = middles.fill_in_middle(read_table(spark, folder, "documents"), percent=50, suffix_first=80, unit="word", seed=42)
+    text = middles.restored(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(text, 256).alias("restored_sha256"))
