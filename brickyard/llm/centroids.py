@@ -159,11 +159,11 @@ def _moves(stored: VectorFile, old: np.ndarray | None, new: np.ndarray) -> tuple
         yield pa.RecordBatch.from_arrays([pa.array(range(k), pa.int32()), pa.array(sizes), pa.array(sums.tolist(), pa.list_(pa.int64()))], ["cluster", "n", "sums"])
 
     parts = stored.cells.mapInArrow(compare, "cluster int, n long, sums array<long>")
-    totals = parts.groupBy("cluster").agg(F.sum("n"), *[F.sum(F.get("sums", F.lit(i)).cast("decimal(38,0)")) for i in range(dimension)])
+    values = parts.select("cluster", F.posexplode(F.array_append("sums", F.col("n"))).alias("part", "value"))
     found = np.zeros((k, dimension + 1), object)
-    for cluster, *values in totals.collect():  # a row per cluster
-        found[cluster] = list(map(int, values))
-    return found[:, 0], found[:, 1:]
+    for cluster, part, value in values.groupBy("cluster", "part").agg(F.sum(F.col("value").cast("decimal(38,0)"))).collect():  # a row per component
+        found[cluster, part] = int(value)
+    return found[:, -1], found[:, :-1]
 
 
 def learn_centroids(stored: VectorFile, k: int = 8, rounds: int = 10, seed: int = 3) -> np.ndarray:
