@@ -32,8 +32,8 @@ from brickyard.session import ship_package
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded pieces and compatible pairs remembered per Python worker; the memory starts afresh beyond it.
-REMEMBERED = 600_000
+#: Compatible pairs, encoded pieces, and characters of these remembered per Python worker; the memory starts afresh beyond them.
+REMEMBERED, REMEMBERED_CHARACTERS = 300_000, 5_000_000
 
 #: Rank of a pair that never merges.
 NEVER = 1 << 62
@@ -147,13 +147,16 @@ class TextEncoder:
     def __init__(self, table: TokenTable, pattern: str = SPLIT_PATTERN):
         self.table, self._split = table, regex.compile(pattern).findall
         self._known: dict[str, bytes] = {}
+        self._characters = 0
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces in sorted order: each continues from the prefix it shares with the one before."""
-        if len(self._known) > REMEMBERED:
+        if len(self._known) > REMEMBERED or self._characters > REMEMBERED_CHARACTERS:
             self._known.clear()
+            self._characters = 0
         encoding = PrefixEncoding(self.table)
         for piece in sorted(pieces - self._known.keys()):
+            self._characters += len(piece)
             data = piece.encode()
             encoding.cut(len(os.path.commonprefix((encoding.data, data))))
             encoding.append(data[len(encoding.data):])
@@ -186,10 +189,10 @@ def _ranks(docs: DataFrame, ranks_path: str):
         return docs.sparkSession.sparkContext.broadcast(f.read())
 
 
-def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """Token ids of every whole text: ``doc_id``, ``ids`` (packed little-endian unsigned 32-bit integers).
 
-    A null or empty text has no ids. Rows are independent of each other: null and
+    With ``decoded``, the bytes that the ids stand for follow, decoded by the worker that encoded them. A null or empty text has no ids. Rows are independent of each other: null and
     repeated document ids keep their rows, an empty table gives an empty result, and
     other columns of ``docs`` are ignored.
     """
@@ -198,11 +201,14 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks_path, ranks.value)
         for batch in batches:
-            ids = pa.array((x for _, texts in text_chunks(batch, "text") for x in encoder.encode(texts)), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            for start, texts in text_chunks(batch, "text"):
+                columns = {"doc_id": batch.column("doc_id").slice(start, len(texts)), "ids": pa.array(encoder.encode(texts), pa.binary())}
+                if decoded:
+                    columns["decoded"] = pa.array([encoder.decode(x.as_py()) for x in columns["ids"]], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = id_and_text(docs, id_col, text_col)
-    return rows.mapInArrow(encoded, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
+    return rows.mapInArrow(encoded, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary" + ", decoded binary" * decoded)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:

@@ -26,7 +26,7 @@ from brickyard.session import scratch_path
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the byte-level vocabulary, decode the ids, and return digests of both."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    return byte_pairs.digest(byte_pairs.decode(byte_pairs.encode(read_table(spark, folder, "documents"), ranks), ranks))
+    return byte_pairs.digest(byte_pairs.encode(read_table(spark, folder, "documents"), ranks, decoded=True))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

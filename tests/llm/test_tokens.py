@@ -50,6 +50,7 @@ def test_documents_encode_as_the_library_does_and_decode_to_themselves(spark, li
     docs = spark.createDataFrame([(i, t, "other") for i, t in enumerate(TEXTS)] + [(None, "null id", "x")], "doc_id long, text string, ids string")
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     found = {r.doc_id: r for r in byte_pairs.decode(byte_pairs.encode(docs, path), path).collect()}
+    assert {r.doc_id: r for r in byte_pairs.encode(docs, path, decoded=True).collect()} == found
     assert len(found) == len(TEXTS) + 1
     for i, text in enumerate(TEXTS):
         assert np.frombuffer(found[i].ids, "<u4").tolist() == library.encode_ordinary(text or "")
