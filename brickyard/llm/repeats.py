@@ -18,6 +18,8 @@ neighbouring suffixes. This job sorts only suffixes that can have an equal neigh
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,8 @@ from brickyard.session import ship_package
 #: Bytes hashed at each position to find anchors: two words of eight.
 _SHORT = 16
 
-#: Bytes that one suffix array covers, about.
-_SORTED_BYTES = 4_000_000
+#: Bytes that one suffix array covers at most; building it takes about 75 times as much memory.
+_SORTED_BYTES = 1_000_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64((1 << 27) - 1)
@@ -144,14 +146,16 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         .mapInArrow(cut, "key long, stretch long, data binary").repartition("key").sortWithinPartitions("key")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size, last = [], 0, None
-        for batch in batches:
-            for key, stretch, data in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                if key != last and size > _SORTED_BYTES:  # stretches of one key stay together
-                    yield _flags(waiting, length)
-                    waiting, size = [], 0
-                waiting.append((stretch, data))
-                size, last = size + len(data), key
+        rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True))
+        waiting, size = [], 0
+        for _, group in groupby(rows, itemgetter(0)):  # stretches of one key stay together
+            group = [(stretch, data) for _, stretch, data in group]
+            more = sum(len(data) for _, data in group)
+            if waiting and size + more > _SORTED_BYTES:
+                yield _flags(waiting, length)
+                waiting, size = [], 0
+            waiting += group
+            size += more
         if waiting:
             yield _flags(waiting, length)
 
