@@ -43,13 +43,13 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def build_index(vectors: DataFrame, seed: int = 0, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Index every usable vector: ``vec_id``, ``vector``, ``bits``, ``fidelity``.
 
-    Vectors that are null or zero, or that hold null or non-finite components, are left out, as are
-    those of another length than most. Rows with the same id are all indexed.
+    Vectors that are null or zero, or that hold null or non-finite components, are left out, as are those without an id, which a
+    result couldn't name, and those of another length than most. Rows with the same id are all indexed.
     """
     ship_package(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    rows = rows.filter(F.col("vector").isNotNull() & usable)
+    rows = rows.filter(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & usable)
     size = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     rows = rows.filter(F.size("vector") == (size["n"] if size else 0))
 

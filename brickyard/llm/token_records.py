@@ -244,4 +244,4 @@ def read_records(spark: SparkSession, folder: str, seed: int | None = None) -> D
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # over one row per file
     files = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
     files = files.withColumn("first", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-    return files.repartition("part").mapInArrow(read, "doc_id long, start long, ids binary")
+    return files.repartition(max(1, files.count()), "part").mapInArrow(read, "doc_id long, start long, ids binary")

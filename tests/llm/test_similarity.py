@@ -141,7 +141,7 @@ def test_nearest_vectors(spark):
     draw = np.random.default_rng(2)
     data = draw.standard_normal((900, 24)).astype("f4")
     data[100:160] = data[0]  # a group of equal vectors
-    odd = [(2000, None), (2001, [0.0] * 24), (2002, [float("nan")] * 24), (2003, [None] * 24), (2004, [1.0])]
+    odd = [(2000, None), (2001, [0.0] * 24), (2002, [float("nan")] * 24), (2003, [None] * 24), (2004, [1.0]), (None, data[7].tolist())]
     rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(data)] + odd, "vec_id long, embedding array<float>").repartition(3)
     index = bit_codes.build_index(rows)
     found = bit_codes.search(index, index.filter("vec_id % 50 = 0"), 5).collect()
