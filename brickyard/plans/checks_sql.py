@@ -1,6 +1,5 @@
 """Expected-result SQL (DuckDB dialect) for the data-quality checks and the quality report."""
 
-from brickyard.plans.silver_sql import with_silver
 from brickyard.schemas import BRONZE, FEED_LINES, SILVER, SOURCE_TABLES
 
 DQ_CUSTOMER_ID_KEYS_SQL = """
@@ -34,15 +33,15 @@ GROUP BY table_name, column_name, value
 
 DQ_BAD_COSTS_SQL = "SELECT prd_id, prd_key, prd_cost FROM crm_prd_info WHERE prd_cost IS NULL OR prd_cost < 0"
 
-DQ_PRODUCT_DATE_ORDER_SQL = with_silver(
+DQ_PRODUCT_DATE_ORDER_SQL = (
     "SELECT prd_id, prd_key, prd_start_dt, prd_end_dt FROM s_products WHERE prd_end_dt < prd_start_dt")
 
-DQ_SALES_DATE_ORDER_SQL = with_silver("""
+DQ_SALES_DATE_ORDER_SQL = """
 SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity,
        sls_price
 FROM s_sales
 WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt OR sls_ship_dt > sls_due_dt
-""")
+"""
 
 DQ_INVALID_INT_DATES_SQL = """
 SELECT column_name, nullif(value, 0) AS value
@@ -62,13 +61,13 @@ _BAD_MEASURES = ("sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL
                  "OR sls_quantity <= 0 OR sls_price <= 0 "
                  "OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * CAST(sls_price AS BIGINT)")
 
-DQ_MEASURE_CONSISTENCY_SQL = with_silver(f"""
+DQ_MEASURE_CONSISTENCY_SQL = f"""
 SELECT DISTINCT 'bronze' AS layer, sls_sales, sls_quantity, sls_price FROM crm_sales_details WHERE {_BAD_MEASURES}
 UNION ALL
 SELECT DISTINCT 'silver' AS layer, sls_sales, sls_quantity, sls_price FROM s_sales WHERE {_BAD_MEASURES}
-""")
+"""
 
-DQ_SALES_ORPHANS_SQL = with_silver("""
+DQ_SALES_ORPHANS_SQL = """
 SELECT 'product' AS check_name, s.sls_ord_num, s.sls_prd_key, s.sls_cust_id
 FROM s_sales s
 WHERE NOT EXISTS (SELECT 1 FROM s_products p
@@ -79,9 +78,9 @@ SELECT 'customer' AS check_name, s.sls_ord_num, s.sls_prd_key, s.sls_cust_id
 FROM s_sales s
 WHERE NOT EXISTS (SELECT 1 FROM s_customers c WHERE c.cst_id = s.sls_cust_id)
   AND (s.sls_cust_id IS NOT NULL OR NOT EXISTS (SELECT 1 FROM s_customers WHERE cst_id IS NOT NULL))
-""")
+"""
 
-DQ_UNMATCHED_ERP_IDS_SQL = with_silver("""
+DQ_UNMATCHED_ERP_IDS_SQL = """
 SELECT 'demographics' AS source, d.cid
 FROM s_demographics d
 WHERE d.cid IS NOT NULL AND NOT EXISTS (
@@ -91,14 +90,14 @@ SELECT 'locations' AS source, l.cid
 FROM s_locations l
 WHERE l.cid IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM s_customers c WHERE c.cst_key IS NOT NULL AND upper(rtrim(c.cst_key, ' ')) = upper(rtrim(l.cid, ' ')))
-""")
+"""
 
-DQ_UNMATCHED_PRODUCT_CATEGORIES_SQL = with_silver("""
+DQ_UNMATCHED_PRODUCT_CATEGORIES_SQL = """
 SELECT p.prd_id, p.cat_id, p.prd_key
 FROM s_products p
 WHERE p.cat_id IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM s_categories c WHERE c.id IS NOT NULL AND upper(rtrim(c.id, ' ')) = upper(rtrim(p.cat_id, ' ')))
-""")
+"""
 
 
 _SILVER_CTE = {
@@ -117,11 +116,11 @@ def _text_length_parts() -> str:
     return "\nUNION ALL ".join(parts)
 
 
-DQ_TEXT_LENGTH_SQL = with_silver(f"""
+DQ_TEXT_LENGTH_SQL = f"""
 SELECT table_name, column_name, value, CAST(length(value) AS INTEGER) AS length
 FROM ({_text_length_parts()}) v
 WHERE length(value) > 50
-""")
+"""
 
 
 def _null_profile_parts() -> str:

@@ -72,31 +72,12 @@ SELECT file_name, line_no, order_date, arrival_date, CAST(arrival_date - order_d
 FROM dated WHERE order_date IS NOT NULL AND arrival_date - order_date > 7
 """
 
-_EXPECTED = "CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))"
-
-FEED_SILVER_CTE = f"""
-{FEED_CLASSIFIED_CTE},
-feed_silver AS (
-    SELECT file_name, line_no, arrived_at, sls_ord_num, sls_prd_key, sls_cust_id,
-           {_int_date('sls_order_dt')} AS sls_order_dt, {_int_date('sls_ship_dt')} AS sls_ship_dt,
-           {_int_date('sls_due_dt')} AS sls_due_dt,
-           CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> {_EXPECTED} THEN {_EXPECTED}
-                     ELSE sls_sales END AS INTEGER) AS sls_sales,
-           sls_quantity,
-           CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0
-                     THEN CAST(sls_sales AS BIGINT) // CAST(nullif(sls_quantity, 0) AS BIGINT)
-                     ELSE sls_price END AS INTEGER) AS sls_price
-    FROM feed_loaded
-)
-"""
-
-STREAM_FEED_TO_SILVER_SALES_SQL = f"WITH {FEED_SILVER_CTE} SELECT * EXCLUDE (arrived_at) FROM feed_silver"
+STREAM_FEED_TO_SILVER_SALES_SQL = "SELECT * EXCLUDE (arrived_at) FROM s_feed"
 
-STREAM_DAILY_SALES_TOTALS_SQL = f"""
-WITH {FEED_SILVER_CTE}
+STREAM_DAILY_SALES_TOTALS_SQL = """
 SELECT sls_order_dt AS order_date, count(*) AS line_count, CAST(coalesce(sum(sls_quantity), 0) AS BIGINT) AS units,
        CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue
-FROM feed_silver
+FROM s_feed
 WHERE sls_order_dt IS NOT NULL AND CAST(arrived_at AS DATE) - sls_order_dt <= 7
 GROUP BY 1
 """
@@ -113,11 +94,10 @@ SELECT file_name, line_no, text AS line FROM (
 ) r WHERE rn = 1
 """
 
-UPSERT_SALES_FROM_FEED_SQL = f"""
-WITH {FEED_SILVER_CTE},
-keyed AS (
+UPSERT_SALES_FROM_FEED_SQL = """
+WITH keyed AS (
     SELECT *, upper(trim(sls_ord_num, ' "')) AS order_key, upper(trim(sls_prd_key, ' "')) AS product_key
-    FROM feed_silver
+    FROM s_feed
 )
 SELECT order_key, product_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity,
        sls_price, file_name, line_no

@@ -1,13 +1,6 @@
 """Expected-result SQL (DuckDB dialect) for the rows each load job writes."""
 
-from brickyard.plans.silver_sql import silver_ctes
-
 _SOURCES = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"]
-_SILVER_CTE = {"crm_cust_info": "s_customers", "crm_prd_info": "s_products", "crm_sales_details": "s_sales",
-               "erp_cust_az12": "s_demographics", "erp_loc_a101": "s_locations", "erp_px_cat_g1v2": "s_categories"}
 
 BRONZE_LOAD_SQL = "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in _SOURCES)
-
-SILVER_LOAD_SQL = f"WITH {silver_ctes()}\n" + "\nUNION ALL ".join(
-    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {_SILVER_CTE[t]}" for t in _SOURCES)

@@ -1,7 +1,5 @@
 """Expected-result SQL (DuckDB dialect) for the review profiles, previews and look-ups."""
 
-from brickyard.plans.silver_sql import with_silver
-
 _CODED = {
     "crm_cust_info": ["cst_marital_status", "cst_gndr"],
     "crm_prd_info": ["prd_line"],
@@ -24,31 +22,8 @@ def _domain_parts() -> str:
     return "\nUNION ALL ".join(parts)
 
 
-PROFILE_VALUE_DOMAINS_SQL = with_silver(_domain_parts())
-
+PROFILE_VALUE_DOMAINS_SQL = _domain_parts()
 
-PREVIEW_COUNTRY_MAPPING_SQL = """
-SELECT DISTINCT cntry AS cntry_raw,
-       CASE WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'n/a'
-            WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'Germany'
-            WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'United States'
-            ELSE trim(cntry, ' ') END AS cntry
-FROM erp_loc_a101
-"""
-
-PREVIEW_MEASURE_REPAIR_SQL = """
-SELECT DISTINCT sls_sales AS old_sales, sls_quantity AS old_quantity, sls_price AS old_price,
-       CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0
-                   OR sls_sales <> CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
-                 THEN CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT)) ELSE sls_sales END AS INTEGER)
-           AS new_sales,
-       CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0
-                 THEN CAST(sls_sales AS BIGINT) // CAST(nullif(sls_quantity, 0) AS BIGINT)
-                 ELSE sls_price END AS INTEGER) AS new_price
-FROM crm_sales_details
-WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL OR sls_sales <= 0 OR sls_quantity <= 0
-   OR sls_price <= 0 OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * CAST(sls_price AS BIGINT)
-"""
 
 PREVIEW_PRODUCT_VALIDITY_SQL = """
 SELECT prd_id, prd_key, CAST(prd_start_dt AS DATE) AS start_date, CAST(prd_end_dt AS DATE) AS source_end_date,

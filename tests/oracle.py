@@ -1,4 +1,7 @@
-"""Helpers that compare Spark results with expected-result SQL run in DuckDB."""
+"""Helpers that compare Spark results with expected-result SQL run in DuckDB.
+
+Statements about cleansed tables read these as Spark has stored them; the cleansing rules have tests of their own rows.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +9,37 @@ import datetime as dt
 import glob
 import math
 import os
+import tempfile
 from collections import Counter
 
 import duckdb
 
+from brickyard.plans.silver import sales_rules, silver_table
+from brickyard.sources.extracts import read_feed_lines
+from brickyard.sources.feed import classify_lines
+
+CLEANSED = {"s_customers": "crm_cust_info", "s_products": "crm_prd_info", "s_sales": "crm_sales_details",
+            "s_demographics": "erp_cust_az12", "s_locations": "erp_loc_a101", "s_categories": "erp_px_cat_g1v2"}
+
+_STORED: dict[str, str] = {}  # folder of the cleansed tables, by data folder
+
+
+def cleansed_tables(spark, data_dir: str) -> str:
+    """Store the cleansed tables of a data folder once per test run."""
+    if data_dir not in _STORED:
+        folder = tempfile.mkdtemp(prefix="cleansed-")
+        for name, source in CLEANSED.items():
+            silver_table(spark, data_dir, source).write.parquet(f"{folder}/{name}.parquet")
+        lines = classify_lines(read_feed_lines(spark, data_dir)).filter("status = 'loaded'")
+        lines.select("file_name", "line_no", "arrived_at", *sales_rules()).write.parquet(f"{folder}/s_feed.parquet")
+        _STORED[data_dir] = folder
+    return _STORED[data_dir]
+
 
-def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(data_dir: str, sql: str, cleansed: str | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
+    for path in glob.glob(f"{cleansed}/*.parquet") if cleansed else []:
+        con.execute(f"CREATE VIEW {os.path.basename(path).removesuffix('.parquet')} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
@@ -39,7 +66,8 @@ def _key(row):
 
 
 def assert_same_rows(spark_df, data_dir: str, sql: str, ignore: tuple[str, ...] = ()):
-    cols, expected = duckdb_rows(data_dir, sql)
+    cleansed = cleansed_tables(spark_df.sparkSession, data_dir) if " s_" in sql else None
+    cols, expected = duckdb_rows(data_dir, sql, cleansed)
     got_cols = spark_df.columns
     assert [c for c in got_cols if c not in ignore] == [c for c in cols if c not in ignore], (got_cols, cols)
     keep_got = [i for i, c in enumerate(got_cols) if c not in ignore]

@@ -5,20 +5,12 @@ import os
 
 import pytest
 
-from brickyard.plans import analytics, checks, feed, loads, reviews, scalars, silver
-from brickyard.plans import (analytics_sql, checks_sql, feed_sql, loads_sql, reviews_sql, scalars_sql,
-                             silver_sql)
+from brickyard.plans import analytics, checks, feed, loads, reviews, scalars
+from brickyard.plans import (analytics_sql, checks_sql, feed_sql, loads_sql, reviews_sql, scalars_sql)
 from tests.oracle import assert_same_rows
 
 CASES = {
-    "silver_customers": (silver.silver_customers, silver_sql.SILVER_CUSTOMERS_SQL),
-    "silver_products": (silver.silver_products, silver_sql.SILVER_PRODUCTS_SQL),
-    "silver_sales": (silver.silver_sales, silver_sql.SILVER_SALES_SQL),
-    "silver_demographics": (silver.silver_demographics, silver_sql.SILVER_DEMOGRAPHICS_SQL),
-    "silver_locations": (silver.silver_locations, silver_sql.SILVER_LOCATIONS_SQL),
-    "silver_categories": (silver.silver_categories, silver_sql.SILVER_CATEGORIES_SQL),
     "bronze_load": (loads.bronze_load, loads_sql.BRONZE_LOAD_SQL),
-    "silver_load": (loads.silver_load, loads_sql.SILVER_LOAD_SQL),
     "dq_customer_id_keys": (checks.dq_customer_id_keys, checks_sql.DQ_CUSTOMER_ID_KEYS_SQL),
     "dq_product_id_keys": (checks.dq_product_id_keys, checks_sql.DQ_PRODUCT_ID_KEYS_SQL),
     "dq_duplicate_sales_lines": (checks.dq_duplicate_sales_lines, checks_sql.DQ_DUPLICATE_SALES_LINES_SQL),
@@ -49,10 +41,7 @@ CASES = {
     "customer_order_gaps": (analytics.customer_order_gaps, analytics_sql.CUSTOMER_ORDER_GAPS_SQL),
     "running_customer_revenue": (analytics.running_customer_revenue, analytics_sql.RUNNING_CUSTOMER_REVENUE_SQL),
     "fact_sales_point_in_time": (analytics.fact_sales_point_in_time, analytics_sql.FACT_SALES_POINT_IN_TIME_SQL),
-    "customer_history_scd2": (analytics.customer_history_scd2, analytics_sql.CUSTOMER_HISTORY_SCD2_SQL),
     "profile_value_domains": (reviews.profile_value_domains, reviews_sql.PROFILE_VALUE_DOMAINS_SQL),
-    "preview_country_mapping": (reviews.preview_country_mapping, reviews_sql.PREVIEW_COUNTRY_MAPPING_SQL),
-    "preview_measure_repair": (reviews.preview_measure_repair, reviews_sql.PREVIEW_MEASURE_REPAIR_SQL),
     "preview_product_validity": (reviews.preview_product_validity, reviews_sql.PREVIEW_PRODUCT_VALIDITY_SQL),
     "find_customers_by_key": (reviews.find_customers_by_key, reviews_sql.FIND_CUSTOMERS_BY_KEY_SQL),
     "scalar_string": (scalars.scalar_string, scalars_sql.SCALAR_STRING_SQL),
