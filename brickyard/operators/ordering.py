@@ -94,13 +94,30 @@ def count_beyond(df: DataFrame, value: str, name: str, larger: bool = False,
     return df.join(below, value, "left")
 
 
-def _join_segments(rows: DataFrame, seg: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join per-(key, slice) summaries back to rows; NULL keys match each other."""
-    renamed = seg.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(keys)],
-                         F.col(BUCKET).alias("_sb"), *[c for c in seg.columns if c not in (*keys, BUCKET)])
-    cond = [rows[k].eqNullSafe(renamed[f"_sk{i}"]) for i, k in enumerate(keys)]
-    cond.append(rows[BUCKET] == renamed["_sb"])
-    return rows.join(renamed, cond).drop(*[f"_sk{i}" for i in range(len(keys))], "_sb")
+def _slice_edges(tagged: DataFrame, key: Column, values: Column, sums: Sequence[str]) -> DataFrame:
+    """Per slice, what it has to know of its neighbours: one row each, however many keys there are.
+
+    ``_before`` and ``_after`` are the last row of the slice before and the first row of the one after (``key`` and
+    ``values``); ``_carried`` counts and sums the rows of earlier slices that have this slice's first key.
+    """
+    row = F.struct(key.alias("key"), values.alias("values"))
+    edges = tagged.groupBy(BUCKET).agg(F.min_by(row, POSITION).alias("_first"), F.max_by(row, POSITION).alias("_last"))
+    slices = Window.orderBy(BUCKET)
+    edges = edges.select(BUCKET, "_first", "_last", F.lag("_last").over(slices).alias("_before"), F.lead("_first").over(slices).alias("_after"))
+    if not sums:
+        return edges.drop("_first", "_last")
+    # The rows of each slice's last key, added up over slices that hold nothing else.
+    last = F.broadcast(edges.select(F.col(BUCKET).alias("_s"), "_last"))
+    tails = tagged.join(last, F.col(BUCKET) == F.col("_s")).filter(key == F.col("_last.key")).groupBy("_s").agg(
+        *[F.sum(c).alias(f"_tail{i}") for i, c in enumerate(sums)])
+    joined = edges.join(tails, F.col(BUCKET) == F.col("_s"))
+    continues = F.coalesce(F.col("_before.key") == F.col("_first.key"), F.lit(False))
+    through = continues & (F.col("_first.key") == F.col("_last.key"))
+    joined = joined.withColumn("_continues", continues).withColumn("_run", F.sum(F.when(through, 0).otherwise(1)).over(slices))
+    run = Window.partitionBy("_run").orderBy(BUCKET)
+    totals = joined.withColumns({f"_total{i}": F.sum(f"_tail{i}").over(run) for i in range(len(sums))})
+    carried = [F.when(F.col("_continues"), F.lag(f"_total{i}").over(slices)).alias(f"_{i}") for i in range(len(sums))]
+    return totals.select(BUCKET, "_before", "_after", F.struct(*carried).alias("_carried"), F.col("_first.key").alias("_first_key"))
 
 
 def key_sequence(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], *,
@@ -115,51 +132,39 @@ def key_sequence(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOr
     - ``running``: ``{value_column: output}`` running sums up to and including the row.
 
     NULL keys form one group. Rows are range-partitioned on ``(keys, order_by)``, so
-    a key holding a large share of the rows is spread over several slices; each
-    slice computes local values and adds carries from the key's earlier (or later)
-    slices, taken from one small summary row per (key, slice).
+    a key holding a large share of the rows is spread over several slices. Each slice computes its own values; only its
+    first and last key can go on in other slices, so one row per slice carries what these have to know.
     """
     previous, following, running = previous or {}, following or {}, running or {}
     keys = list(keys)
-    tagged = range_slices(df, [*keys, *order_by], num_slices)
-    local = Window.partitionBy(*keys, BUCKET).orderBy(POSITION)
+    tagged = range_slices(df, [*keys, *order_by], num_slices).withColumn("_one", F.lit(1))
+    # As a text, a key of several columns compares as one value, NULLs included.
+    key = F.to_json(F.struct(*[F.col(k).cast("string").alias(f"k{i}") for i, k in enumerate(keys)]))
+    values = F.struct(F.lit(0).alias("_"), *[F.col(c).alias(f"p{i}") for i, c in enumerate(previous)],
+                      *[F.col(c).alias(f"f{i}") for i, c in enumerate(following)])
+    sums = (["_one"] if number else []) + list(running)
+    rows = tagged.join(F.broadcast(_slice_edges(tagged, key, values, sums)), BUCKET)
+
+    local = Window.partitionBy(BUCKET, *keys).orderBy(POSITION)
     upto = local.rowsBetween(Window.unboundedPreceding, 0)
-
-    seg_aggs = [F.count(F.lit(1)).alias("_seg_n")]
-    seg_aggs += [F.sum(c).alias(f"_seg_sum{i}") for i, c in enumerate(running)]
-    seg_aggs += [F.max_by(c, POSITION).alias(f"_seg_last{i}") for i, c in enumerate(previous)]
-    seg_aggs += [F.min_by(c, POSITION).alias(f"_seg_first{i}") for i, c in enumerate(following)]
-    seg = tagged.groupBy(*keys, BUCKET).agg(*seg_aggs)
-    seg_w = Window.partitionBy(*keys).orderBy(BUCKET)
-    before = seg_w.rowsBetween(Window.unboundedPreceding, -1)
-    carries = [F.coalesce(F.sum("_seg_n").over(before), F.lit(0)).alias("_carry_n")]
-    carries += [F.coalesce(F.sum(f"_seg_sum{i}").over(before), F.lit(0)).alias(f"_carry_sum{i}")
-                for i in range(len(running))]
-    carries += [F.lag(f"_seg_last{i}").over(seg_w).alias(f"_carry_prev{i}") for i in range(len(previous))]
-    carries += [F.lead(f"_seg_first{i}").over(seg_w).alias(f"_carry_next{i}") for i in range(len(following))]
-    seg = seg.select(*keys, BUCKET, *carries)
-
-    locals_ = {"_local_n": F.row_number().over(local)}
-    locals_["_is_last"] = F.lead(POSITION).over(local).isNull()
-    for i, c in enumerate(running):
-        locals_[f"_local_sum{i}"] = F.sum(c).over(upto)
-    for i, c in enumerate(previous):
-        locals_[f"_local_prev{i}"] = F.lag(c).over(local)
-    for i, c in enumerate(following):
-        locals_[f"_local_next{i}"] = F.lead(c).over(local)
-    joined = _join_segments(tagged.withColumns(locals_), seg, keys)
+    computed = {"_key": key, "_at_start": F.lag("_one").over(local).isNull(), "_at_end": F.lead("_one").over(local).isNull()}
+    computed |= {f"_sum{i}": F.sum(c).over(upto) for i, c in enumerate(sums)}
+    computed |= {f"_previous{i}": F.lag(c).over(local) for i, c in enumerate(previous)}
+    computed |= {f"_following{i}": F.lead(c).over(local) for i, c in enumerate(following)}
+    rows = rows.withColumns(computed)
 
     outputs = {}
-    if number:
-        outputs[number] = (F.col("_carry_n") + F.col("_local_n")).cast("int")
-    for i, out in enumerate(running.values()):
-        outputs[out] = F.col(f"_carry_sum{i}") + F.coalesce(F.col(f"_local_sum{i}"), F.lit(0))
+    for i, out in enumerate(([number] if number else []) + list(running.values())):
+        carried = F.when(F.col("_key") == F.col("_first_key"), F.col(f"_carried._{i}"))
+        total = F.coalesce(carried, F.lit(0)) + F.coalesce(F.col(f"_sum{i}"), F.lit(0))
+        outputs[out] = total.cast("int") if out == number else total
     for i, out in enumerate(previous.values()):
-        outputs[out] = F.when(F.col("_local_n") == 1, F.col(f"_carry_prev{i}")).otherwise(F.col(f"_local_prev{i}"))
+        earlier = F.when(F.col("_key") == F.col("_before.key"), F.col(f"_before.values.p{i}"))
+        outputs[out] = F.when(F.col("_at_start"), earlier).otherwise(F.col(f"_previous{i}"))
     for i, out in enumerate(following.values()):
-        outputs[out] = F.when(F.col("_is_last"), F.col(f"_carry_next{i}")).otherwise(F.col(f"_local_next{i}"))
-    helper = [c for c in joined.columns if c.startswith("_local") or c.startswith("_carry")]
-    return joined.withColumns(outputs).drop(BUCKET, POSITION, "_is_last", *helper)
+        later = F.when(F.col("_key") == F.col("_after.key"), F.col(f"_after.values.f{i}"))
+        outputs[out] = F.when(F.col("_at_end"), later).otherwise(F.col(f"_following{i}"))
+    return rows.withColumns(outputs).select(*df.columns, *outputs)
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], value: str,

@@ -269,8 +269,3 @@ def dq_null_profile(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -
     from brickyard.sources.extracts import read_feed_lines
 
     return null_profile(Layers(spark, source_dir, as_of), {"sales_feed_lines": read_feed_lines(spark, source_dir)})
-
-
-def quality_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Violation count and pass flag of every data-quality check."""
-    return report(Layers(spark, source_dir, as_of, stage=True))

@@ -24,7 +24,7 @@ class Layers:
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                  bronze_tables: dict[str, DataFrame] | None = None,
-                 silver_tables: dict[str, DataFrame] | None = None, stage: bool = False):
+                 silver_tables: dict[str, DataFrame] | None = None, star: Star | None = None, stage: bool = False):
         """``stage`` materialises each silver table once (in the shared checkpoint folder) for jobs
         that read the same table in several branches, instead of rebuilding it per branch."""
         self.spark = spark
@@ -33,6 +33,7 @@ class Layers:
         self.stage = stage
         self._bronze = dict(bronze_tables or {})
         self._silver: dict[str, DataFrame] = dict(silver_tables or {})
+        self._star = star
 
     def bronze(self, name: str) -> DataFrame:
         if name not in self._bronze:
@@ -47,4 +48,4 @@ class Layers:
 
     @cached_property
     def star(self) -> Star:
-        return build_star({name: self.silver(name) for name in SOURCE_TABLES})
+        return self._star or build_star({name: self.silver(name) for name in SOURCE_TABLES})

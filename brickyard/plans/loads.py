@@ -25,13 +25,13 @@ from pyspark.sql import types as T
 
 from brickyard.plans.checks import report
 from brickyard.plans.common import DEFAULT_AS_OF, as_of_timestamp
-from brickyard.plans.gold import build_dim_customers, build_dim_products, build_fact_sales
+from brickyard.plans.gold import Star, build_dim_customers, build_dim_products, build_fact_sales
 from brickyard.plans.layers import Layers
-from brickyard.plans.silver import BUILDERS
+from brickyard.plans.silver import BUILDERS, silver_table
 from brickyard.schemas import BRONZE, GOLD, MAX_TEXT_LENGTH, SILVER, SOURCE_TABLES
 from brickyard.session import scratch_path
 from brickyard.sources.extracts import read_delimited, read_extract
-from brickyard.sources.warehouse import Warehouse, Written
+from brickyard.sources.warehouse import Warehouse, Written, full_refresh
 
 LAYER_ROWS_SCHEMA = "table_name string, rows bigint"
 
@@ -221,7 +221,11 @@ def load_silver(spark: SparkSession, warehouse: Warehouse, run_id: str, as_of) -
 
     Silver keeps every row. The copies are taken from the written table, so each table is built once.
     """
-    jobs = {name: (lambda n=name: BUILDERS[n](warehouse.read("bronze", n), as_of)) for name in SOURCE_TABLES}
+    return _write_silver(warehouse, run_id, {n: warehouse.read("bronze", n) for n in SOURCE_TABLES}, as_of)
+
+
+def _write_silver(warehouse: Warehouse, run_id: str, raw: dict[str, DataFrame], as_of) -> dict[str, Written]:
+    jobs = {name: (lambda n=name: BUILDERS[n](raw[n], as_of)) for name in raw}
     written = _run_tables(warehouse, "silver", run_id, jobs)
 
     def quarantine(name: str) -> None:
@@ -229,11 +233,47 @@ def load_silver(spark: SparkSession, warehouse: Warehouse, run_id: str, as_of) -
             copies = warehouse.write(over_long_rows(warehouse.read("silver", name)), "quarantine", name, run_id)
             warehouse.commit([copies], run_id)
 
-    with ThreadPoolExecutor(max_workers=len(SOURCE_TABLES)) as pool:
-        list(pool.map(quarantine, SOURCE_TABLES))
+    with ThreadPoolExecutor(max_workers=len(raw)) as pool:
+        list(pool.map(quarantine, raw))
     return written
 
 
+def _silver_table(spark: SparkSession, source_dir: str, name: str, root: str | None, as_of, run_id: str | None) -> DataFrame:
+    warehouse = Warehouse(spark, _fresh_root(spark, root))
+    _write_silver(warehouse, run_id or new_run_id(as_of), {name: read_extract(spark, source_dir, name)}, as_of)
+    return warehouse.read("silver", name)
+
+
+def silver_customers(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+    """Refresh the stored CRM customers, the latest record per customer id, and return them."""
+    return _silver_table(spark, source_dir, "crm_cust_info", root, as_of, run_id)
+
+
+def silver_products(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+    """Refresh the stored product versions, with rebuilt end dates, and return them."""
+    return _silver_table(spark, source_dir, "crm_prd_info", root, as_of, run_id)
+
+
+def silver_sales(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+    """Refresh the stored order lines, none of which is dropped, and return them."""
+    return _silver_table(spark, source_dir, "crm_sales_details", root, as_of, run_id)
+
+
+def silver_demographics(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+    """Refresh the stored ERP demographics, repeats included, and return them."""
+    return _silver_table(spark, source_dir, "erp_cust_az12", root, as_of, run_id)
+
+
+def silver_locations(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+    """Refresh the stored ERP locations, repeats included, and return them."""
+    return _silver_table(spark, source_dir, "erp_loc_a101", root, as_of, run_id)
+
+
+def silver_categories(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+    """Refresh the stored product categories and return them."""
+    return _silver_table(spark, source_dir, "erp_px_cat_g1v2", root, as_of, run_id)
+
+
 def silver_load(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF,
                 run_id: str | None = None) -> DataFrame:
     """Refresh the six silver tables from bronze with one load time; rows written per table.
@@ -250,12 +290,24 @@ def silver_load(spark: SparkSession, source_dir: str, root: str | None = None, a
 
 # -- gold ----------------------------------------------------------------------------------------
 def publish_gold(spark: SparkSession, warehouse: Warehouse, run_id: str) -> dict[str, Written]:
-    """Build the star from published silver tables and publish its three tables in one commit."""
+    """Build the star from published silver tables and publish its three tables in one commit; a failure is audited."""
     done = {n: warehouse.committed("gold", n, run_id) for n in GOLD}
     if all(done.values()):
         return done
-    silver = {name: warehouse.read("silver", name) for name in SOURCE_TABLES}
     start = dt.datetime.now()
+    try:
+        written = _write_star(spark, warehouse, {name: warehouse.read("silver", name) for name in SOURCE_TABLES}, run_id)
+    except Exception as err:
+        end = dt.datetime.now()
+        warehouse.append_audit([(run_id, "gold", None, None, "failed", str(err), start, end, _seconds(start, end))])
+        raise
+    end = dt.datetime.now()
+    warehouse.append_audit([(run_id, "gold", n, w.rows, "ok", None, start, end, _seconds(start, end))
+                            for n, w in written.items()])
+    return written
+
+
+def _write_star(spark: SparkSession, warehouse: Warehouse, silver: dict[str, DataFrame], run_id: str) -> dict[str, Written]:
     customers = build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     products = build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
     written = {
@@ -268,9 +320,6 @@ def publish_gold(spark: SparkSession, warehouse: Warehouse, run_id: str) -> dict
     warehouse.commit(list(written.values()), run_id)
     for name in written:
         warehouse.register("gold", name)
-    end = dt.datetime.now()
-    warehouse.append_audit([(run_id, "gold", n, w.rows, "ok", None, start, end, _seconds(start, end))
-                            for n, w in written.items()])
     return written
 
 
@@ -293,6 +342,34 @@ def gold_publish(spark: SparkSession, source_dir: str, root: str | None = None,
     return _rows_frame(spark, publish_gold(spark, warehouse, run_id))
 
 
+def _dimension(spark: SparkSession, source_dir: str, name: str, sources: list[str], build: Callable[..., DataFrame],
+               root: str | None, as_of, run_id: str | None) -> DataFrame:
+    """Store one dimension, built from its extracts, and return it as stored."""
+    warehouse = Warehouse(spark, _fresh_root(spark, root))
+    jobs = {name: lambda: build(*[silver_table(spark, source_dir, n, as_of) for n in sources])}
+    _run_tables(warehouse, "gold", run_id or new_run_id(as_of), jobs)
+    return warehouse.read("gold", name)
+
+
+def dim_customers(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+    """Refresh the stored customer dimension from the raw extracts and return it."""
+    sources = ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"]
+    return _dimension(spark, source_dir, "dim_customers", sources, build_dim_customers, root, as_of, run_id)
+
+
+def dim_products(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+    """Refresh the stored product dimension from the raw extracts and return it."""
+    return _dimension(spark, source_dir, "dim_products", ["crm_prd_info", "erp_px_cat_g1v2"], build_dim_products, root, as_of, run_id)
+
+
+def fact_sales(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+    """Publish the star from the raw extracts, the sales fact with the dimensions that it refers to, and return the fact."""
+    warehouse = Warehouse(spark, _fresh_root(spark, root))
+    silver = {name: silver_table(spark, source_dir, name, as_of) for name in SOURCE_TABLES}
+    _write_star(spark, warehouse, silver, run_id or new_run_id(as_of))
+    return warehouse.read("gold", "fact_sales")
+
+
 # -- full refresh --------------------------------------------------------------------------------
 def refresh(spark: SparkSession, source_dir: str, root: str, as_of=DEFAULT_AS_OF,
             run_id: str | None = None) -> DataFrame:
@@ -303,17 +380,27 @@ def refresh(spark: SparkSession, source_dir: str, root: str, as_of=DEFAULT_AS_OF
     silver = load_silver(spark, warehouse, run_id, as_of)
     gold = publish_gold(spark, warehouse, run_id)
     if warehouse.committed("quality", "quality_report", run_id) is None:
-        stored = Layers(spark, source_dir, as_of,
-                        bronze_tables={n: warehouse.read("bronze", n) for n in SOURCE_TABLES},
-                        silver_tables={n: warehouse.read("silver", n) for n in SOURCE_TABLES})
-        written = warehouse.write(report(stored), "quality", "quality_report", run_id)
-        warehouse.commit([written], run_id)
+        full_refresh(report(_stored_layers(spark, warehouse, source_dir, as_of)), warehouse, "quality", "quality_report", run_id)
     rows = [("bronze", n, w.rows) for n, w in bronze.items()]
     rows += [("silver", n, w.rows) for n, w in silver.items()]
     rows += [("gold", n, w.rows) for n, w in gold.items()]
     return spark.createDataFrame(rows, "layer string, table_name string, rows bigint")
 
 
+def _stored_layers(spark: SparkSession, warehouse: Warehouse, source_dir: str, as_of) -> Layers:
+    star = Star(*[warehouse.read("gold", n) for n in ("dim_customers", "dim_products", "fact_sales")])
+    return Layers(spark, source_dir, as_of, bronze_tables={n: warehouse.read("bronze", n) for n in SOURCE_TABLES},
+                  silver_tables={n: warehouse.read("silver", n) for n in SOURCE_TABLES}, star=star)
+
+
+def quality_report(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+    """Run every data-quality check and store the report as this run's table: violations and pass flag per check."""
+    warehouse = Warehouse(spark, _fresh_root(spark, root))
+    found = report(Layers(spark, source_dir, as_of, stage=True))
+    full_refresh(found, warehouse, "quality", "quality_report", run_id or new_run_id(as_of))
+    return warehouse.read("quality", "quality_report")
+
+
 def warehouse_refresh(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF,
                       run_id: str | None = None) -> DataFrame:
     """End-to-end refresh into ``root`` (a fresh warehouse when not given); rows per written table."""
@@ -366,3 +453,17 @@ def publish_customer_history(spark: SparkSession, source_dir: str, root: str, ru
     written = warehouse.write(customer_history_scd2(spark, source_dir, as_of), "gold", "customer_history", run_id)
     warehouse.commit([written], run_id)
     return written
+
+
+def customer_history(spark: SparkSession, source_dir: str, root: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Refresh the stored type-2 history of all customers and return it."""
+    root = _fresh_root(spark, root)
+    publish_customer_history(spark, source_dir, root, as_of=as_of)
+    return Warehouse(spark, root).read("gold", "customer_history")
+
+
+def feed_order_lines(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store the delivery files' order lines, refused lines and audit, and return the order lines."""
+    root = _fresh_root(spark, root)
+    load_sales_feed(spark, source_dir, root)
+    return Warehouse(spark, root).read("bronze", "sales_feed_lines")

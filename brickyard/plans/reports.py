@@ -14,7 +14,7 @@ from brickyard.plans.common import DEFAULT_AS_OF, as_of_date
 from brickyard.plans.gold import product_rows
 from brickyard.plans.layers import Layers
 from brickyard.plans.loads import new_run_id
-from brickyard.plans.silver import silver_customers, silver_sales
+from brickyard.plans.silver import silver_table
 from brickyard.session import checkpointed, scratch_path
 from brickyard.sources.extracts import read_extract
 from brickyard.sources.warehouse import Warehouse, full_refresh
@@ -25,8 +25,8 @@ PRIOR_ORDERS = 5
 
 def customers_without_orders(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Registered customers without any order line, newest first, for a first-purchase campaign."""
-    buyers = silver_sales(spark, source_dir, as_of).select(F.col("sls_cust_id").alias("cst_id")).distinct()
-    found = unmatched_rows(silver_customers(spark, source_dir, as_of), buyers, "cst_id").select(
+    buyers = silver_table(spark, source_dir, "crm_sales_details", as_of).select(F.col("sls_cust_id").alias("cst_id")).distinct()
+    found = unmatched_rows(silver_table(spark, source_dir, "crm_cust_info", as_of), buyers, "cst_id").select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -46,7 +46,7 @@ def product_return_rate(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     date = parse_int_date("crn_dt")
     notes = notes.groupBy(order_key("crn_ord_num").alias("order_key"), product_number("crn_prd_key").alias("product_number")).agg(
         F.max(date).alias("latest"), F.bool_or(date.isNull()).alias("undated"))
-    lines = silver_sales(spark, source_dir, as_of).filter("sls_prd_key is not null").select(
+    lines = silver_table(spark, source_dir, "crm_sales_details", as_of).filter("sls_prd_key is not null").select(
         order_key().alias("order_key"), product_number().alias("product_number"), "sls_order_dt")
     reversed_ = F.col("undated") | (F.col("latest").isNotNull() & (F.col("sls_order_dt").isNull() | (F.col("latest") >= F.col("sls_order_dt"))))
     counts = lines.join(notes, ["order_key", "product_number"], "left").groupBy("product_number").agg(
@@ -90,7 +90,7 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str, as_of=DEFAULT_
     """
     today = as_of_date(as_of)
     recent = F.col("sls_order_dt") >= F.lit(today - dt.timedelta(days=history_days))
-    lines = silver_sales(spark, source_dir, as_of).filter((F.col("sls_order_dt") < F.lit(today)) & F.col("sls_cust_id").isNotNull())
+    lines = silver_table(spark, source_dir, "crm_sales_details", as_of).filter((F.col("sls_order_dt") < F.lit(today)) & F.col("sls_cust_id").isNotNull())
     customers = checkpointed(lines.groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
         F.count_distinct(F.when(recent, order_key())).alias("orders"),
         F.coalesce(F.sum(F.when(recent, F.col("sls_sales").cast("double"))), F.lit(0.0)).alias("revenue"),

@@ -142,33 +142,3 @@ BUILDERS = {
 def silver_table(spark: SparkSession, source_dir: str, name: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Build the silver version of one raw extract."""
     return BUILDERS[name](bronze(spark, source_dir, name), as_of)
-
-
-def silver_customers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Cleansed CRM customers: the latest record per customer id."""
-    return silver_table(spark, source_dir, "crm_cust_info", as_of)
-
-
-def silver_products(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Cleansed product versions with rebuilt end dates."""
-    return silver_table(spark, source_dir, "crm_prd_info", as_of)
-
-
-def silver_sales(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Cleansed order lines; no line is dropped."""
-    return silver_table(spark, source_dir, "crm_sales_details", as_of)
-
-
-def silver_demographics(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Cleansed ERP demographics; not deduplicated."""
-    return silver_table(spark, source_dir, "erp_cust_az12", as_of)
-
-
-def silver_locations(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Cleansed ERP locations; not deduplicated."""
-    return silver_table(spark, source_dir, "erp_loc_a101", as_of)
-
-
-def silver_categories(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Product categories as delivered, with the load time."""
-    return silver_table(spark, source_dir, "erp_px_cat_g1v2", as_of)

@@ -43,6 +43,15 @@ def test_key_sequence_matches_window_functions(spark):
     assert got == want
 
 
+def test_key_over_many_slices_keeps_its_sequence(spark):
+    rows = [(None if i % 40 == 1 else "b", "x" if i % 9 else None, i, i % 3) for i in range(900)]
+    df = spark.createDataFrame([("a", "x", -1, 1), *rows, ("c", None, 5, 1)], "k string, l string, id int, v int")
+    out = key_sequence(df, ["k", "l"], ["id"], number="n", previous={"id": "before"}, following={"id": "after"}, running={"v": "sum"}, num_slices=12)
+    w = Window.partitionBy("k", "l").orderBy("id")
+    brute = df.select("*", F.row_number().over(w), F.sum("v").over(w), F.lag("id").over(w), F.lead("id").over(w))
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, brute.collect()), key=repr)
+
+
 def test_count_beyond_matches_rank(spark):
     df = spark.createDataFrame(_rows(), "k int, o int, id int, v int")
     out = count_beyond(df, "o", "below", num_slices=4)

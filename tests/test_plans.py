@@ -5,13 +5,27 @@ import re
 
 import pytest
 
-from brickyard.plans import analytics, checks, feed, gold, reviews, silver
+from brickyard.plans import analytics, checks, feed, reviews
+from brickyard.plans.layers import Layers
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
+
+
+def cleansed_products(spark, folder):
+    return Layers(spark, folder).silver("crm_prd_info")
+
+
+def fact(spark, folder):
+    return Layers(spark, folder).star.fact_sales
+
+
+def report(spark, folder):
+    return checks.report(Layers(spark, folder, stage=True))
+
+
 QUERIES = [
-    silver.silver_customers, silver.silver_products, silver.silver_sales, gold.dim_customers, gold.dim_products,
-    gold.fact_sales, checks.quality_report, checks.dq_sales_orphans, analytics.monthly_sales_summary,
+    cleansed_products, fact, report, checks.dq_sales_orphans, analytics.monthly_sales_summary,
     analytics.sales_by_country_category, analytics.customer_order_gaps, analytics.rfm_scores,
     analytics.top_customers_by_revenue, analytics.basket_product_pairs, feed.bronze_sales_from_feed,
 ]
@@ -48,7 +62,7 @@ def test_null_key_filter_is_pushed_to_the_scan(spark, sf_small):
 
 
 def test_fact_lookups_do_not_shuffle_the_fact(spark, sf_small):
-    plan = _executed_plan(gold.fact_sales(spark, sf_small))
+    plan = _executed_plan(fact(spark, sf_small))
     assert plan.count("BroadcastHashJoin") >= 2
     scan = [l for l in plan.splitlines() if "crm_sales_details.parquet" in l]
     assert scan

@@ -7,8 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from brickyard.plans import customer_keys, reports
-from brickyard.plans.gold import dim_products
-from brickyard.plans.silver import silver_sales
+from brickyard.plans.loads import dim_products, silver_sales
 from brickyard.schemas import BRONZE
 from brickyard.sources.warehouse import Warehouse
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from brickyard.plans import analytics, checks, gold, reviews
+from brickyard.plans import analytics, checks, loads, reviews
 from brickyard.schemas import BRONZE
 
 D, T = dt.date, dt.datetime
@@ -40,7 +40,7 @@ def rows(df, *columns):
 
 
 def test_customers(spark, extracts):
-    found = gold.dim_customers(spark, extracts)
+    found = loads.dim_customers(spark, extracts)
     assert rows(found, "customer_key", "customer_id", "first_name", "country", "marital_status", "gender", "birthdate") == [
         (1, 1, "Ann", "Germany", "Single", "Female", D(1990, 5, 1)),
         (2, 2, "Bo", "United States", "Married", "Male", D(1980, 1, 1)),
@@ -48,16 +48,17 @@ def test_customers(spark, extracts):
 
 
 def test_products(spark, extracts):
-    found = gold.dim_products(spark, extracts)
+    found = loads.dim_products(spark, extracts)
     assert rows(found, "product_key", "product_id", "product_number", "category", "product_line", "cost") == [
         (1, 10, "HL-01", "Accessories", "Road", 12), (2, 11, "FR-01", None, "Mountain", 0)]
 
 
 def test_fact(spark, extracts):
-    found = gold.fact_sales(spark, extracts)
+    found = loads.fact_sales(spark, extracts)
     assert rows(found, "order_number", "product_key", "customer_key", "order_date", "sales_amount") == [
         ("SO1", 1, 1, D(2024, 1, 5), 24), ("SO2", 1, 2, D(2024, 1, 6), 12), ("SO2", 1, 3, D(2024, 1, 6), 12),
         ("SO3", None, None, D(2024, 1, 7), 5), ("SO4", None, None, None, 7)]
+    assert rows(spark.table("gold.fact_sales")) == rows(found)
 
 
 def test_sales_by_country_and_category(spark, extracts):
@@ -81,7 +82,7 @@ def test_fanout_and_orphans(spark, extracts):
     assert rows(checks.dq_dimension_fanout(spark, extracts)) == [("customers", "2", 2)]
     assert rows(checks.dq_fact_orphans(spark, extracts), "kind", "order_number") == [
         ("customer", "SO3"), ("customer", "SO4"), ("product", "SO3"), ("product", "SO4")]
-    report = {r.check_name: (r.violations, r.passed) for r in checks.quality_report(spark, extracts).collect()}
+    report = {r.check_name: (r.violations, r.passed) for r in loads.quality_report(spark, extracts).collect()}
     assert len(report) == 14
     assert report["dq_dimension_fanout"] == (1, False) and report["dq_fact_orphans"] == (4, False)
     assert report["dq_bad_costs"] == (1, False) and report["dq_birthdate_range"] == (0, True)
