@@ -8,13 +8,16 @@ DataFrames and column names, so the same check runs on any layer.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brickyard.functions.cleanse import fold_key, repair_amount, repair_unit_price
-from brickyard.operators.relational import absent_from, enrich_left
+from brickyard.operators.relational import broadcast_if_small, enrich_left, not_in
+from brickyard.session import checkpointed
 
 ColumnOrName = Column | str
 
@@ -68,17 +71,13 @@ def check_non_negative(df: DataFrame, col: str) -> DataFrame:
 
 
 def check_date_order(df: DataFrame, ordered_cols: Sequence[str]) -> DataFrame:
-    """Rows where any pair of the listed dates is out of order (every pair, not only neighbours).
+    """Rows with dates for which :func:`out_of_order` holds."""
+    return df.filter(out_of_order([F.col(c) for c in ordered_cols]))
 
-    Equal dates pass, and a comparison with a NULL passes.
-    """
-    cond = None
-    cols = list(ordered_cols)
-    for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            test = F.coalesce(F.col(a) > F.col(b), F.lit(False))
-            cond = test if cond is None else cond | test
-    return df.filter(cond)
+
+def out_of_order(dates: Sequence[Column]) -> Column:
+    """True if any date is later than one listed after it, next to it or not; equal and missing dates pass."""
+    return reduce(Column.__or__, [F.coalesce(a > b, F.lit(False)) for a, b in combinations(dates, 2)])
 
 
 def invalid_int_date(c: ColumnOrName, lo: int = 19000101, hi: int = 20500101) -> Column:
@@ -112,10 +111,19 @@ def check_measure_consistency(df: DataFrame, amount: str, qty: str, price: str)
     return df.select(amount, qty, price).filter(measure_inconsistent(amount, qty, price)).distinct()
 
 
-def check_references(child: DataFrame, key: str, parent: DataFrame, parent_key: str,
-                     fold_keys: bool = False) -> DataFrame:
-    """Child rows whose key matches no non-NULL parent key (NULL keys only when the parent has none)."""
-    return absent_from(child, key, parent, parent_key, fold_keys)
+def check_references(child: DataFrame, references: Mapping[str, tuple[str, DataFrame, str, bool]]) -> DataFrame:
+    """Child rows with keys that match no non-NULL parent key, in one pass over the child: ``check_name`` and the child's columns.
+
+    ``references`` are ``{check_name: (key, parent, parent_key, fold_keys)}``; a row appears once per check that it fails. NULL keys fail
+    only when the parent has no keys at all.
+    """
+    rows, failed = child, []
+    for i, (name, (key, parent, parent_key, fold_keys)) in enumerate(references.items()):
+        own, other = (fold_key(key), fold_key(parent_key)) if fold_keys else (F.col(key), F.col(parent_key))
+        keys = checkpointed(parent.select(other.alias(f"_parent{i}")).filter(F.col(f"_parent{i}").isNotNull()).distinct())
+        rows = rows.join(broadcast_if_small(keys), own == F.col(f"_parent{i}"), "left")
+        failed.append(F.when(F.col(f"_parent{i}").isNull() & (own.isNotNull() | F.lit(keys.isEmpty())), F.lit(name)))
+    return rows.select(F.explode(F.array_compact(F.array(*failed))).alias("check_name"), *child.columns)
 
 
 def check_conformed_keys(child: DataFrame, key_expr: ColumnOrName, parent: DataFrame, parent_key: str,
@@ -123,7 +131,8 @@ def check_conformed_keys(child: DataFrame, key_expr: ColumnOrName, parent: DataF
     """Non-NULL normalised child ids that still match no parent key."""
     expr = _col(key_expr)
     staged = child.withColumn("_conformed", expr).filter(F.col("_conformed").isNotNull())
-    return absent_from(staged, "_conformed", parent, parent_key, fold_keys).drop("_conformed")
+    known = parent.filter(F.col(parent_key).isNotNull())
+    return not_in(staged, "_conformed", known, parent_key, fold_keys).drop("_conformed")
 
 
 def check_join_fanout(base: DataFrame, key: ColumnOrName, count_name: str = "row_count") -> DataFrame:
@@ -218,15 +227,21 @@ def completeness_profile(df: DataFrame, table_name: str) -> DataFrame:
           for c in ("row_count", "null_count", "blank_count", "distinct_count")])
 
 
-def violation_counts(checks: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check: its violation count and pass flag, all counted in one job."""
-    parts = [df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
-             for name, df in checks.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("check_name", F.col("violations").cast("bigint"),
-                      (F.col("violations") == 0).alias("passed"))
+def count_violations(df: DataFrame, checks: Mapping[str, Sequence[Column]]) -> DataFrame:
+    """Violations of all checks that look at single rows of ``df``, counted in one aggregate: ``check_name``, ``violations``.
+
+    ``checks`` are the conditions of each check; a row counts once per condition that is true for it.
+    """
+    totals = df.agg(*[reduce(Column.__add__, map(F.count_if, conditions)).alias(name) for name, conditions in checks.items()])
+    return totals.unpivot([], list(checks), "check_name", "violations")
+
+
+def violation_counts(names: Sequence[str], counts: Sequence[DataFrame]) -> DataFrame:
+    """One row per check with its violations, added up over all of ``counts``, and pass flag."""
+    checks = counts[0].sparkSession.createDataFrame([(n,) for n in names], "check_name string")
+    total = reduce(DataFrame.unionByName, counts).groupBy("check_name").agg(F.sum("violations").alias("violations"))
+    violations = F.coalesce("violations", F.lit(0)).cast("bigint")
+    return checks.join(F.broadcast(total), "check_name", "left").select("check_name", violations.alias("violations"), (violations == 0).alias("passed"))
 
 
 def fold(c: ColumnOrName) -> Column:

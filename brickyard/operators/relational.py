@@ -103,20 +103,6 @@ def not_in(child: DataFrame, key: ColumnOrName, parent: DataFrame, parent_key: C
     return anti.filter(is_empty | (~has_null & ck.isNotNull()))
 
 
-def absent_from(child: DataFrame, key: ColumnOrName, parent: DataFrame, parent_key: ColumnOrName,
-                fold_keys: bool = False) -> DataFrame:
-    """Rows of ``child`` whose key matches no non-NULL parent key.
-
-    NULL child keys are reported only when the parent has no non-NULL key at all.
-    """
-    pk = fold_key(parent_key) if fold_keys else _col(parent_key)
-    ck = fold_key(key) if fold_keys else _col(key)
-    keys = broadcast_if_small(parent.select(pk.alias("_pk")).filter(F.col("_pk").isNotNull()).distinct())
-    no_keys = keys.select(F.count(F.lit(1)) == 0).scalar()
-    anti = child.join(keys, ck == F.col("_pk"), "left_anti")
-    return anti.filter(ck.isNotNull() | no_keys)
-
-
 def unmatched_rows(child: DataFrame, parent: DataFrame, on: Column | str | Sequence[str]) -> DataFrame:
     """Anti join: child rows with no partner in ``parent``; NULL child keys are reported too."""
     return child.join(parent, on, "left_anti")

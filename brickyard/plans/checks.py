@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.functions.cleanse import fold_key, repair_amount, repair_unit_price
+from brickyard.functions.cleanse import fold_key, parse_int_date, repair_amount, repair_unit_price
 from brickyard.operators.quality import (
     check_conformed_keys,
     check_date_order,
@@ -23,8 +23,11 @@ from brickyard.operators.quality import (
     check_primary_key,
     check_references,
     completeness_profile,
+    count_violations,
+    invalid_int_date,
     long_text,
     measure_inconsistent,
+    out_of_order,
     padded_values,
     violation_counts,
 )
@@ -103,11 +106,8 @@ def measure_consistency_check(layers: Layers) -> DataFrame:
 
 def sales_orphans_check(layers: Layers) -> DataFrame:
     sales = layers.silver("crm_sales_details").select("sls_ord_num", "sls_prd_key", "sls_cust_id")
-    product = check_references(sales, "sls_prd_key", layers.silver("crm_prd_info"), "prd_key", fold_keys=True)
-    customer = check_references(sales, "sls_cust_id", layers.silver("crm_cust_info"), "cst_id")
-    cols = ["sls_ord_num", "sls_prd_key", "sls_cust_id"]
-    return product.select(F.lit("product").alias("check_name"), *cols).unionByName(
-        customer.select(F.lit("customer").alias("check_name"), *cols))
+    return check_references(sales, {"product": ("sls_prd_key", layers.silver("crm_prd_info"), "prd_key", True),
+                                    "customer": ("sls_cust_id", layers.silver("crm_cust_info"), "cst_id", False)})
 
 
 def unmatched_erp_ids_check(layers: Layers) -> DataFrame:
@@ -160,28 +160,35 @@ def null_profile(layers: Layers, extra: dict[str, DataFrame] | None = None) -> D
     return out
 
 
-# The checks counted by the quality report, by name.
-REPORT_CHECKS = {
+# The checks counted by the quality report whose findings aren't single rows of one table.
+GROUPED_CHECKS = {
     "dq_customer_id_keys": customer_id_keys_check,
     "dq_product_id_keys": product_id_keys_check,
     "dq_padded_text": padded_text_check,
-    "dq_bad_costs": bad_costs_check,
-    "dq_product_date_order": product_date_order_check,
-    "dq_sales_date_order": sales_date_order_check,
-    "dq_invalid_int_dates": invalid_int_dates_check,
     "dq_birthdate_range": birthdate_range_check,
     "dq_measure_consistency": measure_consistency_check,
     "dq_sales_orphans": sales_orphans_check,
     "dq_unmatched_erp_ids": unmatched_erp_ids_check,
     "dq_unmatched_product_categories": unmatched_product_categories_check,
     "dq_dimension_fanout": dimension_fanout_check,
-    "dq_fact_orphans": fact_orphans_check,
 }
 
+REPORT_CHECKS = [*GROUPED_CHECKS, "dq_bad_costs", "dq_sales_date_order", "dq_invalid_int_dates", "dq_product_date_order", "dq_fact_orphans"]
+
 
 def report(layers: Layers) -> DataFrame:
-    """One row per check with its violation count and pass flag."""
-    return violation_counts({name: check(layers) for name, check in REPORT_CHECKS.items()})
+    """One row per check with its violation count and pass flag; each table is scanned once for all checks of its single rows."""
+    dates = [F.col(c) for c in SALES_DATE_COLUMNS]
+    counts = [
+        count_violations(layers.bronze("crm_prd_info"), {"dq_bad_costs": [F.col("prd_cost").isNull(), F.col("prd_cost") < 0]}),
+        count_violations(layers.bronze("crm_sales_details"), {
+            "dq_sales_date_order": [out_of_order(list(map(parse_int_date, dates)))], "dq_invalid_int_dates": list(map(invalid_int_date, dates))}),
+        count_violations(layers.silver("crm_prd_info"), {"dq_product_date_order": [F.col("prd_end_dt") < F.col("prd_start_dt")]}),
+        count_violations(layers.star.fact_sales, {"dq_fact_orphans": [F.col("customer_key").isNull(), F.col("product_key").isNull()]}),
+    ]
+    counts += [check(layers).agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
+               for name, check in GROUPED_CHECKS.items()]
+    return violation_counts(REPORT_CHECKS, counts)
 
 
 def dq_customer_id_keys(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -236,7 +243,7 @@ def dq_measure_consistency(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
 
 def dq_sales_orphans(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Cleansed order lines whose product or customer is unknown to silver."""
-    return sales_orphans_check(Layers(spark, source_dir, as_of, stage=True))
+    return sales_orphans_check(Layers(spark, source_dir, as_of))
 
 
 def dq_unmatched_erp_ids(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -26,7 +26,8 @@ class Layers:
                  bronze_tables: dict[str, DataFrame] | None = None,
                  silver_tables: dict[str, DataFrame] | None = None, star: Star | None = None, stage: bool = False):
         """``stage`` materialises each silver table once (in the shared checkpoint folder) for jobs
-        that read the same table in several branches, instead of rebuilding it per branch."""
+        that read the same table in several branches, instead of rebuilding it per branch. Order lines are left out: each line is
+        cleansed by itself, which costs less than storing all of them."""
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
@@ -43,7 +44,7 @@ class Layers:
     def silver(self, name: str) -> DataFrame:
         if name not in self._silver:
             built = BUILDERS[name](self.bronze(name), self.as_of)
-            self._silver[name] = checkpointed(built) if self.stage else built
+            self._silver[name] = checkpointed(built) if self.stage and name != "crm_sales_details" else built
         return self._silver[name]
 
     @cached_property

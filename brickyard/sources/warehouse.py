@@ -195,6 +195,7 @@ def define_table(warehouse: Warehouse, layer: str, name: str, schema: T.StructTy
     return written
 
 
-def publish_view(df: DataFrame, name: str) -> None:
-    """Publish a DataFrame under a name that always reflects its inputs (views may build on views)."""
-    df.createOrReplaceTempView(name)
+def publish_view(warehouse: Warehouse, namespace: str, name: str, query: str) -> None:
+    """Store a query under a name. It reads its tables by name, so whatever a later load registers shows in it at once."""
+    warehouse.create_namespace(namespace)
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {query}")
