@@ -7,6 +7,7 @@ letter case and trailing spaces, as the source systems compare them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -85,8 +86,8 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return keyed.select(*[F.col(f.name).cast(f.dataType) for f in GOLD["dim_products"].fields])
 
 
-def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Sales fact: order lines with product and customer surrogate keys, dates and measures."""
+def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+    """Sales fact: order lines with product and customer surrogate keys, dates and measures, and columns that say where a line is from."""
     keyed = lookup_surrogate_keys(
         sales,
         [
@@ -105,6 +106,7 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *lineage,
     )
 
 

@@ -146,12 +146,21 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return Written(layer, name, version, int(self.spark.read.parquet(path).count()))
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """The published version of a table."""
+    def append(self, df: DataFrame, layer: str, name: str, run_id: str) -> Written:
+        """Write rows to add to the published table, which is not read or rewritten; a commit makes both one version."""
+        part, before = self.write(df, layer, name, run_id), self._latest(layer, name)
+        return part if before is None else Written(layer, name, f"{before[2]},{part.version}", before[3] + part.rows)
+
+    def _paths(self, layer: str, name: str) -> list[str]:
         e = self._latest(layer, name)
         if e is None:
             raise KeyError(f"table {layer}.{name} has not been published under {self.root}")
-        return self.spark.read.parquet(self.version_path(layer, name, e[2]))
+        return [self.version_path(layer, name, part) for part in e[2].split(",")]
+
+    def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The published version of a table, by default with the columns it was first written with."""
+        paths = self._paths(layer, name)
+        return self.spark.read.schema(schema or self.spark.read.parquet(paths[0]).schema).parquet(*paths)
 
     def exists(self, layer: str, name: str) -> bool:
         return self._latest(layer, name) is not None
@@ -165,9 +174,14 @@ class Warehouse:
         """Expose the published version as ``<prefix><layer>.<name>`` in the session catalog."""
         db = f"{prefix}{layer}"
         self.create_namespace(db)
-        path = self.version_path(layer, name, self._latest(layer, name)[2])
-        self.spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
-        self.spark.catalog.createTable(f"{db}.{name}", path=path, source="parquet")
+        paths, table, catalog = self._paths(layer, name), f"{db}.{name}", self.spark.catalog
+        is_view = catalog.tableExists(table) and catalog.getTable(table).tableType == "VIEW"
+        self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} IF EXISTS {table}")
+        if len(paths) == 1:
+            catalog.createTable(table, path=paths[0], source="parquet")
+        else:
+            columns = ", ".join(self.read(layer, name).columns)
+            self.spark.sql(f"CREATE VIEW {table} AS " + " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in paths))
 
     # -- audit -----------------------------------------------------------------------------------
     def append_audit(self, rows: list[tuple]) -> None:
