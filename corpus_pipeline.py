@@ -6,7 +6,7 @@ back as the next stage's documents. All but the last return the columns of docum
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brickyard.llm import boilerplate, byte_pairs, language_models, mixing, overlap_join
@@ -17,8 +17,16 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a unique ``row_id``, as ids can be null or repeated. It is stored, so that all steps see the same."""
-    return staged(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_id")), "numbered")
+    """The documents with a unique ``row_id``, as ids can be null or repeated: the number of a row's file and its place there.
+
+    All steps see the same numbers, so documents needn't be stored again for them; only those that aren't read from files are.
+    """
+    if not docs.inputFiles():
+        docs = staged(docs.select(COLUMNS), "numbered")
+    rows = docs.select(*COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    files = rows.select("_file").distinct()
+    files = staged(files.select("_file", F.row_number().over(Window.orderBy("_file")).alias("_number")), "files")  # a row per file
+    return rows.join(F.broadcast(files), "_file").select(*COLUMNS, (F.shiftleft(F.col("_number").cast("long"), 40) + F.col("_place")).alias("row_id"))
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
