@@ -151,6 +151,37 @@ class Warehouse:
         part, before = self.write(df, layer, name, run_id), self._latest(layer, name)
         return part if before is None else Written(layer, name, f"{before[2]},{part.version}", before[3] + part.rows)
 
+    def replace_parts(self, df: DataFrame, layer: str, name: str, run_id: str, part_col: str) -> Written | None:
+        """Write new contents for those parts of a table that ``df`` has rows of; other parts are neither read nor rewritten.
+
+        ``part_col`` numbers the parts, whose count the caller bounds: a version lists the folder of each. None without rows.
+        """
+        version, before = f"{run_id}-{uuid.uuid4().hex[:12]}", self._latest(layer, name)
+        path = self.version_path(layer, name, version)
+        df.write.partitionBy(part_col).mode("errorifexists").parquet(path)
+        written = self.spark.read.schema(df.schema).parquet(path).groupBy(part_col).count().collect()
+        if not written:
+            return None
+        new = {f"{part_col}={row[0]}" for row in written}
+        old = before[2].split(",") if before else []
+        kept = [part for part in old if part.rsplit("/", 1)[-1] not in new]
+        gone = [self.version_path(layer, name, part) for part in old if part not in kept]
+        rows = (before[3] if before else 0) - (self.spark.read.parquet(*gone).count() if gone else 0) + sum(row[1] for row in written)
+        return Written(layer, name, ",".join([*kept, *(f"{version}/{part}" for part in sorted(new))]), rows)
+
+    def read_parts(self, layer: str, name: str, schema: T.StructType, part_col: str, parts: list[int] | None = None) -> DataFrame:
+        """The published rows of a table written by :meth:`replace_parts`, of all parts or of those listed."""
+        paths = self._paths(layer, name) if self.exists(layer, name) else []
+        wanted = None if parts is None else {f"{part_col}={part}" for part in parts}
+        paths = [path for path in paths if wanted is None or path.rsplit("/", 1)[-1] in wanted]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def read_layer(self, layer: str, schema: T.StructType) -> DataFrame:
+        """The published rows of all tables of a layer, which have the same columns."""
+        names = sorted({entry[1] for entry in self._log() if entry[0] == layer})
+        paths = [path for name in names for path in self._paths(layer, name)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def _paths(self, layer: str, name: str) -> list[str]:
         e = self._latest(layer, name)
         if e is None:

@@ -10,16 +10,18 @@ restarts where it left off:
   every committed batch in its own log, so a batch replayed after a restart is
   not written twice and readers never see uncommitted files.
 - :func:`start_daily_totals` keeps running daily totals in the streaming state
-  store (complete output, one new snapshot folder per epoch) and sends too-late
+  store (complete output, one published snapshot per batch) and sends too-late
   lines to a side table through a second append-only query.
-- :func:`start_feed_dedup` drops re-delivered lines with per-line state kept in the
-  state store across restarts (``applyInPandasWithState``), so repeats stay
-  dropped after a restart.
-- :func:`start_upsert` merges arriving lines into a current-state table keyed by
-  order and product, merge-on-read: keyed change rows are appended through a file
-  sink, and readers take the latest row per key in stream order.
+- :func:`start_feed_dedup` drops re-delivered lines. What was seen is kept in the
+  state store across restarts, so repeats stay dropped.
+- :func:`start_upsert` merges arriving lines into a stored table keyed by order and
+  product. The table is cut into parts by a hash of the key, and a batch rewrites
+  only the parts it has rows of.
 
-No job deletes or overwrites output: sinks append, snapshots go to new folders.
+No job deletes or overwrites output: sinks append, and what a batch writes is
+published through the warehouse's commit log, so readers never see half of it and
+a replayed batch replaces itself. As with Spark's own file sink, an output folder
+belongs to one checkpoint.
 
 ``read_*`` functions return the current result of each job's output folders.
 """
@@ -27,20 +29,16 @@ No job deletes or overwrites output: sinks append, snapshots go to new folders.
 from __future__ import annotations
 
 import os
-import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from brickyard.plans.common import DEFAULT_AS_OF
 from brickyard.plans.silver import sales_rules
-from brickyard.schemas import FEED_LINES
-from brickyard.session import ship_package
+from brickyard.schemas import FEED_LINES, schema_of
 from brickyard.sources.feed import classify_lines, rejected_lines, strip_carriage_return
+from brickyard.sources.warehouse import Warehouse, full_refresh
 
 DEFAULT_LATE_DAYS = 7
 STREAM_ORDER = ["arrived_at", "file_name", "line_no"]
@@ -113,10 +111,10 @@ def start_daily_totals(spark: SparkSession, landing: str, output: str, checkpoin
         F.sum(F.col("sls_sales").cast("bigint")).alias("revenue"),
     )
 
+    warehouse = Warehouse(spark, output)
+
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        # A replayed epoch writes the same totals into a folder of its own; readers take one of them.
-        folder = _join(output, "totals", f"epoch={batch_id}", f"attempt={uuid.uuid4().hex[:12]}")
-        batch.write.mode("errorifexists").parquet(folder)
+        full_refresh(batch, warehouse, "feed", "daily_totals", f"batch-{batch_id}")
 
     totals_query = _start(
         totals.writeStream.outputMode("complete").foreachBatch(write_snapshot)
@@ -132,45 +130,38 @@ def start_daily_totals(spark: SparkSession, landing: str, output: str, checkpoin
 
 def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
     """The latest complete totals snapshot."""
-    snapshots = spark.read.parquet(_join(output, "totals"))
-    latest = snapshots.groupBy().agg(F.max(F.struct("epoch", "attempt")).alias("m")).select("m.*")
-    return snapshots.join(latest, ["epoch", "attempt"]).select(
+    return Warehouse(spark, output).read("feed", "daily_totals").select(
         "order_date", "line_count", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
         F.coalesce("revenue", F.lit(0)).cast("bigint").alias("revenue"))
 
 
 # -- de-duplication ------------------------------------------------------------------------------
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # One line text per call: emit its earliest copy unless the text was kept in an earlier batch.
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    first = rows.sort_values(STREAM_ORDER, kind="mergesort").head(1)
-    state.update((True,))
-    yield first[["file_name", "line_no", "line"]]
+DISTINCT_LINES = schema_of("file_name string, line_no bigint, line string")
 
 
 def start_feed_dedup(spark: SparkSession, landing: str, output: str, checkpoint: str,
                      files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the first arrival of every distinct data line; state survives restarts."""
-    ship_package(spark)
+    """Keep the first arrival of every distinct data line; state survives restarts.
+
+    The state of a line holds its first arrival and the times of the first and the last batch that had it. All rows of a
+    batch share one time, which a replay repeats, so a line is new exactly if both are equal.
+    """
     stream = read_landing(spark, landing, files_per_batch)
     data = stream.filter(F.col("line_no") != 1).withColumn("line", strip_carriage_return(F.col("line"))) \
-        .filter(F.col("line") != "")
-    kept = data.groupBy("line").applyInPandasWithState(
-        _first_arrival,
-        outputStructType="file_name string, line_no bigint, line string",
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = kept.writeStream.format("parquet").option("path", output) \
-        .option("checkpointLocation", checkpoint).outputMode("append")
-    return _start(writer, trigger)
+        .filter(F.col("line") != "").withColumn("batch_time", F.current_timestamp())
+    lines = data.groupBy("line").agg(F.min(F.struct(*STREAM_ORDER)).alias("first"), F.min("batch_time").alias("since"),
+                                     F.max("batch_time").alias("until"))
+    new = lines.filter("since = until").select("first.file_name", "first.line_no", "line")
+    warehouse = Warehouse(spark, output)
+
+    def write_new_lines(batch: DataFrame, batch_id: int) -> None:
+        full_refresh(batch, warehouse, "distinct_lines", f"batch-{batch_id}", f"batch-{batch_id}")
+
+    return _start(new.writeStream.outputMode("update").foreachBatch(write_new_lines).option("checkpointLocation", checkpoint), trigger)
 
 
 def read_feed_dedup(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output)
+    return Warehouse(spark, output).read_layer("distinct_lines", DISTINCT_LINES)
 
 
 # -- upsert --------------------------------------------------------------------------------------
@@ -179,29 +170,47 @@ def merge_key(c: str):
     return F.upper(F.btrim(F.col(c), F.lit(' "')))
 
 
-UPSERT_VALUES = ["sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity",
-                 "sls_price", "file_name", "line_no"]
+MERGED_LINES = schema_of(
+    "order_key string, product_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, sls_due_dt date, "
+    "sls_sales int, sls_quantity int, sls_price int, file_name string, line_no bigint, arrived_at timestamp_ntz"
+)
+MERGE_KEY = ["order_key", "product_key"]
+
+#: Parts of the merged table. One task merges one part, so choose it such that a part holds some hundred megabytes.
+MERGE_PARTS = 64
+
+
+def _last_per_key(rows: DataFrame, *within: str) -> DataFrame:
+    values = [c for c in MERGED_LINES.names if c not in MERGE_KEY]
+    last = rows.groupBy(*within, *MERGE_KEY).agg(F.max_by(F.struct(*values), F.struct(*STREAM_ORDER)).alias("last"))
+    return last.select(*within, *MERGE_KEY, "last.*")
 
 
 def start_upsert(spark: SparkSession, landing: str, output: str, checkpoint: str, as_of=DEFAULT_AS_OF,
-                 files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Merge arriving lines into the current-state table keyed by (order, product); later rows win.
+                 files_per_batch: int | None = None, trigger: dict | None = None, parts: int = MERGE_PARTS) -> StreamingQuery:
+    """Merge arriving lines into the stored table keyed by (order, product); later rows win.
 
-    Keyed change rows are appended exactly once through a file sink; the current
-    state is resolved when reading (:func:`read_upsert`).
+    The table keeps each row's place in the stream, so merging a batch again changes nothing. ``parts`` must stay the same
+    for the life of a table.
     """
     loaded, _ = cleansed_feed_lines(read_landing(spark, landing, files_per_batch), as_of)
     keyed = loaded.withColumns({"order_key": merge_key("sls_ord_num"), "product_key": merge_key("sls_prd_key")})
-    keyed = keyed.filter((F.col("order_key") != "") & (F.col("product_key") != ""))
-    changes = keyed.select("order_key", "product_key", *UPSERT_VALUES, "arrived_at")
-    writer = changes.writeStream.format("parquet").option("path", _join(output, "changes")) \
-        .option("checkpointLocation", checkpoint)
-    return _start(writer, trigger)
+    keyed = keyed.filter((F.col("order_key") != "") & (F.col("product_key") != "")).select(MERGED_LINES.names)
+    warehouse, part = Warehouse(spark, output), F.pmod(F.xxhash64(*MERGE_KEY), F.lit(parts)).cast("int")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # Repeats of a key within the batch are reduced where they are read, before rows meet those of the table.
+        changes = _last_per_key(batch).withColumn("part", part).persist()
+        touched = [row[0] for row in changes.select("part").distinct().collect()]
+        stored = warehouse.read_parts("feed", "order_lines", MERGED_LINES, "part", touched).withColumn("part", part)
+        merged = _last_per_key(changes.unionByName(stored).repartition("part"), "part")
+        written = warehouse.replace_parts(merged, "feed", "order_lines", f"batch-{batch_id}", "part")
+        warehouse.commit([written] if written else [], f"batch-{batch_id}")
+        changes.unpersist()
+
+    return _start(keyed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger)
 
 
 def read_upsert(spark: SparkSession, output: str) -> DataFrame:
-    """Current state: per key, the values of its last change in stream order (one partial aggregation)."""
-    changes = spark.read.parquet(_join(output, "changes"))
-    latest = changes.groupBy("order_key", "product_key").agg(
-        F.max_by(F.struct(*UPSERT_VALUES), F.struct(*STREAM_ORDER)).alias("v"))
-    return latest.select("order_key", "product_key", "v.*")
+    """The merged table as of the last finished batch: one row per order and product."""
+    return Warehouse(spark, output).read_parts("feed", "order_lines", MERGED_LINES, "part").drop("arrived_at")

@@ -88,13 +88,15 @@ def test_dedup_keeps_first_arrival_across_restarts(spark, tmp_path):
     os.makedirs(landing)
     _land(landing, 0)
     _run(feed_stream.start_feed_dedup(spark, landing, out, cp, files_per_batch=1))
+    _forget_last_commit(cp)
     for i in (1, 2, 3):
         _land(landing, i)
     _run(feed_stream.start_feed_dedup(spark, landing, out, cp, files_per_batch=2))
-    got = {r.line: (r.file_name, r.line_no) for r in feed_stream.read_feed_dedup(spark, out).collect()}
+    kept = feed_stream.read_feed_dedup(spark, out).collect()
+    got = {r.line: (r.file_name, r.line_no) for r in kept}
     assert got["SO1,PN-1,10,20260630,20260705,20260712,45,1,45"] == ("sales_20260701_n00.csv", 2)
     assert got["SO3,PN-3,12,20260701,20260705,20260712,30,3,10"] == ("sales_20260702_n00.csv", 2)
-    assert len(got) == 8
+    assert len(kept) == len(got) == 8
 
 
 def test_daily_totals_drop_late_lines_and_survive_restart(spark, tmp_path):
@@ -128,3 +130,15 @@ def test_upsert_later_rows_win_and_replay_is_idempotent(spark, tmp_path):
     assert got[("SO3", "PN-3")] == (30, "sales_20260703_n00.csv", 3)
     assert got[("SO5", "PN-5")] == (20, "sales_20260703_n00.csv", 2)
     assert len(got) == 5
+
+
+def test_upsert_rewrites_only_the_parts_that_a_batch_changes(spark, tmp_path):
+    landing, out, cp = (str(tmp_path / n) for n in ("landing", "out", "cp"))
+    os.makedirs(landing)
+    _land(landing, 0)
+    _run(feed_stream.start_upsert(spark, landing, out, cp, parts=1000))
+    before = set(feed_stream.read_upsert(spark, out).inputFiles())
+    _land(landing, 3)
+    _run(feed_stream.start_upsert(spark, landing, out, cp, parts=1000))
+    after = set(feed_stream.read_upsert(spark, out).inputFiles())
+    assert len(before) == 3 and before < after and len(after) == 5
