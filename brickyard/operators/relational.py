@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from brickyard.functions.cleanse import fold_key
 
@@ -155,14 +156,16 @@ def stamp_load_time(df: DataFrame, at, col: str = "dwh_create_date") -> DataFram
     return df.withColumn(col, F.lit(text).cast("timestamp_ntz"))
 
 
-# Largest lookup (in rows) that is broadcast to every task; beyond it joins shuffle both sides.
+# Largest lookup (in rows and list entries) that is broadcast to every task; beyond it joins shuffle both sides.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it: a lookup of at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast only after counting it: a lookup of at most ``max_rows`` rows, each entry of a list counted as one.
 
     Beyond the bound the DataFrame is returned unchanged, and the join is planned
     as a shuffle join (with adaptive skew splitting) instead.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    lists = [F.coalesce(F.size(f.name), F.lit(0)) for f in df.schema.fields if isinstance(f.dataType, ArrayType)]
+    count = df.agg(F.sum(sum(lists, F.lit(1)))).first()[0] or 0 if lists else df.count()
+    return F.broadcast(df) if count <= max_rows else df
