@@ -23,6 +23,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,12 +107,12 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                 found = []
                 for data in (text.encode() for text in texts):
                     first, last, anchor = stretches(np.frombuffer(data, np.uint8), length)
-                    found.append((np.full(len(first), _text_key(data)), first, _hashes(data, anchor, anchor + covered),
+                    found.append((np.full(len(first), _text_key(data)), first, last, _hashes(data, anchor, anchor + covered),
                                   _hashes(data, first, last + length)))
                 columns = [pa.array(np.concatenate(x)) for x in zip(*found, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["text_key", "first", "key", "stretch"])
+                yield pa.RecordBatch.from_arrays(columns, ["text_key", "first", "last", "key", "stretch"])
 
-    places = rows.mapInArrow(describe, "text_key long, first long, key long, stretch long")
+    places = rows.mapInArrow(describe, "text_key long, first long, last long, key long, stretch long")
     kinds = places.groupBy("key", "stretch").agg(F.count("first").alias("n"), F.min(F.struct("text_key", "first")).alias("one"))
     keys = kinds.groupBy("key").agg(F.sum("n").alias("total"), F.count("stretch").alias("kinds")).filter("total > 1")
     kinds = staged(kinds.join(keys, "key").select("key", "stretch", "n", "kinds", "one.*"), "repeated-stretches")
@@ -184,23 +185,30 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     # Where a stretch occurs more than once, all of its strings do.
     whole = kinds.filter("n > 1").select("stretch", F.lit(None).cast("array<int>").alias("starts"))
     flags = staged(flags.join(whole, "stretch", "left_anti").filter("size(starts) > 0").union(whole), "repeated-starts")
-    found = places.join(broadcast_if_small(flags), "stretch").groupBy("text_key").agg(F.collect_set(F.struct("first", "starts")).alias("repeats"))
+    found = places.join(broadcast_if_small(flags), "stretch").groupBy("text_key").agg(F.collect_set(F.struct("first", "last", "starts")).alias("repeats"))
+
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("text_key"), _covered(batch.column("repeats"), length)], ["text_key", "spans"])
+
+    # Texts meet only the few runs to remove, not their many stretches.
+    spans_type = "array<struct<start: long, end: long>>"
+    found = found.mapInArrow(cover, f"text_key long, spans {spans_type}")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, kept, sizes = [], [], []
-            for text, repeats in zip(batch.column("text"), batch.column("repeats"), strict=True):
-                data = text.as_py().encode()
-                runs = _covered(data, repeats.as_py() or [], length)
-                spans.append([{"start": int(a), "end": int(b)} for a, b in runs])
-                kept.append(b"".join(data[a:b] for a, b in zip([0, *(b for _, b in runs)], [*(a for a, _ in runs), len(data)], strict=True)))
+            kept, sizes = [], []
+            for text, runs in zip(batch.column("text"), batch.column("spans"), strict=True):
+                data, runs = text.as_py().encode(), runs.as_py()
+                starts, ends = [x["start"] for x in runs], [x["end"] for x in runs]
+                kept.append(b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)], strict=True)))
                 sizes.append(len(data))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                 pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), batch.column("spans"), pa.array(kept, pa.binary())],
+                                             ["doc_id", "n_bytes", "spans", "kept"])
 
-    joined = by_text.join(broadcast_if_small(staged(found, "repeats")), "text_key", "left").select("doc_id", "text", "repeats")
-    return joined.mapInArrow(remove, f"doc_id {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    joined = by_text.join(broadcast_if_small(staged(found, "repeats")), "text_key", "left")
+    joined = joined.select("doc_id", "text", F.coalesce("spans", F.array().cast(spans_type)).alias("spans"))
+    return joined.mapInArrow(remove, f"doc_id {kind}, n_bytes long, spans {spans_type}, kept binary")
 
 
 def _flags(waiting: list[tuple[int, bytes]], length: int) -> pa.RecordBatch:
@@ -209,17 +217,24 @@ def _flags(waiting: list[tuple[int, bytes]], length: int) -> pa.RecordBatch:
                                        pa.array([np.flatnonzero(x).astype(np.int32) for x in found], pa.list_(pa.int32()))], ["stretch", "starts"])
 
 
-def _covered(data: bytes, repeats: list[dict], length: int) -> list[tuple[int, int]]:
-    """Maximal runs of bytes that repeated strings cover."""
-    if not repeats:
-        return []
-    first, last, _ = stretches(np.frombuffer(data, np.uint8), length)
-    ends = dict(zip(first.tolist(), last.tolist(), strict=True))
-    change = np.zeros(len(data) + 1, np.int64)
-    for x in repeats:
-        starts = np.arange(x["first"], ends[x["first"]] + 1) if x["starts"] is None else np.array(x["starts"]) + x["first"]
-        change[starts] += 1
-        change[starts + length] -= 1
-    inside = np.r_[False, np.cumsum(change[:-1]) > 0, False]
-    edges = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
-    return list(map(tuple, edges.tolist()))
+def _covered(repeats: pa.ListArray, length: int) -> pa.ListArray:
+    """For each text the maximal runs of bytes that its repeated strings cover.
+
+    A repeat is a stretch with the starts of its repeated strings, or with null if all of them are repeated.
+    """
+    rows, owner = repeats.flatten(), pc.list_parent_indices(repeats).to_numpy()
+    first, last, starts = (rows.field(name) for name in ("first", "last", "starts"))
+    first, last, whole = first.to_numpy(), last.to_numpy(), starts.is_null().to_numpy(zero_copy_only=False)
+    single = pc.list_value_length(starts).fill_null(0).to_numpy()
+    begin = np.r_[first[whole], np.repeat(first, single) + starts.flatten().to_numpy()]
+    end = np.r_[last[whole], begin[whole.sum():]] + length
+    text = np.r_[owner[whole], np.repeat(owner, single)].astype(np.int64) << 32  # far apart, so runs of different texts never touch
+    order = np.argsort(text + begin)
+    begin, end = (text + begin)[order], np.maximum.accumulate((text + end)[order])
+    opens = np.flatnonzero(np.r_[True, begin[1:] > end[:-1]][:len(begin)])
+    closes = np.r_[opens[1:], len(begin)][:len(opens)] - 1
+    begin, end = begin[opens], end[closes]
+    offsets = np.r_[0, np.cumsum(np.bincount(begin >> 32, minlength=len(repeats)))]
+    mask = (1 << 32) - 1
+    runs = pa.StructArray.from_arrays([pa.array(begin & mask), pa.array(end & mask)], ["start", "end"])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), runs)
