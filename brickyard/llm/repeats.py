@@ -62,10 +62,6 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
     return first, np.r_[first[1:], n] - 1, anchors[first]
 
 
-def _text_key(data: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(data) - (1 << 63)
-
-
 def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each part of ``data``."""
     parts = zip(starts.tolist(), ends.tolist(), strict=True)
@@ -98,16 +94,16 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     are; rows with the same id or text are separate documents.
     """
     ship_package(docs.sparkSession)
-    rows = id_and_text(docs, id_col, text_col)
+    rows = id_and_text(docs, id_col, text_col).withColumn("text_key", F.xxhash64("text"))
     covered = length - length // 4  # bytes from the anchor on that all strings of a stretch hold
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in text_chunks(batch, "text"):
+            for start, texts in text_chunks(batch, "text"):
                 found = []
-                for data in (text.encode() for text in texts):
+                for key, data in zip(batch.column("text_key").slice(start).to_numpy(), (text.encode() for text in texts), strict=False):
                     first, last, anchor = stretches(np.frombuffer(data, np.uint8), length)
-                    found.append((np.full(len(first), _text_key(data)), first, last, _hashes(data, anchor, anchor + covered),
+                    found.append((np.full(len(first), key), first, last, _hashes(data, anchor, anchor + covered),
                                   _hashes(data, first, last + length)))
                 columns = [pa.array(np.concatenate(x)) for x in zip(*found, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["text_key", "first", "last", "key", "stretch"])
@@ -121,16 +117,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     crowded = F.col("kinds") > _SORTED_BYTES // (length + length // 4)
     edge = F.struct("first", "key", "stretch")
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("text_key", pa.array([_text_key(x.as_py().encode()) for x in batch.column("text")], pa.int64()))
-
     kind = rows.schema["doc_id"].dataType.simpleString()
-    by_text = rows.mapInArrow(keyed, f"doc_id {kind}, text string, text_key long")
 
     def with_edges(chosen: DataFrame, name: str) -> DataFrame:
         edges = chosen.groupBy("text_key").agg(F.collect_list(edge).alias("edges"))
-        return by_text.join(broadcast_if_small(staged(edges, name)), "text_key").select("text", "edges")
+        return rows.join(broadcast_if_small(staged(edges, name)), "text_key").select("text", "edges")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,7 +197,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), batch.column("spans"), pa.array(kept, pa.binary())],
                                              ["doc_id", "n_bytes", "spans", "kept"])
 
-    joined = by_text.join(broadcast_if_small(staged(found, "repeats")), "text_key", "left")
+    joined = rows.join(broadcast_if_small(staged(found, "repeats")), "text_key", "left")
     joined = joined.select("doc_id", "text", F.coalesce("spans", F.array().cast(spans_type)).alias("spans"))
     return joined.mapInArrow(remove, f"doc_id {kind}, n_bytes long, spans {spans_type}, kept binary")
 
