@@ -155,3 +155,13 @@ def test_nearest_vectors(spark):
     assert len(found) == 90 and hits >= 86
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 0] == [100, 101, 102, 103, 104]
     assert bit_codes.search(index, index.limit(0)).count() == bit_codes.build_index(rows.limit(0)).count() == 0
+
+
+def test_a_common_phrase_does_not_have_short_texts_compared(spark):
+    phrase = " ".join(f"common{i}" for i in range(12))
+    texts = [" ".join([phrase, *(f"own{n}x{i}" for i in range(30))]) for n in range(60)]
+    common = overlap_join.common_shingles(spark.createDataFrame([(t,) for t in texts], "text string"), 5)
+    keys = [overlap_join.segments(overlap_join.shingle_set(t, 5), 80, common) for t in texts]
+    assert len(common[0]) == 8 and len(np.unique(np.concatenate(keys))) == sum(map(len, keys))
+    near = overlap_join.segments(overlap_join.shingle_set(texts[0] + " end", 5), 80, common)
+    assert np.intersect1d(keys[0], near).size
