@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brickyard.operators.relational import compute_once
+
 # Output columns of a parsed line, in the order of the sales extract, with their types.
 FEED_FIELDS = [
     ("sls_ord_num", "string"),
@@ -68,7 +70,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         f = fields[i]
         value = f if dtype == "string" else F.trim(f).try_cast(dtype)
         parsed[name] = F.when(f != F.lit(""), value).cast(dtype)
-    return staged.withColumn("status", status).withColumns(parsed).drop("_fields", "_text")
+    return compute_once(staged, {"status": status, **parsed}).drop("_fields", "_text")
 
 
 def loaded_lines(classified: DataFrame) -> DataFrame:

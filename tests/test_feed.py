@@ -39,3 +39,10 @@ def test_classification_and_values(spark):
     assert (r.sls_ship_dt, r.sls_sales, r.sls_quantity, r.sls_price) == (None, 0, -1, 7)
     assert loaded[9].sls_cust_id == 99999999999
     assert 1 not in loaded and 1 not in rejected
+
+
+def test_filters_on_parsed_columns_split_each_line_once(spark):
+    rows = [("f.csv", n, AT, line) for n, line in LINES]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, arrived_at timestamp_ntz, line string")
+    for parsed in (loaded_lines(classify_lines(lines)).filter("sls_sales > 1"), rejected_lines(classify_lines(lines))):
+        assert parsed._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
