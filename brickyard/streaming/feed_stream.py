@@ -29,6 +29,7 @@ belongs to one checkpoint.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +70,18 @@ def _start(writer, trigger: dict | None):
     return writer.trigger(**trigger).start()
 
 
+@contextmanager
+def _partitions(spark: SparkSession, number: int):
+    """Queries started within shuffle into ``number`` partitions: a query copies the session's settings when it starts."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, number)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 # -- load into silver ----------------------------------------------------------------------------
 def start_feed_to_silver(spark: SparkSession, landing: str, output: str, checkpoint: str,
                          as_of=DEFAULT_AS_OF, files_per_batch: int | None = None,
@@ -92,6 +105,10 @@ def read_feed_quarantine(spark: SparkSession, output: str) -> DataFrame:
 
 
 # -- daily totals --------------------------------------------------------------------------------
+#: Partitions of the running totals, which have one row per order date. Each writes a file per batch, however little it holds.
+TOTALS_PARTS = 8
+
+
 def _dated_lines(stream: DataFrame, as_of, late_days: int) -> DataFrame:
     loaded, _ = cleansed_feed_lines(stream, as_of)
     dated = loaded.filter(F.col("sls_order_dt").isNotNull())
@@ -116,9 +133,10 @@ def start_daily_totals(spark: SparkSession, landing: str, output: str, checkpoin
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         full_refresh(batch, warehouse, "feed", "daily_totals", f"batch-{batch_id}")
 
-    totals_query = _start(
-        totals.writeStream.outputMode("complete").foreachBatch(write_snapshot)
-        .option("checkpointLocation", _join(checkpoint, "totals")), trigger)
+    with _partitions(spark, TOTALS_PARTS):
+        totals_query = _start(
+            totals.writeStream.outputMode("complete").foreachBatch(write_snapshot)
+            .option("checkpointLocation", _join(checkpoint, "totals")), trigger)
     late = lines.filter(F.col("_too_late")).select(
         "file_name", "line_no", F.col("sls_order_dt").alias("order_date"),
         F.col("arrived_at").cast("date").alias("arrival_date"))

@@ -115,6 +115,22 @@ def test_daily_totals_drop_late_lines_and_survive_restart(spark, tmp_path):
     assert [(r.file_name, r.line_no) for r in late] == [("sales_20260701_n00.csv", 4)]
 
 
+def test_state_has_its_own_number_of_partitions(spark, tmp_path):
+    landing, out, cp = (str(tmp_path / n) for n in ("landing", "out", "cp"))
+    os.makedirs(landing)
+    _land(landing, 0)
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    try:
+        _run(feed_stream.start_daily_totals(spark, landing, out + "/totals", cp + "/totals"))
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, before)
+    parts = [len([n for n in os.listdir(os.path.join(cp, *at, "state", "0")) if n.isdigit()]) for at in (("totals", "totals"),)]
+    assert parts == [feed_stream.TOTALS_PARTS]
+
+
 def test_upsert_later_rows_win_and_replay_is_idempotent(spark, tmp_path):
     landing, out, cp = (str(tmp_path / n) for n in ("landing", "out", "cp"))
     os.makedirs(landing)
