@@ -156,6 +156,10 @@ def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
 # -- de-duplication ------------------------------------------------------------------------------
 DISTINCT_LINES = schema_of("file_name string, line_no bigint, line string")
 
+#: Partitions of the lines seen so far. Each writes a file per batch and holds its share of all lines in memory, and their
+#: number is fixed for the life of a checkpoint.
+SEEN_PARTS = 24
+
 
 def start_feed_dedup(spark: SparkSession, landing: str, output: str, checkpoint: str,
                      files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
@@ -175,7 +179,8 @@ def start_feed_dedup(spark: SparkSession, landing: str, output: str, checkpoint:
     def write_new_lines(batch: DataFrame, batch_id: int) -> None:
         full_refresh(batch, warehouse, "distinct_lines", f"batch-{batch_id}", f"batch-{batch_id}")
 
-    return _start(new.writeStream.outputMode("update").foreachBatch(write_new_lines).option("checkpointLocation", checkpoint), trigger)
+    with _partitions(spark, SEEN_PARTS):
+        return _start(new.writeStream.outputMode("update").foreachBatch(write_new_lines).option("checkpointLocation", checkpoint), trigger)
 
 
 def read_feed_dedup(spark: SparkSession, output: str) -> DataFrame:

@@ -124,11 +124,12 @@ def test_state_has_its_own_number_of_partitions(spark, tmp_path):
     spark.conf.set(setting, "40")
     try:
         _run(feed_stream.start_daily_totals(spark, landing, out + "/totals", cp + "/totals"))
+        _run(feed_stream.start_feed_dedup(spark, landing, out + "/lines", cp + "/lines"))
         assert spark.conf.get(setting) == "40"
     finally:
         spark.conf.set(setting, before)
-    parts = [len([n for n in os.listdir(os.path.join(cp, *at, "state", "0")) if n.isdigit()]) for at in (("totals", "totals"),)]
-    assert parts == [feed_stream.TOTALS_PARTS]
+    parts = [len([n for n in os.listdir(os.path.join(cp, *at, "state", "0")) if n.isdigit()]) for at in (("totals", "totals"), ("lines",))]
+    assert parts == [feed_stream.TOTALS_PARTS, feed_stream.SEEN_PARTS]
 
 
 def test_upsert_later_rows_win_and_replay_is_idempotent(spark, tmp_path):
