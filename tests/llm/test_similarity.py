@@ -2,6 +2,7 @@
 
 import random
 import string
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -66,6 +67,18 @@ def test_sharded_blocks_give_the_same_groups(spark, monkeypatch):
     assert set(overlap_join.link_documents(docs).collect()) == whole
 
 
+def test_common_shingles_are_gathered_as_columns(spark):
+    words = F.transform(F.sequence(F.lit(0), F.lit(99)), lambda i: F.hex(F.xxhash64(i, F.col("id") % 2000) % 100_000_000))
+    texts = spark.range(4000).select(F.array_join(words, " ").alias("text")).select(F.substring("text", 1, 1200).alias("text"))
+    overlap_join.common_shingles(texts, 4)
+    tracemalloc.start()
+    shingles, levels = overlap_join.common_shingles(texts, 4)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(shingles) > 100_000 and (np.diff(shingles.astype(float)) >= 0).all() and set(levels) == {1}
+    assert most < 100 * len(shingles)  # bytes
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert overlap_join.link_documents(empty).count() == repeats.remove_repeats(empty).count() == 0
