@@ -1,11 +1,15 @@
 """Language, toxicity, boilerplate and source mixing on made-up documents."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from brickyard.llm import boilerplate, language_models, mixing, toxicity
+from brickyard.llm.common import text_chunks
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "re"], "bb": ["sch", "ung", "er", "ein", "ich"]}
 
@@ -14,6 +18,19 @@ def words(draw, language, n):
     return " ".join("".join(draw.choices(SYLLABLES[language], k=draw.randrange(1, 4))) for _ in range(n))
 
 
+def test_memory_of_scoring_many_texts():
+    draw = random.Random(3)
+    texts = [words(draw, "aa", 200) for _ in range(50)] * 60
+    model = toxicity.ToxicityModel(np.zeros(1 << toxicity.BITS), 0.0)
+    model.scores(texts[:1])
+    tracemalloc.start()
+    scores = [x for _, run in text_chunks(pa.RecordBatch.from_pydict({"text": texts}), "text") for x in model.scores(run)]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores == [0.5] * len(texts)
+    assert most < 50_000_000  # bytes
+
+
 def test_languages_of_unseen_texts(spark):
     draw = random.Random(0)
     rows = [(i, words(draw, lang, draw.randrange(5, 60)), lang) for i, lang in enumerate(["aa", "bb"] * 150)]
