@@ -16,7 +16,7 @@ from brickyard.plans.common import DEFAULT_AS_OF, load_time
 from brickyard.plans.feed import file_summary
 from brickyard.plans.gold import build_fact_sales
 from brickyard.plans.loads import new_run_id, refresh
-from brickyard.plans.silver import sales_rules
+from brickyard.plans.silver import cleanse_sales
 from brickyard.schemas import GOLD, LOAD_TIME_COLUMN
 from brickyard.session import checkpointed, scratch_path
 from brickyard.sources.extracts import read_feed_lines
@@ -53,7 +53,7 @@ def take_in(spark: SparkSession, warehouse: Warehouse, lines: DataFrame, run_id:
     classified = classify_lines(lines)
     summary = file_summary(classified).drop("arrived_at").join(files, "file_name")
     added = classified.join(broadcast_if_small(files.filter("new").select("file_name")), "file_name", "left_semi")
-    sales = added.filter("status = 'loaded'").select("file_name", *sales_rules(), load_time(as_of).alias(LOAD_TIME_COLUMN))
+    sales = cleanse_sales(added.filter("status = 'loaded'"), "file_name").withColumn(LOAD_TIME_COLUMN, load_time(as_of))
     dimensions = [warehouse.read("gold", name) for name in ("dim_products", "dim_customers")]
     warehouse.commit([
         warehouse.append(sales, "silver", "crm_sales_details", run_id),

@@ -27,7 +27,7 @@ from brickyard.operators.relational import broadcast_if_small
 from brickyard.plans.analytics import order_key, revenue
 from brickyard.plans.common import DEFAULT_AS_OF, as_of_date
 from brickyard.plans.layers import Layers
-from brickyard.session import checkpointed, ship_package
+from brickyard.session import checkpointed, ship_package, staged
 
 GENDERS = ["Female", "Male"]
 PRODUCT_LINES = list(PRODUCT_LINE.values())
@@ -270,9 +270,9 @@ def _dated_shipments(sales: DataFrame, as_of) -> DataFrame:
     """Order lines with an order and a due date; ``late`` is NULL while a line isn't shipped."""
     sales = sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_due_dt").isNotNull()
                          & (F.col("sls_order_dt") <= F.lit(as_of_date(as_of))))
-    return checkpointed(sales.withColumns({
+    return staged(sales.withColumns({
         "_product": F.upper(F.trim("sls_prd_key")),
-        "late": (F.col("sls_ship_dt") > F.col("sls_due_dt")).cast("double")}))
+        "late": (F.col("sls_ship_dt") > F.col("sls_due_dt")).cast("double")}), "shipments")
 
 
 def _learn_late_risk(shipped: DataFrame) -> Callable[[DataFrame], DataFrame]:

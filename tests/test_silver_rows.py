@@ -1,6 +1,7 @@
 """Cleansed tables of a few made-up rows, with expected rows worked out by hand: NULLs, padding, codes, ties and repeats."""
 
 import datetime as dt
+import re
 
 from brickyard.plans import analytics, reviews
 from brickyard.plans.silver import BUILDERS
@@ -91,3 +92,12 @@ def test_previews(spark, tmp_path):
     line = ("SO1", "P", 1, 0, 0, 0)
     extract(spark, tmp_path, "crm_sales_details", [(*line, 50, 2, 25), (*line, 40, 2, 25), (*line, 40, 2, 25), (*line, 50, 2, None)])
     assert set(map(tuple, reviews.preview_measure_repair(spark, folder).collect())) == {(40, 2, 25, 50, 25), (50, 2, None, 50, 25)}
+
+
+def test_the_jvm_compiles_the_cleansing_of_filtered_lines(spark, tmp_path, capsys):
+    spark.createDataFrame([("SO1", "P1", 1, 20240229, 20240301, 20240302, 5, 1, 5)], BRONZE["crm_sales_details"]).write.parquet(str(tmp_path / "lines"))
+    lines = BUILDERS["crm_sales_details"](spark.read.schema(BRONZE["crm_sales_details"]).parquet(str(tmp_path / "lines")), AS_OF)
+    dated = lines.filter("sls_order_dt is not null and sls_due_dt is not null and sls_order_dt <= '2027-01-01'")
+    dated.selectExpr("*", "sls_ship_dt > sls_due_dt as late").explain("codegen")
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes; larger methods are interpreted
