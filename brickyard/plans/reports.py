@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.functions.cleanse import parse_int_date
-from brickyard.operators.relational import unmatched_rows
+from brickyard.operators.relational import distinct_counts, unmatched_rows
 from brickyard.plans.analytics import order_key, product_number, revenue
 from brickyard.plans.common import DEFAULT_AS_OF, as_of_date
 from brickyard.plans.gold import product_rows
 from brickyard.plans.layers import Layers
 from brickyard.plans.loads import new_run_id
 from brickyard.plans.silver import silver_table
-from brickyard.session import checkpointed, scratch_path
+from brickyard.session import checkpointed, scratch_path, staged
 from brickyard.sources.extracts import read_extract
 from brickyard.sources.warehouse import Warehouse, full_refresh
 
@@ -63,15 +63,17 @@ def report_products(spark: SparkSession, source_dir: str, root: str | None = Non
     catalogue = product_rows(silver("crm_prd_info"), silver("erp_px_cat_g1v2"))
     catalogue = catalogue.groupBy(product_number("product_number").alias("product_number")).agg(
         F.max(F.struct("product_name", "category", "product_line")).alias("product"))
-    sales = silver("crm_sales_details").groupBy(product_number().alias("product_number")).agg(
+    lines = staged(silver("crm_sales_details").filter("sls_prd_key is not null").select(
+        product_number().alias("product_number"), order_key().alias("order_key"), "sls_cust_id", "sls_order_dt", "sls_quantity", "sls_sales"), "product-lines")
+    sales = lines.groupBy("product_number").agg(
         F.min("sls_order_dt").alias("first_order_date"),
         F.max("sls_order_dt").alias("last_order_date"),
-        F.count_distinct(order_key()).alias("order_count"),
         F.count(F.lit(1)).alias("line_count"),
-        F.count_distinct("sls_cust_id").alias("customer_count"),
         F.sum(F.col("sls_quantity").cast("bigint")).alias("units"),
         revenue().alias("revenue"),
     )
+    for value, name in (("order_key", "order_count"), ("sls_cust_id", "customer_count")):
+        sales = sales.join(distinct_counts(lines, "product_number", value, name), "product_number", "left")
     counts = ["order_count", "line_count", "customer_count", "units", "revenue"]
     report = catalogue.join(sales, "product_number", "full").filter("product_number is not null").select(
         "product_number", "product.*", "first_order_date", "last_order_date", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts])

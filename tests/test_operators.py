@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from brickyard.operators.dimensional import assign_surrogate_key, derive_validity, keep_latest
 from brickyard.operators.ordering import count_beyond, dense_row_numbers, key_sequence
 from brickyard.operators.quality import check_date_order, check_int_date, check_padding, check_primary_key
-from brickyard.operators.relational import not_in, sort_rows, unmatched_rows
+from brickyard.operators import relational
+from brickyard.operators.relational import distinct_counts, not_in, sort_rows, unmatched_rows
 
 
 def _rows(seed=1, n=3000):
@@ -150,3 +151,14 @@ def test_conform_schema_refuses_over_long_text(spark):
     long_name = spark.createDataFrame([(1, "x" * 51)], "id int, name string")
     with _pytest.raises(Exception):
         conform_schema(long_name, schema, max_text_length=50).collect()
+
+
+def test_distinct_counts_compare_parts_of_bounded_size(spark, monkeypatch):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "k int, o int, id int, v int")
+    monkeypatch.setattr(relational, "ROWS_PER_PART", 100)
+    found = distinct_counts(df, "k", "v", "n")
+    assert {r.k: r.n for r in found.collect()} == {k: len({r[3] for r in rows if r[0] == k} - {None}) for k in {r[0] for r in rows if r[3] is not None}}
+    # Rows are dealt out before the first comparison, so no task compares all that it reads.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan[plan.rindex("HashAggregate"):] and "31)" in plan
