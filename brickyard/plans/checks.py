@@ -95,7 +95,7 @@ def birthdate_range_check(layers: Layers) -> DataFrame:
 def measure_consistency_check(layers: Layers) -> DataFrame:
     """Failing triples of both layers from one scan: raw values and their cleansed repair side by side."""
     cols = ["sls_sales", "sls_quantity", "sls_price"]
-    raw = layers.bronze("crm_sales_details")
+    raw = layers.bronze("crm_sales_details").select(*cols).distinct()  # far fewer than lines
     repaired = {"sls_sales": repair_amount(*cols), "sls_quantity": F.col("sls_quantity"),
                 "sls_price": repair_unit_price(*cols)}
     both = raw.select(F.explode(F.array(

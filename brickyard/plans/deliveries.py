@@ -18,7 +18,7 @@ from brickyard.plans.gold import build_fact_sales
 from brickyard.plans.loads import new_run_id, refresh
 from brickyard.plans.silver import cleanse_sales
 from brickyard.schemas import GOLD, LOAD_TIME_COLUMN
-from brickyard.session import checkpointed, scratch_path
+from brickyard.session import checkpointed, scratch_path, staged
 from brickyard.sources.extracts import read_feed_lines
 from brickyard.sources.feed import HEADER_LINE_NO, classify_lines, rejected_lines, strip_carriage_return
 from brickyard.sources.warehouse import Warehouse
@@ -50,14 +50,15 @@ def take_in(spark: SparkSession, warehouse: Warehouse, lines: DataFrame, run_id:
         known = warehouse.read("audit", "sales_deliveries").select("content").distinct().withColumn("known", F.lit(True))
         files = files.join(known, "content", "left").withColumn("new", F.col("new") & F.col("known").isNull()).drop("known")
     files = checkpointed(files)
-    classified = classify_lines(lines)
+    classified = staged(classify_lines(lines), "delivered-lines")  # parsing a line costs more than reading it back
     summary = file_summary(classified).drop("arrived_at").join(files, "file_name")
     added = classified.join(broadcast_if_small(files.filter("new").select("file_name")), "file_name", "left_semi")
     sales = cleanse_sales(added.filter("status = 'loaded'"), "file_name").withColumn(LOAD_TIME_COLUMN, load_time(as_of))
     dimensions = [warehouse.read("gold", name) for name in ("dim_products", "dim_customers")]
+    silver = warehouse.append(sales, "silver", "crm_sales_details", run_id)
     warehouse.commit([
-        warehouse.append(sales, "silver", "crm_sales_details", run_id),
-        warehouse.append(build_fact_sales(sales, *dimensions, lineage=["file_name"]), "gold", "fact_sales", run_id),
+        silver,
+        warehouse.append(build_fact_sales(warehouse.read_added(silver, sales.schema), *dimensions, lineage=["file_name"]), "gold", "fact_sales", run_id),
         warehouse.append(rejected_lines(added), "quarantine", "sales_deliveries", run_id),
         warehouse.append(summary.withColumn("run_id", F.lit(run_id)), "audit", "sales_deliveries", run_id),
     ], run_id)

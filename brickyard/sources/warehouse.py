@@ -151,6 +151,10 @@ class Warehouse:
         part, before = self.write(df, layer, name, run_id), self._latest(layer, name)
         return part if before is None else Written(layer, name, f"{before[2]},{part.version}", before[3] + part.rows)
 
+    def read_added(self, written: Written, schema: T.StructType) -> DataFrame:
+        """The rows that :meth:`append` has just written, which readers see only after the commit."""
+        return self.spark.read.schema(schema).parquet(self.version_path(written.layer, written.table_name, written.version.split(",")[-1]))
+
     def replace_parts(self, df: DataFrame, layer: str, name: str, run_id: str, part_col: str) -> Written | None:
         """Write new contents for those parts of a table that ``df`` has rows of; other parts are neither read nor rewritten.
 

@@ -53,6 +53,20 @@ def test_files_are_taken_in_once(spark, root):
     assert all(v.split(",")[0] == versions[0] for v in versions)
 
 
+def test_lines_are_parsed_once(spark, root, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(_):
+        parsed.add(1)
+        return True
+
+    files = delivered(spark, {"once.csv": (8, ["Z1,P,1,20260701,20260702,20260703,10,2,5", "bad"])})
+    monkeypatch.setattr(deliveries, "classify_lines", lambda lines: classify_lines(lines.filter(seen("line"))))
+    deliveries.take_in(spark, Warehouse(spark, root), files, "once")
+    assert parsed.value == 3
+
+
 def test_a_stopped_run_leaves_nothing(spark, root, monkeypatch):
     files = delivered(spark, {"late.csv": (9, ["Y1,P,1,20260701,20260702,20260703,10,2,5"])})
     count = Warehouse(spark, root).read("gold", "fact_sales").count()
